@@ -11,9 +11,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kennel.plans import marts, reports
+from kennel.plans import checks, customers, estimates, ingest, marts, reports
 from kennel.plans.star import Star, build_star, sales_detail as _sales_detail, v_country as _v_country
-from kennel.sources.staging import read_staging
+from kennel.sources.staging import read_staging, read_table
+
+LANDED_RECORDS = "sale_csv_records"
+PUBLISHED_CUSTOMERS = "published_customers"
 
 _BUILT: dict[tuple[str, str, str], object] = {}
 
@@ -167,3 +170,74 @@ def rating_sales_correlation(spark: SparkSession, source: str) -> DataFrame:
 
 def most_reviewed(spark: SparkSession, source: str) -> DataFrame:
     return reports.most_reviewed(marts_quality(spark, source))
+
+
+# -- checks -----------------------------------------------------------------
+
+def check_not_null(spark: SparkSession, source: str) -> DataFrame:
+    return checks.check_not_null(read_staging(spark, source))
+
+
+def check_unique(spark: SparkSession, source: str) -> DataFrame:
+    return checks.check_unique(star(spark, source))
+
+
+def check_foreign_key(spark: SparkSession, source: str) -> DataFrame:
+    return checks.check_foreign_key(star(spark, source))
+
+
+def check_domains(spark: SparkSession, source: str) -> DataFrame:
+    return checks.check_domains(read_staging(spark, source))
+
+
+def repeated_sale_rows(spark: SparkSession, source: str) -> DataFrame:
+    return checks.repeated_sale_rows(read_staging(spark, source))
+
+
+# -- estimates and customers ------------------------------------------------
+
+def approx_customers_by_country(spark: SparkSession, source: str) -> DataFrame:
+    return estimates.approx_customers_by_country(read_staging(spark, source))
+
+
+def approx_store_check_quantiles(spark: SparkSession, source: str) -> DataFrame:
+    return estimates.approx_store_check_quantiles(read_staging(spark, source))
+
+
+def upsert_customer_dimension(spark: SparkSession, source: str) -> DataFrame:
+    published = read_table(spark, source, PUBLISHED_CUSTOMERS)
+    return customers.upsert_customer_dimension(published, read_staging(spark, source))
+
+
+def customer_segments(spark: SparkSession, source: str) -> DataFrame:
+    return customers.customer_segments(star(spark, source))
+
+
+# -- landed files -----------------------------------------------------------
+
+def _landed(spark: SparkSession, source: str) -> DataFrame:
+    return read_table(spark, source, LANDED_RECORDS)
+
+
+def ingest_sale_files(spark: SparkSession, source: str) -> DataFrame:
+    return ingest.ingest_sale_files(_landed(spark, source))
+
+
+def sale_file_rejections(spark: SparkSession, source: str) -> DataFrame:
+    return ingest.sale_file_rejections(_landed(spark, source))
+
+
+def load_audit(spark: SparkSession, source: str) -> DataFrame:
+    return ingest.load_audit(_landed(spark, source))
+
+
+def append_sale_batch(spark: SparkSession, source: str) -> DataFrame:
+    return ingest.append_sale_batch(read_staging(spark, source), _landed(spark, source))
+
+
+def redelivered_files(spark: SparkSession, source: str) -> DataFrame:
+    return ingest.redelivered_files(_landed(spark, source))
+
+
+def late_sales_by_file(spark: SparkSession, source: str) -> DataFrame:
+    return ingest.late_sales_by_file(_landed(spark, source))
