@@ -11,9 +11,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kennel.plans import checks, customers, estimates, ingest, marts, reports
+from kennel.plans import checks, customers, estimates, ingest, marts, reports, warehouse
 from kennel.plans.star import Star, build_star, sales_detail as _sales_detail, v_country as _v_country
+from kennel.session import scratch_path
 from kennel.sources.staging import read_staging, read_table
+from kennel.sources.tables import new_run_id
 
 LANDED_RECORDS = "sale_csv_records"
 PUBLISHED_CUSTOMERS = "published_customers"
@@ -241,3 +243,28 @@ def redelivered_files(spark: SparkSession, source: str) -> DataFrame:
 
 def late_sales_by_file(spark: SparkSession, source: str) -> DataFrame:
     return ingest.late_sales_by_file(_landed(spark, source))
+
+
+# -- publishing jobs --------------------------------------------------------
+
+def _target(spark: SparkSession, what: str) -> str:
+    """A fresh folder for one run's published tables, below the shared checkpoint folder."""
+    return scratch_path(spark, "published", f"{what}-{new_run_id()}")
+
+
+def build_star_schema(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    return warehouse.build_star_schema(read_staging(spark, source), target or _target(spark, "star"))
+
+
+def build_marts(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    return warehouse.build_marts(read_staging(spark, source), target or _target(spark, "marts"))
+
+
+def refresh_warehouse(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    return warehouse.refresh_warehouse(read_staging(spark, source), target or _target(spark, "warehouse"))
+
+
+def load_and_refresh(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    return warehouse.load_and_refresh(
+        read_staging(spark, source), _landed(spark, source), target or _target(spark, "warehouse")
+    )
