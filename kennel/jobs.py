@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kennel.plans import checks, customers, estimates, ingest, marts, reports, warehouse
+from kennel.plans import checks, customers, estimates, forecast, incremental, ingest, marts, reports, warehouse
 from kennel.plans.star import Star, build_star, sales_detail as _sales_detail, v_country as _v_country
 from kennel.session import scratch_path
 from kennel.sources.staging import read_staging, read_table
@@ -268,3 +268,15 @@ def load_and_refresh(spark: SparkSession, source: str, target: str | None = None
     return warehouse.load_and_refresh(
         read_staging(spark, source), _landed(spark, source), target or _target(spark, "warehouse")
     )
+
+
+# -- planning and incremental loads -----------------------------------------
+
+def monthly_revenue_forecast(spark: SparkSession, source: str) -> DataFrame:
+    return forecast.monthly_revenue_forecast(marts_time(spark, source))
+
+
+def incremental_star_refresh(spark: SparkSession, source: str) -> DataFrame:
+    batch = ingest.ingest_sale_files(_landed(spark, source))
+    warehouse.require_clean("check_not_null", checks.check_not_null(batch))
+    return incremental.incremental_star_refresh(star(spark, source), batch)

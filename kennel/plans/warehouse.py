@@ -39,7 +39,7 @@ class RefreshFailed(RuntimeError):
         self.rules = rules
 
 
-def _require_clean(name: str, report: DataFrame) -> None:
+def require_clean(name: str, report: DataFrame) -> None:
     bad = checks.failed_rules(report)
     if bad:
         raise RefreshFailed(name, bad)
@@ -47,10 +47,10 @@ def _require_clean(name: str, report: DataFrame) -> None:
 
 def validated_star(staging: DataFrame) -> Star:
     """Check staging, build the star, and check its keys; raise ``RefreshFailed`` on any violation."""
-    _require_clean("check_not_null", checks.check_not_null(staging))
+    require_clean("check_not_null", checks.check_not_null(staging))
     star = build_star(staging)
-    _require_clean("check_unique", checks.check_unique(star))
-    _require_clean("check_foreign_key", checks.check_foreign_key(star))
+    require_clean("check_unique", checks.check_unique(star))
+    require_clean("check_foreign_key", checks.check_foreign_key(star))
     return star
 
 
