@@ -30,6 +30,13 @@ def _memo(spark: SparkSession, source: str, what: str, build):
     return _BUILT[key]
 
 
+def forget(spark: SparkSession) -> None:
+    """Drop this session's built stars and totals, so the next call rebuilds them."""
+    app = spark.sparkContext.applicationId
+    for key in [k for k in _BUILT if k[0] == app]:
+        del _BUILT[key]
+
+
 def star(spark: SparkSession, source: str) -> Star:
     """The star built from the staging table of ``source`` (built once per session)."""
     return _memo(spark, source, "star", lambda: build_star(read_staging(spark, source)))

@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kennel.session import checkpoint_dir
@@ -38,6 +38,11 @@ def assign_positions(df: DataFrame, order: Sequence[str], name: str) -> DataFram
     copy index); rows that compare equal take consecutive positions in arbitrary
     order and always land in the same range partition.  The result reads
     checkpointed data, with ``name`` as its first column.
+
+    The only values brought to the driver are the row counts of the range
+    partitions, one number per partition whatever the data size; they come
+    back as a literal array of offsets, so later plans over the result do not
+    recount anything.
     """
     checkpoint_dir(df.sparkSession)
     ranged = (
@@ -46,16 +51,17 @@ def assign_positions(df: DataFrame, order: Sequence[str], name: str) -> DataFram
         .withColumn(_SEQ, F.monotonically_increasing_id())
         .checkpoint(eager=True)
     )
-    sizes = ranged.groupBy(_PART).agg(F.count(F.lit(1)).alias("_kn_rows"), F.min(_SEQ).alias("_kn_base"))
-    # One row per range partition: this window and the broadcast below are
-    # bounded by the partition count, not by the data.
-    earlier = Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select(
-        _PART, "_kn_base", F.coalesce(F.sum("_kn_rows").over(earlier), F.lit(0)).alias("_kn_offset")
-    )
-    numbered = ranged.join(F.broadcast(offsets), _PART).withColumn(
-        name, (F.col("_kn_offset") + F.col(_SEQ) - F.col("_kn_base") + F.lit(1)).cast("long")
-    )
+    sizes = dict(ranged.groupBy(_PART).agg(F.count(F.lit(1)).alias("n")).collect())
+    parts = max(sizes, default=-1) + 1
+    offsets, total = [], 0
+    for part in range(parts):
+        offsets.append(total)
+        total += sizes.get(part, 0)
+    offset = F.element_at(F.array(*[F.lit(o).cast("long") for o in offsets]), F.col(_PART) + 1) if parts else F.lit(0)
+    # monotonically_increasing_id holds the partition index in its upper 31
+    # bits and the row's index within the partition in the lower 33.
+    index = F.col(_SEQ) - F.shiftleft(F.col(_PART).cast("long"), 33)
+    numbered = ranged.withColumn(name, (offset + index + F.lit(1)).cast("long"))
     return numbered.select(name, *df.columns)
 
 
