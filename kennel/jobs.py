@@ -13,7 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from kennel.plans import checks, customers, estimates, forecast, incremental, ingest, marts, reports, warehouse
 from kennel.plans.star import Star, build_star, sales_detail as _sales_detail, v_country as _v_country
+from kennel.schemas import MARTS
 from kennel.session import scratch_path
+from kennel.sources import jdbc
 from kennel.sources.staging import read_staging, read_table
 from kennel.sources.tables import new_run_id
 
@@ -287,3 +289,32 @@ def incremental_star_refresh(spark: SparkSession, source: str) -> DataFrame:
     batch = ingest.ingest_sale_files(_landed(spark, source))
     warehouse.require_clean("check_not_null", checks.check_not_null(batch))
     return incremental.incremental_star_refresh(star(spark, source), batch)
+
+
+# -- relational databases ---------------------------------------------------
+
+def read_staging_parallel(
+    spark: SparkSession,
+    url: str,
+    table: str,
+    properties: dict[str, str],
+    split_column: str = "id",
+    lower: int = 0,
+    upper: int = 1_000_000,
+    parts: int = 8,
+) -> DataFrame:
+    """The staging table of a relational database, read in ``parts`` parallel ranges."""
+    return jdbc.read_staging_jdbc(spark, url, table, properties, split_column, lower, upper, parts)
+
+
+def publish_marts_to_database(
+    spark: SparkSession,
+    source: str,
+    url: str,
+    properties: dict[str, str],
+    table_options: dict[str, str] | None = None,
+) -> DataFrame:
+    """Publish the six marts of ``source`` into a reporting database; ``mart_name``, ``row_count``."""
+    totals = sales_totals(spark, source)
+    built = {name: (marts.MART_BUILDERS[name](totals), key) for name, key, _ in MARTS}
+    return jdbc.publish_marts_jdbc(built, url, properties, table_options)

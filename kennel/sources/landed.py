@@ -63,6 +63,15 @@ def parse_records(records: DataFrame) -> DataFrame:
     """
     data = records.where(F.col("record_no") > 0)
     parsed = data.select(*LANDED_COLUMNS, F.from_csv(F.col("record"), _RAW_SCHEMA.simpleString(), _CSV_OPTIONS).alias("_raw"))
+    return type_fields(parsed, LANDED_COLUMNS)
+
+
+def type_fields(parsed: DataFrame, keep) -> DataFrame:
+    """Type the 50 text fields of the struct column ``_raw`` and explain bad records.
+
+    ``_raw`` holds the staging columns as text plus the reader's corrupt-record
+    column; ``keep`` columns are passed through in front.
+    """
     typed = []
     problems = []
     for name, dtype in STAGING_COLUMNS:
@@ -74,4 +83,22 @@ def parse_records(records: DataFrame) -> DataFrame:
     shape = F.when(F.col(f"_raw.{_CORRUPT}").isNotNull(), F.lit("the record does not hold 50 well-quoted fields"))
     reasons = F.filter(F.array(shape, *problems), lambda r: r.isNotNull())
     reason = F.when(F.size(reasons) > 0, F.array_join(reasons, "; "))
-    return parsed.select(*LANDED_COLUMNS, *typed, reason.alias("reason"))
+    return parsed.select(*keep, *typed, reason.alias("reason"))
+
+
+def read_csv_files(spark, paths) -> DataFrame:
+    """Read sale CSV files (one header line each) by the same load rules.
+
+    Quoted fields may span lines, so every file is read by one task.  Returns
+    ``file_name`` (the file's path), ``arrived_at`` (its modification time),
+    the 50 typed staging columns and ``reason``; the CSV reader gives no record
+    positions.
+    """
+    raw = spark.read.schema(_RAW_SCHEMA).options(header=True, multiLine=True, **_CSV_OPTIONS).csv(paths)
+    fields = [F.col(f.name) for f in _RAW_SCHEMA.fields]
+    parsed = raw.select(
+        F.col("_metadata.file_path").alias("file_name"),
+        F.col("_metadata.file_modification_time").alias("arrived_at"),
+        F.struct(*fields).alias("_raw"),
+    )
+    return type_fields(parsed, ("file_name", "arrived_at"))

@@ -131,3 +131,27 @@ def test_append_keeps_every_row(spark, data_dir):
     appended = ingest.append_sale_batch(staging, records)
     assert appended.count() == staging.count() + ingest.ingest_sale_files(records).count()
     assert appended.where(F.col("id").isNull()).count() == staging.where(F.col("id").isNull()).count()
+
+
+def test_csv_files_round_trip(spark, data_dir, scratch):
+    import csv
+    import os
+
+    from kennel.sources.landed import read_csv_files
+
+    staging = spark.read.parquet(f"{data_dir}/sf0.001/sale_records.parquet").select(*STAGING_NAMES)
+    rows = staging.collect()
+    os.makedirs(f"{scratch}/csv")
+    # NULL is an unquoted empty field; every other value is quoted, so empty
+    # strings, commas and line breaks survive.
+    for part in range(3):
+        with open(f"{scratch}/csv/part-{part}.csv", "w", newline="") as out:
+            writer = csv.writer(out, quoting=csv.QUOTE_NOTNULL, lineterminator="\n")
+            writer.writerow(STAGING_NAMES)
+            for row in rows[part::3]:
+                writer.writerow([None if v is None else str(v) for v in row])
+    back = read_csv_files(spark, f"{scratch}/csv")
+    assert back.where("reason IS NOT NULL").count() == 0
+    assert back.select("file_name").distinct().count() == 3
+    got = Counter(map(repr, back.select(*STAGING_NAMES).collect()))
+    assert got == Counter(map(repr, rows))
