@@ -299,11 +299,15 @@ def read_staging_parallel(
     table: str,
     properties: dict[str, str],
     split_column: str = "id",
-    lower: int = 0,
-    upper: int = 1_000_000,
     parts: int = 8,
+    bounds: tuple[int, int] | None = None,
 ) -> DataFrame:
-    """The staging table of a relational database, read in ``parts`` parallel ranges."""
+    """The staging table of a relational database, read in ``parts`` parallel ranges.
+
+    Without ``bounds`` the range of ``split_column`` is asked of the database
+    first, so the parts split the actual keys evenly.
+    """
+    lower, upper = bounds or jdbc.split_bounds(spark, url, table, properties, split_column)
     return jdbc.read_staging_jdbc(spark, url, table, properties, split_column, lower, upper, parts)
 
 
@@ -312,9 +316,16 @@ def publish_marts_to_database(
     source: str,
     url: str,
     properties: dict[str, str],
-    table_options: dict[str, str] | None = None,
+    table_options: str = "",
+    sql_types: dict[str, str | None] | None = None,
 ) -> DataFrame:
-    """Publish the six marts of ``source`` into a reporting database; ``mart_name``, ``row_count``."""
+    """Publish the six marts of ``source`` into a reporting database; ``mart_name``, ``row_count``.
+
+    ``table_options`` is appended to each CREATE TABLE, with ``{key}`` replaced
+    by the mart's sort key (``ENGINE = MergeTree ORDER BY ({key})`` for a
+    columnar database); ``sql_types`` replaces the SQL type declared for a
+    Spark type.
+    """
     totals = sales_totals(spark, source)
     built = {name: (marts.MART_BUILDERS[name](totals), key) for name, key, _ in MARTS}
-    return jdbc.publish_marts_jdbc(built, url, properties, table_options)
+    return jdbc.publish_marts_jdbc(built, url, properties, table_options, sql_types)
