@@ -1,13 +1,12 @@
 """Reusable DataFrame operators: survivors, dense keys, flags and statistics."""
 
 from kennel.operators.dedupe import survivor_rows
-from kennel.operators.keys import assign_positions, expand_copies, number_rows
+from kennel.operators.keys import assign_positions, number_rows
 from kennel.operators.ranking import flag_extremes, flag_top_n, join_group_totals
 from kennel.operators.stats import pearson, pearson_columns
 
 __all__ = [
     "assign_positions",
-    "expand_copies",
     "flag_extremes",
     "flag_top_n",
     "join_group_totals",

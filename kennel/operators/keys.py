@@ -7,9 +7,10 @@ shared checkpoint folder first: range bounds are sampled from the data, so two
 separate evaluations could otherwise disagree on which partition holds a row.
 
 Rows that are exact copies of each other cannot be split by a range
-partitioner, so ``number_rows`` first collapses copies into one row with a
-count, gives each copy an index, and only then sorts: a group of copies that
-holds a third of all rows is spread over many partitions like any other data.
+partitioner on their own columns, so ``number_rows`` completes the sort key
+with a per-row tie-breaker: a group of copies that holds a third of all rows
+is then spread over many partitions like any other data, and the input is
+shuffled once (by the sort) rather than grouped by every column first.
 """
 
 from __future__ import annotations
@@ -23,8 +24,7 @@ from kennel.session import checkpoint_dir
 
 _PART = "_kn_part"
 _SEQ = "_kn_seq"
-_COPIES = "_kn_copies"
-_COPY = "_kn_copy"
+_TIE = "_kn_tie"
 
 
 def _ordering(order: Sequence[str]) -> list[Column]:
@@ -65,34 +65,15 @@ def assign_positions(df: DataFrame, order: Sequence[str], name: str) -> DataFram
     return numbered.select(name, *df.columns)
 
 
-def expand_copies(df: DataFrame, count: str, index: str, chunk: int = 1 << 16) -> DataFrame:
-    """Turn each row standing for ``count`` copies into ``count`` rows with ``index`` 0..count-1.
-
-    A row with more than ``chunk`` copies is first cut into chunks, and those
-    chunks are spread over partitions before they are expanded, so no task has
-    to emit all copies of a hot row.
-    """
-    n = F.col(count).cast("long")
-    chunk_lit = F.lit(chunk).cast("long")
-    spans = (
-        df.withColumn("_kn_chunk", F.explode(F.sequence(F.lit(0).cast("long"), F.floor((n - 1) / chunk_lit).cast("long"))))
-        .withColumn("_kn_lo", F.col("_kn_chunk") * chunk_lit)
-        .withColumn("_kn_hi", F.least(n, F.col("_kn_lo") + chunk_lit) - 1)
-    )
-    hot = spans.where(n > chunk_lit).repartition(F.xxhash64(*[F.col(c) for c in df.columns], F.col("_kn_chunk")))
-    cold = spans.where(n <= chunk_lit)
-    expanded = hot.unionByName(cold).withColumn(index, F.explode(F.sequence(F.col("_kn_lo"), F.col("_kn_hi"))))
-    return expanded.select(*[c for c in df.columns if c != count], index)
-
-
 def number_rows(df: DataFrame, order: Sequence[str], name: str) -> DataFrame:
     """Number every row 1..n in ascending ``order`` (NULLs first), copies included.
 
-    Exact copies (equal in every column) get consecutive numbers.  Copies are
-    counted with a partial aggregate, indexed, and the index completes the sort
-    key, so the range partitioner can split even a huge group of copies.
+    Rows equal in ``order`` get consecutive numbers (when ``order`` names every
+    column, these are exact copies and which copy takes which number does not
+    matter).  ``monotonically_increasing_id`` breaks the ties: it is unique per
+    row, so the range partitioner can cut a huge group of equal rows, and the
+    numbers are fixed once the sorted rows are checkpointed.
     """
-    collapsed = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias(_COPIES))
-    indexed = expand_copies(collapsed, _COPIES, _COPY)
-    numbered = assign_positions(indexed, [*order, _COPY], name)
+    tied = df.withColumn(_TIE, F.monotonically_increasing_id())
+    numbered = assign_positions(tied, [*order, _TIE], name)
     return numbered.select(name, *df.columns)

@@ -6,7 +6,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from kennel.operators import assign_positions, expand_copies, number_rows, survivor_rows
+from kennel.operators import assign_positions, number_rows, survivor_rows
 
 
 def test_positions_follow_the_order_for_any_partitioning(spark):
@@ -36,10 +36,18 @@ def test_hot_copies_are_numbered_densely(spark):
     assert by_number == expected_order
 
 
-def test_expand_copies_splits_a_hot_row_into_chunks(spark):
-    df = spark.createDataFrame([("x", 10), ("y", 1)], "k string, c long")
-    out = expand_copies(df, "c", "i", chunk=3).collect()
-    assert sorted((r.k, r.i) for r in out) == [("x", i) for i in range(10)] + [("y", 0)]
+def test_a_hot_group_of_copies_is_split_over_partitions(spark):
+    rows = [(7, "hot")] * 6000 + [(i, f"r{i}") for i in range(3000)]
+    df = spark.createDataFrame(rows, "a int, b string").repartition(6)
+    # Keep AQE from merging the small sorted partitions, so the split shows.
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        numbered = number_rows(df, ["a", "b"], "n")
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    hot_parts = numbered.where(F.col("b") == "hot").select(F.spark_partition_id().alias("p")).distinct().count()
+    assert hot_parts > 1
+    assert numbered.where(F.col("b") == "hot").agg(F.min("n"), F.max("n")).first() == (8, 6007)
 
 
 def test_survivor_is_a_whole_row_not_column_minima(spark):
@@ -53,7 +61,10 @@ def test_survivors_do_not_depend_on_row_order(spark):
     rows = [("e", i % 3, f"v{i}") for i in range(200)]
     a = spark.createDataFrame(rows, "k string, id int, v string")
     b = spark.createDataFrame(list(reversed(rows)), "k string, id int, v string").repartition(7)
-    pick = lambda df: survivor_rows(df, ["k"], ["id", "v"]).collect()
+
+    def pick(df):
+        return survivor_rows(df, ["k"], ["id", "v"]).collect()
+
     assert pick(a) == pick(b)
     assert pick(a)[0].v == "v0"
 
