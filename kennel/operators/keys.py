@@ -65,6 +65,15 @@ def assign_positions(df: DataFrame, order: Sequence[str], name: str) -> DataFram
     return numbered.select(name, *df.columns)
 
 
+def add_tie_breaker(df: DataFrame, name: str) -> DataFrame:
+    """Add ``name``, a long unique per row that a re-run task reproduces.
+
+    The rows of each partition are sorted on every column first, so the values
+    depend only on which rows a partition holds, not on the order they came in.
+    """
+    return df.sortWithinPartitions(*_ordering(df.columns)).withColumn(name, F.monotonically_increasing_id())
+
+
 def number_rows(df: DataFrame, order: Sequence[str], name: str) -> DataFrame:
     """Number every row 1..n in ascending ``order`` (NULLs first), copies included.
 
@@ -73,7 +82,12 @@ def number_rows(df: DataFrame, order: Sequence[str], name: str) -> DataFrame:
     matter).  ``monotonically_increasing_id`` breaks the ties: it is unique per
     row, so the range partitioner can cut a huge group of equal rows, and the
     numbers are fixed once the sorted rows are checkpointed.
+
+    Each input partition is sorted on every column before the tie-breaker is
+    taken.  Rows arriving from a shuffle come in no fixed order, so a map task
+    re-run after a lost executor would otherwise give rows other tie values and
+    send them to other range partitions than its first attempt did, duplicating
+    or losing rows.  After the local sort only identical rows can swap values.
     """
-    tied = df.withColumn(_TIE, F.monotonically_increasing_id())
-    numbered = assign_positions(tied, [*order, _TIE], name)
+    numbered = assign_positions(add_tie_breaker(df, _TIE), [*order, _TIE], name)
     return numbered.select(name, *df.columns)

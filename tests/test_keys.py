@@ -7,6 +7,7 @@ import random
 from pyspark.sql import functions as F
 
 from kennel.operators import assign_positions, number_rows, survivor_rows
+from kennel.operators.keys import add_tie_breaker
 
 
 def test_positions_follow_the_order_for_any_partitioning(spark):
@@ -74,3 +75,16 @@ def test_keys_are_unique_on_a_larger_input(spark):
     numbered = assign_positions(df.repartition(16), ["k"], "pos")
     stats = numbered.agg(F.countDistinct("pos").alias("d"), F.min("pos").alias("lo"), F.max("pos").alias("hi")).first()
     assert (stats.d, stats.lo, stats.hi) == (200_000, 1, 200_000)
+
+
+def test_tie_breakers_do_not_depend_on_row_arrival_order(spark):
+    # The same partition contents arriving in two orders, as after a re-run shuffle read.
+    rows = [(1, "a"), (3, None), (1, "a"), (2, "b"), (None, "z"), (1, "a")]
+    forward = spark.createDataFrame(spark.sparkContext.parallelize(rows, 1), "a int, b string")
+    backward = spark.createDataFrame(spark.sparkContext.parallelize(rows[::-1], 1), "a int, b string")
+
+    def ties(df):
+        return sorted((tuple(r) for r in add_tie_breaker(df, "t").collect()), key=repr)
+
+    assert ties(forward) == ties(backward)
+    assert len({r[2] for r in ties(forward)}) == len(rows)
