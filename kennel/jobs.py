@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kennel.plans import checks, customers, estimates, forecast, incremental, ingest, marts, reports, warehouse
+from kennel.plans import checks, customers, estimates, forecast, incremental, ingest, lifecycle, marts, reports, warehouse
 from kennel.plans.star import Star, build_star, sales_detail as _sales_detail, v_country as _v_country
 from kennel.schemas import MARTS
 from kennel.session import scratch_path
@@ -224,6 +224,14 @@ def customer_segments(spark: SparkSession, source: str) -> DataFrame:
     return customers.customer_segments(star(spark, source))
 
 
+def customer_pet_profile(spark: SparkSession, source: str) -> DataFrame:
+    return customers.customer_pet_profile(star(spark, source))
+
+
+def product_lifecycle_sales(spark: SparkSession, source: str) -> DataFrame:
+    return lifecycle.product_lifecycle_sales(star(spark, source))
+
+
 # -- landed files -----------------------------------------------------------
 
 def _landed(spark: SparkSession, source: str) -> DataFrame:

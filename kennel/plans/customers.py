@@ -107,3 +107,39 @@ def customer_segments(star: Star, as_of: str | None = None) -> DataFrame:
         F.col("m").cast("int").alias("spend_score"),
         segment.alias("segment"),
     )
+
+
+def customer_pet_profile(star: Star) -> DataFrame:
+    """Buying customers and their spend per pet type and breed.
+
+    The fact is totalled per customer first (a partial aggregate, so even a
+    customer holding a large share of all sales is reduced before the shuffle),
+    the much smaller per-customer totals pick up the customer's pet attributes,
+    and those are totalled per pet type and breed.  NULL pet attributes form
+    their own group.  ``spend_share_pct`` is the group's share of all fact
+    revenue, from one scalar aggregate.
+    """
+    fact = resolved_fact(star)
+    per_customer = fact.groupBy("customer_id").agg(
+        F.count(F.lit(1)).alias("order_count"),
+        F.sum("sale_quantity").alias("total_qty"),
+        F.sum("sale_total_price").alias("total_spend"),
+    )
+    pets = star.dim_customer.select("customer_id", "customer_pet_type", "customer_pet_breed")
+    profile = per_customer.join(pets, "customer_id").groupBy("customer_pet_type", "customer_pet_breed").agg(
+        F.count(F.lit(1)).alias("customer_count"),
+        F.sum("order_count").alias("order_count"),
+        F.sum("total_qty").cast("long").alias("total_qty"),
+        F.sum("total_spend").cast("double").alias("total_spend"),
+    )
+    overall = fact.agg(F.sum("sale_total_price").cast("double")).scalar()
+    return profile.select(
+        "customer_pet_type",
+        "customer_pet_breed",
+        "customer_count",
+        "order_count",
+        "total_qty",
+        "total_spend",
+        (F.col("total_spend") / F.col("customer_count")).alias("avg_spend_per_customer"),
+        F.when(overall != 0, F.col("total_spend") * 100 / overall).alias("spend_share_pct"),
+    )

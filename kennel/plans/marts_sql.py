@@ -191,3 +191,31 @@ SELECT rev_corr AS rating_revenue_correlation, qty_corr AS rating_qty_correlatio
 MOST_REVIEWED = MART_VIEWS + """
 SELECT product_id, product_name, product_category, product_brand, total_reviews
 FROM marts_quality WHERE is_most_reviews = 1"""
+
+CUSTOMER_PET_PROFILE = STAR_VIEWS + """,
+per_customer AS (
+  SELECT customer_id, count(*) AS orders, sum(sale_quantity) AS qty, sum(sale_total_price) AS spend
+  FROM fact_sales GROUP BY customer_id
+)
+SELECT c.customer_pet_type, c.customer_pet_breed,
+       CAST(count(*) AS BIGINT) AS customer_count,
+       CAST(sum(p.orders) AS BIGINT) AS order_count,
+       CAST(sum(p.qty) AS BIGINT) AS total_qty,
+       CAST(sum(p.spend) AS DOUBLE) AS total_spend,
+       CAST(sum(p.spend) AS DOUBLE) / count(*) AS avg_spend_per_customer,
+       CAST(sum(p.spend) AS DOUBLE) * 100
+         / NULLIF((SELECT CAST(sum(sale_total_price) AS DOUBLE) FROM fact_sales), 0) AS spend_share_pct
+FROM per_customer p JOIN dim_customer c USING (customer_id)
+GROUP BY c.customer_pet_type, c.customer_pet_breed"""
+
+PRODUCT_LIFECYCLE_SALES = STAR_VIEWS + """
+SELECT p.product_id, p.product_name, p.product_category, p.product_brand,
+       CAST((year(f.sale_date) - year(p.product_release_date)) * 12
+            + month(f.sale_date) - month(p.product_release_date) AS INTEGER) AS months_since_release,
+       CAST(count(*) AS BIGINT) AS order_count,
+       CAST(sum(f.sale_quantity) AS BIGINT) AS total_qty,
+       CAST(sum(f.sale_total_price) AS DOUBLE) AS total_revenue,
+       CAST(min(date_diff('day', f.sale_date, p.product_expiry_date)) AS INTEGER) AS min_days_to_expiry,
+       CAST(count(*) FILTER (WHERE f.sale_date > p.product_expiry_date) AS BIGINT) AS sales_after_expiry
+FROM fact_sales f JOIN dim_product p USING (product_id)
+GROUP BY ALL"""

@@ -47,6 +47,8 @@ CASES = {
     "check_domains": checks_sql.CHECK_DOMAINS,
     "repeated_sale_rows": checks_sql.REPEATED_SALE_ROWS,
     "upsert_customer_dimension": checks_sql.UPSERT_CUSTOMER_DIMENSION,
+    "customer_pet_profile": marts_sql.CUSTOMER_PET_PROFILE,
+    "product_lifecycle_sales": marts_sql.PRODUCT_LIFECYCLE_SALES,
 }
 
 
