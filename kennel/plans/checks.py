@@ -79,14 +79,23 @@ def check_unique(star: Star) -> DataFrame:
 
 
 def check_foreign_key(star: Star) -> DataFrame:
-    """For each fact reference: non-NULL keys with no dimension row."""
+    """For each fact reference: fact rows whose non-NULL key has no dimension row.
+
+    The fact is first counted per key value, a partial aggregate that shrinks
+    each input split to its distinct keys before the shuffle; only those
+    (key, rows) pairs meet the dimension in the anti join.
+    """
     tables = star.tables()
     frames = []
     for spec in DIMENSIONS:
-        keys = star.fact_sales.select(spec.key).where(F.col(spec.key).isNotNull())
+        keys = (
+            star.fact_sales.where(F.col(spec.key).isNotNull())
+            .groupBy(spec.key)
+            .agg(F.count(F.lit(1)).alias("_rows"))
+        )
         orphans = keys.join(tables[spec.table].select(spec.key), spec.key, "left_anti")
         frames.append(
-            orphans.agg(F.count(F.lit(1)).alias("violations")).select(
+            orphans.agg(F.coalesce(F.sum("_rows"), F.lit(0)).cast("long").alias("violations")).select(
                 F.lit(spec.key).alias("column_name"), F.lit(spec.table).alias("dimension"), "violations"
             )
         )
