@@ -2,16 +2,32 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import os
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from kennel.llm.decontamination import contamination
+from kennel.llm.language import identify_languages, learn_languages
 from kennel.llm.near_duplicates import near_duplicates
+from kennel.llm.piece_encoding import decode_documents, encode_documents, load_piece_model
+from kennel.llm.token_counts import count_section_tokens, load_token_ranks, text_lines
 
 
 def _table(spark: SparkSession, source: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{source}/{name}.parquet")
 
 
+def tokenizer_file(name: str) -> str:
+    """A file of the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
+def _fold(key: str, folds: int) -> Column:
+    """The fold of a row, from a checksum of its key."""
+    return F.crc32(F.col(key).cast("string")) % folds
+
+
 def benchmark_contamination(spark: SparkSession, source: str) -> DataFrame:
     """Per document: how many words and items of the benchmark it repeats."""
     return contamination(_table(spark, source, "documents"), _table(spark, source, "benchmark"))
@@ -20,3 +36,26 @@ def benchmark_contamination(spark: SparkSession, source: str) -> DataFrame:
 def document_groups(spark: SparkSession, source: str) -> DataFrame:
     """Per document: its SimHash fingerprint and its group of near duplicates."""
     return near_duplicates(_table(spark, source, "documents"))
+
+
+def document_languages(spark: SparkSession, source: str) -> DataFrame:
+    """Per document: its language, learned from the labelled documents outside fold 2 of 4."""
+    documents = _table(spark, source, "documents")
+    held_out = F.coalesce(_fold("doc_id", 4) == 2, F.lit(False))
+    found = identify_languages(documents, learn_languages(documents.where(~held_out)))
+    return found.select("doc_id", held_out.alias("held_out"), F.col("language").alias("lang_pred"), "score", "breaks")
+
+
+def line_tokens(spark: SparkSession, source: str) -> DataFrame:
+    """Per line of each document: how many of the document's tokens start in it."""
+    ranks = load_token_ranks(tokenizer_file("byte_bpe_50k.tiktoken"))
+    return count_section_tokens(_table(spark, source, "documents"), text_lines("text"), ranks)
+
+
+def document_pieces(spark: SparkSession, source: str) -> DataFrame:
+    """Per document: the pieces of its text, and whether they decode to the same text."""
+    model = load_piece_model(tokenizer_file("piece_bpe_32k.model"))
+    encoded = encode_documents(_table(spark, source, "documents").select("doc_id", "text"), model)
+    return decode_documents(encoded, model).select(
+        "doc_id", "pieces", F.size("pieces").alias("n_pieces"), F.col("decoded").eqNullSafe(F.col("text")).alias("lossless")
+    )
