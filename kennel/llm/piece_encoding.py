@@ -25,7 +25,10 @@ from pyspark.sql import types as T
 SPACE = "▁"
 WORD = re.compile(f"{SPACE}*[^{SPACE}\n]+|{SPACE}+|\n")
 HASH_BASE = np.uint64(0x9E3779B97F4A7C15)
-UNKNOWN = -1
+LIKELY_MASK = np.uint64((1 << 20) - 1)
+UNKNOWN, NOTHING = -1, -2
+CHARACTERS_TOGETHER = 200_000
+REMEMBERED_PAIRS = 400_000
 
 
 class PieceModel:
@@ -34,8 +37,8 @@ class PieceModel:
     def __init__(self, serialized: bytes) -> None:
         """``serialized``: the content of a .model file.
 
-        Raises ValueError for models that change characters before they encode, or whose
-        pieces run across words or lines.
+        Raises ValueError for models that change or lose characters, or whose pieces run
+        across words or lines.
         """
         from sentencepiece import sentencepiece_model_pb2
 
@@ -52,9 +55,10 @@ class PieceModel:
             raise ValueError("a piece runs across words or lines")
         self.pieces = {number: piece for number, piece, _ in normal}
         self.scores = {piece: score for _, piece, score in normal}
-        self.unknown = next(number for number, piece in enumerate(model.pieces) if piece.type == kinds.UNKNOWN)
         self.unknown_score = min(self.scores.values(), default=0.0) - 10
         self.bytes = {int(piece.piece[1:-1], 16): number for number, piece in enumerate(model.pieces) if piece.type == kinds.BYTE}
+        if len(self.bytes) < 256:
+            raise ValueError("the model has no pieces for bytes, so that unknown characters would be lost")
         self.texts = [
             bytes([int(piece.piece[1:-1], 16)]) if piece.type == kinds.BYTE
             else " ⁇ ".encode() if piece.type == kinds.UNKNOWN
@@ -63,104 +67,141 @@ class PieceModel:
             for piece in model.pieces
         ]
         self.longest = max(map(len, self.scores), default=1)
-        keys = np.array([self._prefix_hashes(_codes([piece]))[0, -1] for _, piece, _ in normal], np.uint64)
+        keys = np.array([self._prefix_hashes(_codes([piece]))[-1, 0] for _, piece, _ in normal], np.uint64)
         order = np.argsort(keys)
         self.keys = keys[order]
+        self.likely = np.zeros(int(LIKELY_MASK) + 1, bool)  # whether a piece's hash ends like this; spares most look-ups
+        self.likely[keys & LIKELY_MASK] = True
         self.key_pieces = np.array([number for number, *_ in normal], np.int32)[order]
-        self.key_scores = np.array([score for *_, score in normal])[order]
+        self.key_scores = np.array([score for *_, score in normal], np.float32)[order]
         if (self.keys[1:] == self.keys[:-1]).any():
             raise ValueError("two pieces have the same hash")
-        self._stand: dict[int, bool] = {}
+        self._known_edges: dict[int, tuple[list[tuple[str, float]], list[tuple[str, float]]]] = {}
+        self._known_pairs: dict[int, bool] = {}
 
     @staticmethod
     def _prefix_hashes(codes: np.ndarray) -> np.ndarray:
-        """The hash of the first 0, 1, 2, ... characters of each row."""
-        hashes = np.zeros((len(codes), codes.shape[1] + 1), np.uint64)
-        for place in range(codes.shape[1]):
-            hashes[:, place + 1] = hashes[:, place] * HASH_BASE + codes[:, place]
+        """The hashes of the first 0, 1, 2, ... characters of each word."""
+        hashes = np.zeros((len(codes) + 1, codes.shape[1]), np.uint64)
+        for place, characters in enumerate(codes):
+            hashes[place + 1] = hashes[place] * HASH_BASE + characters
         return hashes
 
-    def _merged(self, text: str) -> list[str]:
-        """The pieces that BPE merges make of a text: the best-scored neighbours join first, the left ones on a tie."""
-        parts = list(text)
-        while True:
-            joins = [(self.scores[a + b], -place) for place, (a, b) in enumerate(pairwise(parts)) if a + b in self.scores]
-            if not joins:
-                return parts
-            place = -max(joins)[1]
-            parts[place : place + 2] = ["".join(parts[place : place + 2])]
+    def _edges(self, piece: str) -> tuple[list[tuple[str, float]], list[tuple[str, float]]]:
+        """What stands at the left and at the right edge of a piece while the merges build it, each with when it came.
 
-    def _stands(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        The best-scored neighbours join first, the left ones on a tie; a better score
+        counts as an earlier time.
+        """
+        parts = list(piece)
+        left, right = [(parts[0], -np.inf)], [(parts[-1], -np.inf)]
+        while len(parts) > 1:
+            joins = [(-self.scores[a + b], place) for place, (a, b) in enumerate(pairwise(parts)) if a + b in self.scores]
+            if not joins:
+                break
+            time, place = min(joins)
+            parts[place : place + 2] = [parts[place] + parts[place + 1]]
+            if place == 0:
+                left.append((parts[0], time))
+            if place == len(parts) - 1:
+                right.append((parts[-1], time))
+        return left, right
+
+    def _stands(self, first: int, second: int) -> bool:
         """Whether the merges leave the border between two pieces in place."""
+        for piece in (first, second):
+            if piece not in self._known_edges:
+                self._known_edges[piece] = self._edges(self.pieces[piece])
+        left, right = self._known_edges[first][1], self._known_edges[second][0]
+        i = j = 0
+        while True:
+            across = -self.scores.get(left[i][0] + right[j][0], -np.inf)
+            left_changes = left[i + 1][1] if i + 1 < len(left) else np.inf
+            right_changes = right[j + 1][1] if j + 1 < len(right) else np.inf
+            if across < left_changes and across <= right_changes:
+                return False
+            if left_changes == right_changes == np.inf:
+                return True
+            if left_changes <= right_changes:
+                i += 1
+            else:
+                j += 1
+
+    def _standing(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """``_stands`` for arrays of pieces."""
         pairs, places = np.unique(left.astype(np.int64) << 32 | right, return_inverse=True)
-        found = []
+        if len(self._known_pairs) > REMEMBERED_PAIRS:
+            self._known_pairs.clear()
+        known, found = self._known_pairs, []
         for pair in pairs.tolist():
-            stands = self._stand.get(pair)
+            stands = known.get(pair)
             if stands is None:
-                both = [self.pieces[pair >> 32], self.pieces[pair & 0xFFFFFFFF]]
-                stands = self._stand[pair] = self._merged("".join(both)) == both
+                stands = known[pair] = self._stands(pair >> 32, pair & 0xFFFFFFFF)
             found.append(stands)
         return np.array(found, bool)[places]
 
-    def _search(self, words: list[str]) -> list[list[int]]:
-        """The pieces of words of equal length; UNKNOWN stands for a character without a piece."""
+    def _search(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The pieces of words of equal length, one word after another, and how many each has.
+
+        Arrays run over the places in the words first, then over the words.
+        """
         codes = _codes(words)
-        count, size = codes.shape
+        size, count = codes.shape
         reach = min(self.longest, size)
         hashes = self._prefix_hashes(codes)
-        pieces = np.full((count, size + 1, reach), UNKNOWN, np.int32)  # by end and length - 1
-        worth = np.full((count, size + 1, reach), -np.inf)
-        worth[:, :, 0] = self.unknown_score
+        pieces = np.full((size + 1, reach, count), UNKNOWN, np.int32)  # by end, length - 1 and word
+        worth = np.full((size + 1, reach, count), -np.inf, np.float32)
+        worth[:, 0] = self.unknown_score
         power = np.ones(1, np.uint64)
         for length in range(1, reach + 1):
             power = power * HASH_BASE
-            keys = hashes[:, length:] - hashes[:, :-length] * power
+            keys = hashes[length:] - hashes[:-length] * power
+            place, word = np.nonzero(self.likely[keys & LIKELY_MASK])
+            keys = keys[place, word]
             at = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
             known = self.keys[at] == keys
-            pieces[:, length:, length - 1][known] = self.key_pieces[at[known]]
-            worth[:, length:, length - 1][known] = self.key_scores[at[known]]
-        best = np.full((count, size + 1), -np.inf)
-        best[:, 0] = 0
-        last = np.full((count, size + 1), UNKNOWN, np.int32)
-        back = np.zeros((count, size + 1), np.int32)
-        rows = np.arange(count)
+            place, word, at = place[known] + length, word[known], at[known]
+            pieces[place, length - 1, word] = self.key_pieces[at]
+            worth[place, length - 1, word] = self.key_scores[at]
+        best = np.full((size + 1, count), -np.inf)
+        best[0] = 0
+        last = np.full((size + 1, count), UNKNOWN, np.int32)
+        steps = np.zeros((size + 1, count), np.int32)
+        every = np.arange(count)
         for end in range(1, size + 1):
             near = min(reach, end)
-            before = np.arange(end - 1, end - near - 1, -1)
-            ways = best[:, before] + worth[:, end, :near]
+            ways = best[end - near : end][::-1] + worth[end, :near]
             if self.merges:
-                ways[ways > -np.inf] = 0
-                checked = (ways == 0) & (last[:, before] != UNKNOWN) & (pieces[:, end, :near] != UNKNOWN)
-                ways[checked] = np.where(self._stands(last[:, before][checked], pieces[:, end, :near][checked]), 0, -np.inf)
-            chosen = ways.argmax(axis=1)
-            best[:, end] = ways[rows, chosen]
-            last[:, end] = pieces[rows, end, chosen]
-            back[:, end] = chosen + 1
-        found = []
-        for pieces_of, steps in zip(last.tolist(), back.tolist()):
-            place, way = size, []
-            while place:
-                way.append(pieces_of[place])
-                place -= steps[place]
-            found.append(way[::-1])
-        return found
-
-    def _spelled(self, word: str, pieces: list[int]) -> list[int]:
-        """The pieces with each unknown character as its bytes, or as the unknown piece if the model has no bytes."""
-        if UNKNOWN not in pieces:
-            return pieces
-        spelled, place = [], 0
-        for piece in pieces:
-            if piece != UNKNOWN:
-                spelled.append(piece)
-                place += len(self.pieces[piece])
-                continue
-            if self.bytes:
-                spelled += [self.bytes[byte] for byte in word[place].encode()]
-            elif not spelled or spelled[-1] != self.unknown:
-                spelled.append(self.unknown)
-            place += 1
-        return spelled
+                ways = np.where(ways > -np.inf, 0, ways)
+                unsure = (ways == 0) & (last[end - near : end][::-1] != UNKNOWN) & (pieces[end, :near] != UNKNOWN)
+                way, word = np.nonzero(unsure & (np.count_nonzero(ways == 0, axis=0) > 1))
+                ways[way, word] = np.where(self._standing(last[end - 1 - way, word], pieces[end, way, word]), 0, -np.inf)
+            chosen = ways.argmax(axis=0)
+            best[end] = ways[chosen, every]
+            last[end] = pieces[end, chosen, every]
+            steps[end] = chosen + 1
+        return self._walked_back(codes, last, steps)
+
+    def _walked_back(self, codes: np.ndarray, last: np.ndarray, steps: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Follows the kept steps from the end of each word; spells characters without a piece in bytes."""
+        size, count = codes.shape
+        place, every = np.full(count, size), np.arange(count)
+        found, places = [], []
+        while place.any():
+            found.append(np.where(place > 0, last[place, every], NOTHING))
+            place = place - steps[place, every]
+            places.append(place)
+        found, places = np.array(found[::-1]).T, np.array(places[::-1]).T
+        there = found != NOTHING
+        sizes, flat = there.sum(axis=1), found[there]
+        unknown = np.flatnonzero(flat == UNKNOWN)
+        if len(unknown):
+            word = np.nonzero(there)[0][unknown]
+            spelled = [[self.bytes[byte] for byte in chr(code).encode()] for code in codes[places[there][unknown], word].tolist()]
+            np.add.at(sizes, word, [len(more) - 1 for more in spelled])
+            pieces = np.split(flat, unknown)
+            flat = np.concatenate([pieces[0], *(part for more, rest in zip(spelled, pieces[1:]) for part in (more, rest[1:]))])
+        return flat.astype(np.int32), sizes
 
     def encode(self, texts: Iterable[str | None]) -> list[np.ndarray | None]:
         """The piece numbers of each text; None for None."""
@@ -173,15 +214,17 @@ class PieceModel:
         by_length: dict[int, list[str]] = defaultdict(list)
         for word in numbers:
             by_length[len(word)].append(word)
-        encoded: list[list[int]] = [[]] * len(numbers)
+        flat, sizes, order = [np.zeros(0, np.int32)], [np.zeros(0, np.int64)], []
         for length, words in by_length.items():
-            together = max(1, 400_000 // length)
+            together = max(1, CHARACTERS_TOGETHER // length)
             for first in range(0, len(words), together):
-                for word, pieces in zip(part := words[first : first + together], self._search(part)):
-                    encoded[numbers[word]] = self._spelled(word, pieces)
-        sizes = np.fromiter(map(len, encoded), np.int64, len(encoded))
-        starts = np.cumsum(sizes) - sizes
-        flat = np.fromiter((piece for pieces in encoded for piece in pieces), np.int32, int(sizes.sum()))
+                part = words[first : first + together]
+                order += map(numbers.__getitem__, part)
+                for found, kept in zip(self._search(part), (flat, sizes)):
+                    kept.append(found)
+        flat, sizes, place = np.concatenate(flat), np.concatenate(sizes), np.argsort(order)
+        starts = (np.cumsum(sizes) - sizes)[place] if len(place) else sizes
+        sizes = sizes[place] if len(place) else sizes
         return [None if words is None else flat[_ranges(starts[words], sizes[words])] for words in occurring]
 
     def decode(self, pieces: Iterable[int]) -> str:
@@ -191,8 +234,8 @@ class PieceModel:
 
 
 def _codes(words: list[str]) -> np.ndarray:
-    """The code points of words of equal length, a row for each word."""
-    return np.frombuffer("".join(words).encode("utf-32-le"), np.uint32).reshape(len(words), -1).astype(np.uint64)
+    """The code points of words of equal length, a column for each word."""
+    return np.frombuffer("".join(words).encode("utf-32-le"), np.uint32).reshape(len(words), -1).T.astype(np.uint64, order="C")
 
 
 def _ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
