@@ -12,6 +12,7 @@ from collections import Counter, defaultdict
 from collections.abc import Iterator
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -124,3 +125,25 @@ def identify_languages(documents: DataFrame, parser: LanguageParser, *, key: str
         T.StructField("score", T.DoubleType()), T.StructField("breaks", T.DoubleType()),
     ])
     return documents.select(F.col(key).alias("key"), text).mapInArrow(identify, schema)
+
+
+def keep_known_languages(
+    documents: DataFrame, parser: LanguageParser, *, text: str = "text", language: str = "lang", most_breaks: float = 0.8
+) -> DataFrame:
+    """The documents in a known language, with that language where they name none.
+
+    Left out are null texts, texts without letters, and those that the best language has
+    to break at more than ``most_breaks`` places per letter.
+    """
+    shared = documents.sparkSession.sparkContext.broadcast(parser)
+    place = documents.columns.index(language)
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [shared.value.identify(value.as_py()) for value in batch.column(text).cast(pa.binary())]
+            columns = batch.columns
+            columns[place] = pc.coalesce(columns[place], pa.array([name for name, *_ in found], pa.string()))
+            known = [name != UNDETERMINED and breaks <= most_breaks for name, _, breaks in found]
+            yield pa.RecordBatch.from_arrays(columns, batch.schema.names).filter(pa.array(known, pa.bool_()))
+
+    return documents.mapInArrow(keep, documents.schema)

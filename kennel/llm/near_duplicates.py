@@ -98,6 +98,27 @@ def _signed(value: int) -> int:
     return value - (value >> 63 << 64)
 
 
+def close_links(marks: DataFrame, node: str, mark: str, *, radius: int, blocks: int = 8) -> DataFrame:
+    """Links (a, b) between nodes that connect all nodes whose 64-bit marks differ in at most ``radius`` bits.
+
+    The marks must be distinct but for chance.  Of their ``blocks`` equal parts, all but
+    ``radius`` must agree for two marks to meet in a group, once for every choice of those
+    parts: more parts give smaller groups but more of them.
+    """
+    size = 64 // blocks
+    free = [sum(((1 << size) - 1) << size * block for block in chosen) for chosen in combinations(range(blocks), radius)]
+    kind = marks.schema[node].dataType
+    groups = (
+        marks.select(F.col(node).alias("node"), F.col(mark).alias("mark")).where(F.col("node").isNotNull())
+        .withColumn("free", F.explode(F.array(*(F.lit(_signed(mask)).cast("long") for mask in free))))
+        .groupBy("free", F.col("mark").bitwiseAND(F.bitwise_not("free")).alias("fixed"))
+        .agg(F.collect_list("mark").alias("marks"), F.collect_list("node").alias("nodes"))
+        .where(F.size("marks") > 1)
+        .select("free", "marks", "nodes")
+    )
+    return groups.mapInArrow(_linking(radius), T.StructType([T.StructField("a", kind), T.StructField("b", kind)]))
+
+
 def near_duplicates(
     documents: DataFrame, *, key: str = "doc_id", text: str = "text", shingle: int = 3, radius: int = 2
 ) -> DataFrame:
@@ -112,17 +133,7 @@ def near_duplicates(
     checkpoint_dir(documents.sparkSession)
     marked = fingerprints(documents, key, text, shingle).checkpoint()
     distinct = marked.groupBy("fingerprint").agg(F.min("key").alias("node"))
-    free = [sum(0xFF << 8 * byte for byte in chosen) for chosen in combinations(range(8), radius)]
-    groups = (
-        distinct.where(F.col("node").isNotNull())
-        .withColumn("free", F.explode(F.array(*(F.lit(_signed(mask)).cast("long") for mask in free))))
-        .groupBy("free", F.col("fingerprint").bitwiseAND(F.bitwise_not("free")).alias("fixed"))
-        .agg(F.collect_list("fingerprint").alias("marks"), F.collect_list("node").alias("nodes"))
-        .where(F.size("marks") > 1)
-        .select("free", "marks", "nodes")
-    )
-    kind = documents.schema[key].dataType
-    links = groups.mapInArrow(_linking(radius), T.StructType([T.StructField("a", kind), T.StructField("b", kind)]))
+    links = close_links(distinct, "node", "fingerprint", radius=radius)
     components = connected_components(links, "a", "b")
     labels = distinct.join(components, distinct["node"] == components["node"], "left").select("fingerprint", F.coalesce("component", distinct["node"]).alias("component_id"))
     return marked.join(labels, "fingerprint").select(
