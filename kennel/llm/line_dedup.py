@@ -2,7 +2,7 @@
 
 Lines are compared without case, marks and the values of digits.  Equal lines share a
 hash; nearly equal ones have SimHash sketches that agree in most blocks of bits, and
-count as the same line if few edits turn one into the other.
+count as the same line if few edits of words turn one into the other.
 """
 
 from __future__ import annotations
@@ -59,12 +59,12 @@ def _sketched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _picked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The words of chosen lines, from (text, [(place, line)])."""
+    """The words of chosen lines, each as one symbol, from (text, [(place, line)])."""
     for batch in batches:
         found = []
         for text, chosen in zip(batch.column(0).cast(pa.binary()), batch.column(1).to_pylist()):
             lines = normalised_lines(text.as_py())
-            found += [(one["line"], b" ".join(lines[one["place"]]).decode()) for one in chosen]
+            found += [(one["line"], "".join(chr(0x800 + xxhash.xxh32_intdigest(word) % 0xD000) for word in lines[one["place"]])) for one in chosen]
         lines, words = zip(*found) if found else ((), ())
         yield pa.RecordBatch.from_arrays([pa.array(lines, pa.int64()), pa.array(words, pa.string())], ["line", "words"])
 
@@ -99,7 +99,8 @@ def _same_lines(documents: DataFrame, distinct: DataFrame, similarity: float) ->
 def repeated_lines(documents: DataFrame, *, key: str = "doc_id", text: str = "text", similarity: float = 0.8) -> DataFrame:
     """(key, places, n_lines): the places, from 0, of each document's lines that stand elsewhere already.
 
-    Of all lines that are equal or connected by edit similarity, the one in the document
+    Of all lines that are equal or connected by edit similarity (one minus the edits of
+    words over the words of the longer line), the one in the document
     with the smallest key stays, the first there on a tie.  n_lines counts the lines with
     words; lines without words are never repeated.  Documents without words have no row.
     """
