@@ -2,9 +2,8 @@
 
 ``source`` is a folder holding the stored tables (``sale_records.parquet``,
 ``sale_csv_records.parquet``, ``published_customers.parquet``).  Every entry
-point returns a DataFrame; the star and the mart totals behind them are built
-once per session and source, because their dense keys are checkpointed to the
-shared checkpoint folder anyway.
+point reads the tables anew and builds only the dimensions and totals that its
+result needs.
 """
 
 from __future__ import annotations
@@ -12,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from kennel.plans import checks, customers, estimates, forecast, incremental, ingest, lifecycle, marts, reports, warehouse
-from kennel.plans.star import Star, build_star, sales_detail as _sales_detail, v_country as _v_country
-from kennel.schemas import MARTS
+from kennel.plans.star import Star, build_dimension, build_star, sales_detail as _sales_detail, staged_countries
+from kennel.schemas import DIM_CUSTOMER, DIM_PRODUCT, DIM_SELLER, DIM_STORE, DIM_SUPPLIER, MARTS
 from kennel.session import scratch_path
 from kennel.sources import jdbc
 from kennel.sources.staging import read_staging, read_table
@@ -22,53 +21,37 @@ from kennel.sources.tables import new_run_id
 LANDED_RECORDS = "sale_csv_records"
 PUBLISHED_CUSTOMERS = "published_customers"
 
-_BUILT: dict[tuple[str, str, str], object] = {}
-
-
-def _memo(spark: SparkSession, source: str, what: str, build):
-    key = (spark.sparkContext.applicationId, source.rstrip("/"), what)
-    if key not in _BUILT:
-        _BUILT[key] = build()
-    return _BUILT[key]
-
-
-def forget(spark: SparkSession) -> None:
-    """Drop this session's built stars and totals, so the next call rebuilds them."""
-    app = spark.sparkContext.applicationId
-    for key in [k for k in _BUILT if k[0] == app]:
-        del _BUILT[key]
-
 
 def star(spark: SparkSession, source: str) -> Star:
-    """The star built from the staging table of ``source`` (built once per session)."""
-    return _memo(spark, source, "star", lambda: build_star(read_staging(spark, source)))
+    """The star built from the staging table of ``source``."""
+    return build_star(read_staging(spark, source))
 
 
 def sales_totals(spark: SparkSession, source: str) -> marts.SalesTotals:
-    """All mart grains of ``source``'s star from one pass over the fact."""
-    return _memo(spark, source, "totals", lambda: marts.SalesTotals(star(spark, source), shared=True))
+    """What one mart needs of ``source``'s sales, computed when it asks for it."""
+    return marts.StagedTotals(read_staging(spark, source))
 
 
 # -- star -------------------------------------------------------------------
 
 def dim_customer(spark: SparkSession, source: str) -> DataFrame:
-    return star(spark, source).dim_customer
+    return build_dimension(read_staging(spark, source), DIM_CUSTOMER)
 
 
 def dim_seller(spark: SparkSession, source: str) -> DataFrame:
-    return star(spark, source).dim_seller
+    return build_dimension(read_staging(spark, source), DIM_SELLER)
 
 
 def dim_store(spark: SparkSession, source: str) -> DataFrame:
-    return star(spark, source).dim_store
+    return build_dimension(read_staging(spark, source), DIM_STORE)
 
 
 def dim_supplier(spark: SparkSession, source: str) -> DataFrame:
-    return star(spark, source).dim_supplier
+    return build_dimension(read_staging(spark, source), DIM_SUPPLIER)
 
 
 def dim_product(spark: SparkSession, source: str) -> DataFrame:
-    return star(spark, source).dim_product
+    return build_dimension(read_staging(spark, source), DIM_PRODUCT)
 
 
 def fact_sales(spark: SparkSession, source: str) -> DataFrame:
@@ -76,7 +59,7 @@ def fact_sales(spark: SparkSession, source: str) -> DataFrame:
 
 
 def v_country(spark: SparkSession, source: str) -> DataFrame:
-    return _v_country(star(spark, source))
+    return staged_countries(read_staging(spark, source))
 
 
 def sales_detail(spark: SparkSession, source: str) -> DataFrame:
@@ -334,6 +317,6 @@ def publish_marts_to_database(
     columnar database); ``sql_types`` replaces the SQL type declared for a
     Spark type.
     """
-    totals = sales_totals(spark, source)
+    totals = marts.SalesTotals(star(spark, source), shared=True)
     built = {name: (marts.MART_BUILDERS[name](totals), key) for name, key, _ in MARTS}
     return jdbc.publish_marts_jdbc(built, url, properties, table_options, sql_types)

@@ -113,12 +113,16 @@ def _utc_date(ts: str) -> F.Column:
 
 def late_sales_by_file(records: DataFrame, lateness_days: int = DEFAULT_LATENESS_DAYS) -> DataFrame:
     """Per accepted file: rows, rows dated more than ``lateness_days`` before arrival, undated rows."""
-    rows = accepted_rows(parse_records(records))
+    parsed = parse_records(records)
     late = F.datediff(_utc_date("arrived_at"), F.col("sale_date")) > lateness_days
-    return rows.groupBy("file_name").agg(
-        F.min("arrived_at").alias("arrived_at"),
+    counted = parsed.groupBy("file_name").agg(
+        F.count("reason").alias("bad_records"),
         F.count(F.lit(1)).alias("loaded_rows"),
         F.count_if(late).cast("long").alias("late_rows"),
         F.count_if(F.col("sale_date").isNull()).cast("long").alias("undated_rows"),
         F.min("sale_date").alias("earliest_sale_date"),
     )
+    # Files holding only a header are accepted too.
+    files = records.groupBy("file_name").agg(F.min("arrived_at").alias("arrived_at"))
+    accepted = files.join(counted, "file_name", "left").where("bad_records is null or bad_records = 0").drop("bad_records")
+    return accepted.fillna(0, ["loaded_rows", "late_rows", "undated_rows"])

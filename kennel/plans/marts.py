@@ -26,7 +26,8 @@ from pyspark.sql import functions as F
 
 from kennel.functions import as_double, growth_pct, ratio
 from kennel.operators import flag_extremes, flag_top_n, join_group_totals, pearson_columns
-from kennel.plans.star import Star, resolved_fact
+from kennel.plans.star import Star, build_dimension, resolved_fact
+from kennel.schemas import DIM_CUSTOMER, DIM_PRODUCT, DIM_STORE, DIM_SUPPLIER
 from kennel.session import checkpoint_dir
 
 _LEVEL_COLUMNS = ("product_id", "customer_id", "store_id", "supplier_id", "year", "month")
@@ -93,6 +94,51 @@ class SalesTotals:
         return self._fact.groupBy(*cols).agg(*_measures())
 
 
+class StagedDimensions:
+    """The dimensions of the star that staged rows give, each built when first asked for."""
+
+    def __init__(self, staging: DataFrame):
+        self.staging = staging
+
+    @cached_property
+    def dim_product(self) -> DataFrame:
+        return build_dimension(self.staging, DIM_PRODUCT)
+
+    @cached_property
+    def dim_customer(self) -> DataFrame:
+        return build_dimension(self.staging, DIM_CUSTOMER)
+
+    @cached_property
+    def dim_store(self) -> DataFrame:
+        return build_dimension(self.staging, DIM_STORE)
+
+    @cached_property
+    def dim_supplier(self) -> DataFrame:
+        return build_dimension(self.staging, DIM_SUPPLIER)
+
+
+class StagedTotals(SalesTotals):
+    """The same totals for a single mart, straight from the staged rows.
+
+    Rows are summed by natural key, and only the sums meet the dimensions the
+    mart needs; no fact is built.
+    """
+
+    def __init__(self, staging: DataFrame):
+        super().__init__(StagedDimensions(staging))
+
+    def level(self, name: str) -> DataFrame:
+        sales = self.star.staging
+        if name == "month":
+            return sales.groupBy(F.year("sale_date").alias("year"), F.month("sale_date").alias("month")).agg(*_measures())
+        specs = [spec for spec in (DIM_PRODUCT, DIM_CUSTOMER, DIM_STORE, DIM_SUPPLIER) if spec.key in _LEVELS[name]]
+        totals = sales.groupBy(*[c for spec in specs for c in spec.natural_key]).agg(*_measures())
+        for spec in specs:
+            keys = getattr(self.star, spec.table).select(spec.key, *spec.natural_key)
+            totals = totals.join(keys, list(spec.natural_key))
+        return totals.select(*_LEVELS[name], "revenue", "quantity", "orders")
+
+
 def _totals(star: Star | SalesTotals) -> SalesTotals:
     return star if isinstance(star, SalesTotals) else SalesTotals(star)
 

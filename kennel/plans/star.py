@@ -45,16 +45,20 @@ def survivors(staging: DataFrame, spec: DimensionSpec) -> DataFrame:
     return picked.select(*spec.attributes)
 
 
+def checked_survivors(staging: DataFrame, spec: DimensionSpec) -> DataFrame:
+    """The survivor rows of ``spec``; fails on a NULL natural key or required attribute."""
+    guarded = set(spec.natural_key) | set(spec.required)
+    return survivors(staging, spec).select(
+        *[required(c, spec.table) if c in guarded else F.col(c) for c in spec.attributes]
+    )
+
+
 def build_dimension(staging: DataFrame, spec: DimensionSpec) -> DataFrame:
     """Dimension ``spec`` of the star: survivor attributes and a dense key.
 
     Fails on a NULL natural key, or on a NULL in a required survivor attribute.
     """
-    guarded = set(spec.natural_key) | set(spec.required)
-    checked = survivors(staging, spec).select(
-        *[required(c, spec.table) if c in guarded else F.col(c) for c in spec.attributes]
-    )
-    keyed = assign_positions(checked, list(spec.natural_key), spec.key)
+    keyed = assign_positions(checked_survivors(staging, spec), list(spec.natural_key), spec.key)
     return keyed.select(*spec.columns)
 
 
@@ -114,14 +118,23 @@ def build_star(staging: DataFrame) -> Star:
     return Star(fact_sales=fact, resolved=True, **dims)
 
 
+COUNTRY_COLUMNS = {
+    DIM_CUSTOMER: "customer_country", DIM_SELLER: "seller_country", DIM_STORE: "store_country", DIM_SUPPLIER: "supplier_country",
+}
+
+
 def v_country(star: Star) -> DataFrame:
     """Every country a customer, seller, store or supplier carries, once each."""
-    countries = [
-        star.dim_customer.select(F.col("customer_country").alias("country")),
-        star.dim_seller.select(F.col("seller_country").alias("country")),
-        star.dim_store.select(F.col("store_country").alias("country")),
-        star.dim_supplier.select(F.col("supplier_country").alias("country")),
-    ]
+    return _countries({spec: star.tables()[spec.table] for spec in COUNTRY_COLUMNS})
+
+
+def staged_countries(staging: DataFrame) -> DataFrame:
+    """``v_country`` of the star that ``staging`` gives, without numbering any dimension."""
+    return _countries({spec: checked_survivors(staging, spec) for spec in COUNTRY_COLUMNS})
+
+
+def _countries(dimensions: dict[DimensionSpec, DataFrame]) -> DataFrame:
+    countries = [rows.select(F.col(COUNTRY_COLUMNS[spec]).alias("country")) for spec, rows in dimensions.items()]
     union = countries[0]
     for more in countries[1:]:
         union = union.unionByName(more)

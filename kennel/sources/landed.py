@@ -62,15 +62,16 @@ def parse_records(records: DataFrame) -> DataFrame:
     columns and ``reason``: NULL for a good record, else a short description.
     """
     data = records.where(F.col("record_no") > 0)
-    parsed = data.select(*LANDED_COLUMNS, F.from_csv(F.col("record"), _RAW_SCHEMA.simpleString(), _CSV_OPTIONS).alias("_raw"))
-    return type_fields(parsed, LANDED_COLUMNS)
+    parsed = data.select(*LANDED_COLUMNS, "record", F.from_csv(F.col("record"), _RAW_SCHEMA.simpleString(), _CSV_OPTIONS).alias("_raw"))
+    blank = F.col("record").isNull() | (F.trim("record") == "")
+    return type_fields(parsed.withColumn("_raw", F.when(~blank, F.col("_raw"))), LANDED_COLUMNS)
 
 
 def type_fields(parsed: DataFrame, keep) -> DataFrame:
     """Type the 50 text fields of the struct column ``_raw`` and explain bad records.
 
     ``_raw`` holds the staging columns as text plus the reader's corrupt-record
-    column; ``keep`` columns are passed through in front.
+    column, and is NULL for a blank record; ``keep`` columns are passed through in front.
     """
     typed = []
     problems = []
@@ -80,7 +81,7 @@ def type_fields(parsed: DataFrame, keep) -> DataFrame:
         typed.append(value.alias(name))
         if not isinstance(dtype, T.StringType):
             problems.append(F.when((raw != "") & value.isNull(), F.lit(f"{name} is not a valid {dtype.simpleString()}")))
-    shape = F.when(F.col(f"_raw.{_CORRUPT}").isNotNull(), F.lit("the record does not hold 50 well-quoted fields"))
+    shape = F.when(F.col("_raw").isNull() | F.col(f"_raw.{_CORRUPT}").isNotNull(), F.lit("the record does not hold 50 well-quoted fields"))
     reasons = F.filter(F.array(shape, *problems), lambda r: r.isNotNull())
     reason = F.when(F.size(reasons) > 0, F.array_join(reasons, "; "))
     return parsed.select(*keep, *typed, reason.alias("reason"))

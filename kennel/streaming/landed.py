@@ -36,6 +36,8 @@ LANDED_SCHEMA = "file_name string, arrived_at timestamp, record_no int, record s
 ACCEPTED = "accepted"
 REJECTED = "rejected"
 DONE = "_batches"
+# Files may be copied in with old modification times; none is too old to load.
+ANY_AGE = "36500d"
 ACCEPTED_SCHEMA = T.StructType(
     [*STAGING_SCHEMA.fields, T.StructField("file_name", T.StringType()), T.StructField("arrived_at", T.TimestampType())]
 )
@@ -47,13 +49,14 @@ def landed_stream(spark: SparkSession, landing: str, files_per_trigger: int = 1)
         spark.readStream.schema(LANDED_SCHEMA)
         .option("maxFilesPerTrigger", files_per_trigger)
         .option("latestFirst", "false")
+        .option("maxFileAge", ANY_AGE)
         .parquet(landing)
     )
 
 
 def accepted_stream(spark: SparkSession, output: str) -> DataFrame:
     """The accepted rows written by ``start_ingest``, read as a stream."""
-    return spark.readStream.schema(ACCEPTED_SCHEMA).parquet(f"{output.rstrip('/')}/{ACCEPTED}")
+    return spark.readStream.schema(ACCEPTED_SCHEMA).option("maxFileAge", ANY_AGE).parquet(f"{output.rstrip('/')}/{ACCEPTED}")
 
 
 def _batch_done(spark: SparkSession, root: str, batch_id: int) -> bool:
