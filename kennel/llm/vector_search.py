@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 QUERIES_TOGETHER = 4096
 VECTORS_TOGETHER = 2048
+PRODUCTS_TOGETHER = 1 << 18
 
 
 def usable(vector: Column) -> Column:
@@ -53,18 +54,21 @@ class BestProducts:
             cosines = np.where(self.lengths * longest > 0, least / (self.lengths * longest), np.where(least > 0, np.inf, -np.inf))
         open_queries = np.flatnonzero(cosines <= 1 + 1e-9)
         wide = cosines[open_queries] < 0.3
-        self._compare(open_queries[wide], ids, vectors, queries, None)
-        focus = np.argsort(-vectors.var(axis=0), kind="stable")
-        self._compare(open_queries[~wide], ids, vectors, queries, focus[: max(1, width // 2)])
+        focus = np.argsort(-vectors.var(axis=0), kind="stable")[: max(1, width // 2)]
+        together = max(1, PRODUCTS_TOGETHER // max(1, len(ids)))
+        for chosen, coordinates in ((open_queries[wide], None), (open_queries[~wide], focus)):
+            for first in range(0, len(chosen), together):
+                self._compare(chosen[first : first + together], ids, vectors, queries, coordinates)
 
     def _compare(self, chosen: np.ndarray, ids: np.ndarray, vectors: np.ndarray, queries: np.ndarray, focus: np.ndarray | None) -> None:
         """Products of the chosen queries; with ``focus``, those coordinates first and the rest only where it may matter."""
-        if not len(chosen):
-            return
         own = queries[chosen]
         if focus is None:
             products = own @ vectors.T
-            query, vector = np.nonzero(products >= self.scores[chosen, -1][:, None])
+            least = self.scores[chosen, -1]
+            if len(ids) > self.k + 1:  # one of the best may be the query itself
+                least = np.maximum(least, np.partition(products, -self.k - 1, axis=1)[:, -self.k - 1])
+            query, vector = np.nonzero(products >= least[:, None])
             products = products[query, vector]
         else:
             rest = np.ones(vectors.shape[1], bool)
