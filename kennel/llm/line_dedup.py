@@ -8,6 +8,7 @@ count as the same line if few edits of words turn one into the other.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -34,7 +35,7 @@ def normalised_lines(text: bytes | None) -> list[list[bytes]]:
 def _sketches(lines: list[list[bytes]]) -> np.ndarray:
     """The 64-bit SimHash of each line's words; no line may be empty."""
     sizes = np.fromiter(map(len, lines), np.int64, len(lines))
-    hashes = np.fromiter((xxhash.xxh64_intdigest(word) for line in lines for word in line), np.uint64, int(sizes.sum()))
+    hashes = np.fromiter(map(xxhash.xxh64_intdigest, chain.from_iterable(lines)), np.uint64, int(sizes.sum()))
     bits = np.unpackbits(hashes.view(np.uint8).reshape(-1, 8), axis=1)
     counts = np.add.reduceat(bits, np.cumsum(sizes) - sizes, axis=0, dtype=np.int32)
     return np.packbits(2 * counts > sizes[:, None], axis=1).view(np.int64).ravel()
@@ -110,7 +111,7 @@ def repeated_lines(documents: DataFrame, *, key: str = "doc_id", text: str = "te
     lines = documents.mapInArrow(_sketched, T.StructType([
         T.StructField("document", kind), T.StructField("place", T.IntegerType()), T.StructField("line", T.LongType()), T.StructField("sketch", T.LongType()),
     ])).checkpoint()
-    distinct = lines.groupBy("line").agg(F.min(F.struct("document", "place")).alias("first"), F.min("sketch").alias("sketch"))
+    distinct = lines.groupBy("line").agg(F.min(F.struct("document", "place")).alias("first"), F.min("sketch").alias("sketch")).checkpoint()
     same = _same_lines(documents, distinct, similarity)
     labelled = distinct.join(same, distinct["line"] == same["node"], "left").select("line", "first", F.coalesce("component", "line").alias("component"))
     kept = labelled.groupBy("component").agg(F.min("first").alias("kept"))
