@@ -10,13 +10,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kennel.plans import checks, customers, estimates, forecast, incremental, ingest, lifecycle, marts, reports, warehouse
+from kennel.plans import checks, customers, estimates, forecast, ingest, lifecycle, marts, reports, warehouse
 from kennel.plans.star import Star, build_dimension, build_star, sales_detail as _sales_detail, staged_countries
 from kennel.schemas import DIM_CUSTOMER, DIM_PRODUCT, DIM_SELLER, DIM_STORE, DIM_SUPPLIER, MARTS
 from kennel.session import scratch_path
 from kennel.sources import jdbc
 from kennel.sources.staging import read_staging, read_table
-from kennel.sources.tables import new_run_id
+from kennel.sources.tables import TableStore, new_run_id
 
 LANDED_RECORDS = "sale_csv_records"
 PUBLISHED_CUSTOMERS = "published_customers"
@@ -198,9 +198,15 @@ def approx_store_check_quantiles(spark: SparkSession, source: str) -> DataFrame:
     return estimates.approx_store_check_quantiles(read_staging(spark, source))
 
 
-def upsert_customer_dimension(spark: SparkSession, source: str) -> DataFrame:
-    published = read_table(spark, source, PUBLISHED_CUSTOMERS)
-    return customers.upsert_customer_dimension(published, read_staging(spark, source))
+def upsert_customer_dimension(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    """Merges staging's customers into the dimension last published in ``target``, else that of ``source``."""
+    store, run_id = TableStore(spark, target or _target(spark, "customers")), new_run_id()
+    known = store.has(PUBLISHED_CUSTOMERS)
+    published = store.read(PUBLISHED_CUSTOMERS) if known else read_table(spark, source, PUBLISHED_CUSTOMERS)
+    merged = customers.upsert_customer_dimension(published, read_staging(spark, source))
+    store.write(run_id, PUBLISHED_CUSTOMERS, merged)
+    store.commit(run_id)
+    return store.read(PUBLISHED_CUSTOMERS)
 
 
 def customer_segments(spark: SparkSession, source: str) -> DataFrame:
@@ -233,10 +239,6 @@ def load_audit(spark: SparkSession, source: str) -> DataFrame:
     return ingest.load_audit(_landed(spark, source))
 
 
-def append_sale_batch(spark: SparkSession, source: str) -> DataFrame:
-    return ingest.append_sale_batch(read_staging(spark, source), _landed(spark, source))
-
-
 def redelivered_files(spark: SparkSession, source: str) -> DataFrame:
     return ingest.redelivered_files(_landed(spark, source))
 
@@ -261,7 +263,21 @@ def build_marts(spark: SparkSession, source: str, target: str | None = None) ->
 
 
 def refresh_warehouse(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    return warehouse.refresh_warehouse(read_staging(spark, source), target or _target(spark, "warehouse"))
+    """Rebuilds the warehouse in ``target`` from ``source``'s staging and all files loaded there since."""
+    target = target or _target(spark, "warehouse")
+    return warehouse.refresh_warehouse(warehouse.current_staging(read_staging(spark, source), target), target)
+
+
+def mart_freshness(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    """How current each published table is; publishes the warehouse first where there is none yet."""
+    target = target or _target(spark, "warehouse")
+    if not TableStore(spark, target).has("fact_sales"):
+        refresh_warehouse(spark, source, target)
+    return warehouse.mart_freshness(spark, target)
+
+
+def append_sale_batch(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    return warehouse.append_sale_batch(read_staging(spark, source), _landed(spark, source), target or _target(spark, "staging"))
 
 
 def load_and_refresh(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
@@ -270,16 +286,16 @@ def load_and_refresh(spark: SparkSession, source: str, target: str | None = None
     )
 
 
-# -- planning and incremental loads -----------------------------------------
+def incremental_star_refresh(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    return warehouse.incremental_star_refresh(
+        read_staging(spark, source), _landed(spark, source), target or _target(spark, "warehouse")
+    )
 
-def monthly_revenue_forecast(spark: SparkSession, source: str) -> DataFrame:
-    return forecast.monthly_revenue_forecast(marts_time(spark, source))
 
+# -- planning ---------------------------------------------------------------
 
-def incremental_star_refresh(spark: SparkSession, source: str) -> DataFrame:
-    batch = ingest.ingest_sale_files(_landed(spark, source))
-    warehouse.require_clean("check_not_null", checks.check_not_null(batch))
-    return incremental.incremental_star_refresh(star(spark, source), batch)
+def monthly_revenue_forecast(spark: SparkSession, source: str) -> DataFrame:
+    return forecast.monthly_revenue_forecast(marts_time(spark, source))
 
 
 # -- relational databases ---------------------------------------------------

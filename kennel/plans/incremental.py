@@ -25,10 +25,6 @@ class StarDelta:
 
     added: dict[str, DataFrame]
 
-    def apply(self, star: Star) -> Star:
-        tables = {name: df.unionByName(self.added[name]) for name, df in star.tables().items()}
-        return Star(resolved=star.resolved, **tables)
-
 
 def _largest(df: DataFrame, key: str) -> F.Column:
     return df.agg(F.coalesce(F.max(key), F.lit(0)).cast("long").alias("m")).scalar()
@@ -60,15 +56,3 @@ def star_delta(star: Star, batch: DataFrame) -> StarDelta:
     start = _largest(star.fact_sales, "sale_id")
     added["fact_sales"] = numbered.withColumn("sale_id", start + F.col("_kn_seq")).select(*FACT_COLUMNS)
     return StarDelta(added)
-
-
-def incremental_star_refresh(star: Star, batch: DataFrame) -> DataFrame:
-    """Per star table: rows before, rows the batch adds, and rows after."""
-    delta = star_delta(star, batch)
-    spark = batch.sparkSession
-    out = []
-    for name, df in star.tables().items():
-        before = df.count()
-        new = delta.added[name].count()
-        out.append((name, before, new, before + new))
-    return spark.createDataFrame(out, "table_name string, existing_rows bigint, added_rows bigint, row_count bigint")

@@ -52,7 +52,12 @@ def sale_file_rejections(records: DataFrame) -> DataFrame:
 
 def load_audit(records: DataFrame) -> DataFrame:
     """Per landed file: data records, bad records and rows loaded (all or none)."""
-    verdicts = _verdicts(parse_records(records))
+    return audit_files(records, parse_records(records))
+
+
+def audit_files(records: DataFrame, parsed: DataFrame) -> DataFrame:
+    """``load_audit`` for records that were parsed before."""
+    verdicts = _verdicts(parsed)
     # Files holding only a header still get a row.
     files = records.groupBy("file_name").agg(F.min("arrived_at").alias("arrived_at"))
     audit = files.join(verdicts.drop("arrived_at"), "file_name", "left")
@@ -67,11 +72,6 @@ def load_audit(records: DataFrame) -> DataFrame:
     )
 
 
-def append_sale_batch(staging: DataFrame, records: DataFrame) -> DataFrame:
-    """Staging after appending the accepted landed rows; nothing is deduplicated."""
-    return staging.select(*STAGING_NAMES).unionByName(ingest_sale_files(records))
-
-
 def redelivered_files(records: DataFrame) -> DataFrame:
     """Files whose records repeat an earlier file's records exactly.
 

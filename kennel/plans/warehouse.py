@@ -2,8 +2,8 @@
 
 All checks run before the first write, and tables become visible only through
 the store's commit at the end of a run, so a failure at any step leaves the
-previously published tables as they were.  Re-running a stopped run with the
-same ``run_id`` finishes it without writing any table twice.
+previously published tables as they were.  A stopped job is simply started again:
+it builds everything anew from the input as it then is.
 """
 
 from __future__ import annotations
@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kennel.plans import checks, marts
-from kennel.plans.ingest import accepted_rows, parsed_once
+from kennel.plans.incremental import star_delta
+from kennel.plans.ingest import accepted_rows, audit_files, parsed_once
 from kennel.plans.star import Star, build_star, v_country
 from kennel.schemas import MARTS, STAGING_NAMES, STAR_TABLES
 from kennel.sources.tables import TableStore, new_run_id
@@ -26,7 +27,7 @@ STAR_SORT_KEYS = {
     "fact_sales": ("sale_id",),
 }
 STAGING_TABLE = "sale_records"
-LOADED_FILES = "loaded_files"
+LANDED_FILES = "landed_files"
 REJECTED_RECORDS = "rejected_records"
 
 
@@ -74,13 +75,13 @@ def _write_marts(store: TableStore, run_id: str, star: Star) -> dict[str, int]:
     }
 
 
-def build_star_schema(staging: DataFrame, target: str, run_id: str | None = None) -> DataFrame:
+def build_star_schema(staging: DataFrame, target: str) -> DataFrame:
     """Validate, build and publish the five dimensions and the fact as one set.
 
     Returns one row per written table: ``table_name``, ``row_count``.
     """
     spark = staging.sparkSession
-    run_id = run_id or new_run_id()
+    run_id = new_run_id()
     store = TableStore(spark, target)
     star = validated_star(staging)
     counts = _write_star(store, run_id, star)
@@ -89,14 +90,14 @@ def build_star_schema(staging: DataFrame, target: str, run_id: str | None = None
     return _counts_frame(spark, counts)
 
 
-def build_marts(staging: DataFrame, target: str, run_id: str | None = None) -> DataFrame:
+def build_marts(staging: DataFrame, target: str) -> DataFrame:
     """Build the star (validated) and publish the six marts from one pass over its fact.
 
     Returns ``mart_name``, ``row_count`` and ``revenue_total``, the sum of the
     mart's revenue column as published.
     """
     spark = staging.sparkSession
-    run_id = run_id or new_run_id()
+    run_id = new_run_id()
     store = TableStore(spark, target)
     star = validated_star(staging)
     counts = _write_marts(store, run_id, star)
@@ -116,13 +117,13 @@ def _publish_all(store: TableStore, run_id: str, star: Star) -> dict[str, int]:
     return counts
 
 
-def refresh_warehouse(staging: DataFrame, target: str, run_id: str | None = None) -> DataFrame:
+def refresh_warehouse(staging: DataFrame, target: str) -> DataFrame:
     """Validate staging, then publish the star, ``v_country`` and the six marts together.
 
     On any failed check nothing is written.  Returns ``table_name``, ``row_count``.
     """
     spark = staging.sparkSession
-    run_id = run_id or new_run_id()
+    run_id = new_run_id()
     store = TableStore(spark, target)
     star = validated_star(staging)
     counts = _publish_all(store, run_id, star)
@@ -130,45 +131,98 @@ def refresh_warehouse(staging: DataFrame, target: str, run_id: str | None = None
     return _counts_frame(spark, counts)
 
 
-def load_and_refresh(
-    staging: DataFrame, records: DataFrame, target: str, run_id: str | None = None
-) -> DataFrame:
+def current_staging(staging: DataFrame, target: str) -> DataFrame:
+    """The staging table that loads into ``target`` have extended, or ``staging`` before any load."""
+    store = TableStore(staging.sparkSession, target)
+    return (store.read(STAGING_TABLE) if store.has(STAGING_TABLE) else staging).select(*STAGING_NAMES)
+
+
+class _Load:
+    """Landed files that ``target`` has not judged yet, ready to be written by one run."""
+
+    def __init__(self, store: TableStore, staging: DataFrame, records: DataFrame):
+        self.store = store
+        self.current = current_staging(staging, store.root)
+        if store.has(LANDED_FILES):
+            records = records.join(store.read(LANDED_FILES).select("file_name"), "file_name", "left_anti")
+        parsed = parsed_once(records)
+        # Materialized so that no check of the star build is evaluated on records
+        # of rejected files (filters may be pushed below the acceptance join).
+        self.batch = accepted_rows(parsed).select(*STAGING_NAMES).checkpoint(eager=True)
+        self.files = audit_files(records, parsed)
+        self.rejected = parsed.where(F.col("reason").isNotNull()).select("file_name", "record_no", "arrived_at", "reason")
+
+    def write(self, run_id: str) -> None:
+        """Add the accepted rows to staging, and each file's verdict and bad records to their tables.
+
+        The first load copies the staging table it starts from; later ones only append.
+        """
+        if self.store.has(STAGING_TABLE):
+            self.store.write(run_id, STAGING_TABLE, self.batch, mode="append")
+        else:
+            self.store.write(run_id, STAGING_TABLE, self.current.unionByName(self.batch))
+        self.store.write(run_id, LANDED_FILES, self.files.withColumn("run_id", F.lit(run_id)), ("file_name",), "append")
+        self.store.write(run_id, REJECTED_RECORDS, self.rejected, ("file_name", "record_no"), "append")
+
+
+def append_sale_batch(staging: DataFrame, records: DataFrame, target: str) -> DataFrame:
+    """Append the accepted rows of new landed files to the staging table in ``target``; returns that table.
+
+    Every file is judged once: ``landed_files`` keeps its verdict with its record and
+    row counts, ``rejected_records`` the bad records.  Nothing is deduplicated.
+    """
+    store, run_id = TableStore(staging.sparkSession, target), new_run_id()
+    _Load(store, staging, records).write(run_id)
+    store.commit(run_id)
+    return store.read(STAGING_TABLE).select(*STAGING_NAMES)
+
+
+def load_and_refresh(staging: DataFrame, records: DataFrame, target: str) -> DataFrame:
     """Load landed files into staging, then refresh everything from the appended staging.
 
-    ``staging`` is the staging table as it was before any load.  Accepted rows
-    are appended to ``target`` as a new batch of ``sale_records`` (earlier
-    rows are never rewritten), together with the list of loaded files and the
-    rejected records, and all of it is committed with the refreshed star and
-    marts.  A file already listed as loaded is skipped, so no file is appended
-    twice, also after a restart.  When a check fails, neither staging nor any
-    published table changes.  Returns ``table_name``, ``row_count`` (staging
-    first, counting all its rows).
+    ``staging`` is the staging table as it was before any load; later loads start from
+    the one published in ``target``.  The appended rows, the verdict on each file, the
+    star and the marts are committed together.  A file judged before is skipped, so
+    none is appended or quarantined twice, also after a restart.  When a check fails,
+    neither staging nor any published table changes.  Returns ``table_name``,
+    ``row_count`` (staging first, counting all its rows).
     """
     spark = staging.sparkSession
-    run_id = run_id or new_run_id()
-    store = TableStore(spark, target)
-    base = staging.select(*STAGING_NAMES)
-    if store.has(LOADED_FILES):
-        earlier = store.read(STAGING_TABLE).select(*STAGING_NAMES)
-        current = base.unionByName(earlier)
-        fresh = records.join(store.read(LOADED_FILES).select("file_name"), "file_name", "left_anti")
-    else:
-        current, fresh = base, records
-    parsed = parsed_once(fresh)
-    accepted = accepted_rows(parsed)
-    # Materialized so that no check of the star build is evaluated on records
-    # of rejected files (filters may be pushed below the acceptance join).
-    batch = accepted.select(*STAGING_NAMES).checkpoint(eager=True)
-    star = validated_star(current.unionByName(batch))
-    files = accepted.groupBy("file_name").agg(
-        F.min("arrived_at").alias("arrived_at"), F.count(F.lit(1)).alias("loaded_rows")
-    ).withColumn("run_id", F.lit(run_id))
-    rejected = parsed.where(F.col("reason").isNotNull()).select("file_name", "record_no", "arrived_at", "reason")
-    store.write(run_id, STAGING_TABLE, batch, mode="append")
-    store.write(run_id, LOADED_FILES, files, ("file_name",), mode="append")
-    store.write(run_id, REJECTED_RECORDS, rejected, ("file_name", "record_no"), mode="append")
+    store, run_id = TableStore(spark, target), new_run_id()
+    load = _Load(store, staging, records)
+    star = validated_star(load.current.unionByName(load.batch))
+    load.write(run_id)
     counts = _publish_all(store, run_id, star)
     star.register()
-    report = {STAGING_TABLE: base.count() + store.published_rows(STAGING_TABLE)}
-    report.update({name: counts[name] for name in (*STAR_TABLES, "v_country", *[m for m, _, _ in MARTS])})
-    return _counts_frame(spark, report)
+    return _counts_frame(spark, {STAGING_TABLE: store.published_rows(STAGING_TABLE), **counts})
+
+
+def incremental_star_refresh(staging: DataFrame, records: DataFrame, target: str) -> DataFrame:
+    """Add the sales of new landed files to the star published in ``target``.
+
+    Known members keep their keys, and no published row is rewritten: new members and
+    sales are appended, together with the staging rows they come from.  Where ``target``
+    holds no star yet, that of the current staging is published first.  Returns per star
+    table ``table_name``, ``existing_rows``, ``added_rows`` and ``row_count``.
+    """
+    spark = staging.sparkSession
+    store, run_id = TableStore(spark, target), new_run_id()
+    if not store.has("fact_sales"):
+        build_star_schema(current_staging(staging, target), target)
+    load = _Load(store, staging, records)
+    require_clean("check_not_null", checks.check_not_null(load.batch))
+    existing = {name: store.published_rows(name) for name in STAR_TABLES}
+    added = star_delta(Star(**{name: store.read(name) for name in STAR_TABLES}), load.batch).added
+    load.write(run_id)
+    counts = {name: store.write(run_id, name, added[name], STAR_SORT_KEYS[name], "append", True) for name in STAR_TABLES}
+    store.commit(run_id)
+    return spark.createDataFrame(
+        [(name, existing[name], counts[name], existing[name] + counts[name]) for name in STAR_TABLES],
+        "table_name string, existing_rows bigint, added_rows bigint, row_count bigint",
+    )
+
+
+def mart_freshness(spark: SparkSession, target: str) -> DataFrame:
+    """Which run published each table of the warehouse in ``target``, when, and how many rows it holds."""
+    tables = [*STAR_TABLES, "v_country", *[name for name, _, _ in MARTS]]
+    return TableStore(spark, target).freshness().where(F.col("table_name").isin(tables))

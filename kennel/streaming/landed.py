@@ -7,40 +7,40 @@ judged whole inside one micro-batch.
 
 Two kinds of query run over it:
 
-* ``start_ingest`` parses each micro-batch by the batch load's rules and, in
-  ``foreachBatch``, writes the accepted rows and the rejected records to
-  folders keyed by batch id, then a marker naming the batch's files.  A
-  batch re-run after a restart is skipped when its marker exists and
-  rewritten otherwise, so no file is counted twice; the source's offsets in
-  the checkpoint make sure none is skipped.
-* ``start_monthly_revenue``, ``start_store_revenue`` and
-  ``start_top_products`` read the accepted rows as a stream and keep their
-  totals in Spark's checkpointed state store.  Late sales simply update their
-  own month: state is kept per key without a watermark, and the number of
-  months, stores and products is what bounds it.
+* ``start_ingest`` parses each micro-batch by the batch load's rules and adds the
+  accepted rows and the rejected records to the output's tables.  They show up
+  only when the batch is committed, and a batch run again after a restart is
+  skipped if it was.  So no file is counted twice, and the source's offsets in
+  the checkpoint make sure none is left out.  An output belongs to one checkpoint.
+* ``start_monthly_revenue``, ``start_store_revenue`` and ``start_top_products``
+  follow the output's commits, total the newly accepted rows alone and merge
+  them into the totals so far.  Late sales simply update their own month.  Each
+  update is published as a new version, so readers always find a whole one.
 """
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession, Window
+from collections.abc import Callable
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from kennel.plans.ingest import accepted_rows
-from kennel.schemas import STAGING_SCHEMA
+from kennel.schemas import STAGING_NAMES
 from kennel.sources.landed import parse_records
+from kennel.sources.tables import COMMIT_SCHEMA, COMMITS, TableStore, new_run_id
 
 LANDED_SCHEMA = "file_name string, arrived_at timestamp, record_no int, record string"
 ACCEPTED = "accepted"
 REJECTED = "rejected"
-DONE = "_batches"
+TOTALS = "totals"
+RESULT = "result"
 # Files may be copied in with old modification times; none is too old to load.
 ANY_AGE = "36500d"
-ACCEPTED_SCHEMA = T.StructType(
-    [*STAGING_SCHEMA.fields, T.StructField("file_name", T.StringType()), T.StructField("arrived_at", T.TimestampType())]
-)
+# Ingested batches that one update of the totals takes in; the next update takes the next ones.
+COMMITS_PER_TRIGGER = 1000
 
 
 def landed_stream(spark: SparkSession, landing: str, files_per_trigger: int = 1) -> DataFrame:
@@ -51,43 +51,37 @@ def landed_stream(spark: SparkSession, landing: str, files_per_trigger: int = 1)
         .option("latestFirst", "false")
         .option("maxFileAge", ANY_AGE)
         .parquet(landing)
+        .select("file_name", "arrived_at", "record_no", "record")
     )
 
 
-def accepted_stream(spark: SparkSession, output: str) -> DataFrame:
-    """The accepted rows written by ``start_ingest``, read as a stream."""
-    return spark.readStream.schema(ACCEPTED_SCHEMA).option("maxFileAge", ANY_AGE).parquet(f"{output.rstrip('/')}/{ACCEPTED}")
+def _once(root: str, write: Callable[[TableStore, str, DataFrame], None]) -> Callable[[DataFrame, int], None]:
+    """Runs ``write`` for each micro-batch and commits it, unless that batch was committed before."""
+
+    def run(batch: DataFrame, batch_id: int) -> None:
+        store = TableStore(batch.sparkSession, root)
+        prefix = f"batch-{batch_id}-"
+        if not store.has_run(prefix):
+            run_id = new_run_id(prefix)
+            write(store, run_id, batch)
+            store.commit(run_id)
+
+    return run
 
 
-def _batch_done(spark: SparkSession, root: str, batch_id: int) -> bool:
+def _write_batch(store: TableStore, run_id: str, batch: DataFrame) -> None:
+    parsed = parse_records(batch).persist()
     try:
-        spark.read.parquet(f"{root}/{DONE}/batch={batch_id}")
-        return True
-    except AnalysisException:
-        return False
-
-
-def _write_batch(output: str):
-    root = output.rstrip("/")
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        # A batch re-run after a restart whose output is complete is left as
-        # it is: rewriting it would show its rows to downstream streams again.
-        if _batch_done(spark, root, batch_id):
-            return
-        parsed = parse_records(batch).persist()
-        try:
-            good = accepted_rows(parsed).select(*ACCEPTED_SCHEMA.fieldNames())
-            bad = parsed.where(F.col("reason").isNotNull()).select("file_name", "record_no", "arrived_at", "reason")
-            bad.write.mode("overwrite").parquet(f"{root}/{REJECTED}/batch={batch_id}")
-            good.write.mode("overwrite").parquet(f"{root}/{ACCEPTED}/batch={batch_id}")
-            files = batch.groupBy("file_name").agg(F.min("arrived_at").alias("arrived_at"))
-            files.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").parquet(f"{root}/{DONE}/batch={batch_id}")
-        finally:
-            parsed.unpersist()
-
-    return write
+        bad = parsed.where(F.col("reason").isNotNull()).select("file_name", "record_no", "arrived_at", "reason")
+        store.write(run_id, REJECTED, bad, mode="append")
+        store.write(run_id, ACCEPTED, accepted_rows(parsed).select(*STAGING_NAMES, "file_name", "arrived_at"), mode="append")
+    finally:
+        parsed.unpersist()
+
+
+def _started(rows: DataFrame, write, checkpoint: str, available_now: bool) -> StreamingQuery:
+    writer = rows.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
+    return (writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")).start()
 
 
 def start_ingest(
@@ -95,49 +89,57 @@ def start_ingest(
     files_per_trigger: int = 1,
 ) -> StreamingQuery:
     """Start loading landed files into ``output`` (accepted rows and rejected records)."""
-    writer = (
-        landed_stream(spark, landing, files_per_trigger)
-        .writeStream.foreachBatch(_write_batch(output))
-        .option("checkpointLocation", checkpoint)
-    )
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    return writer.start()
+    return _started(landed_stream(spark, landing, files_per_trigger), _once(output, _write_batch), checkpoint, available_now)
 
 
 def read_ingested(spark: SparkSession, output: str) -> DataFrame:
     """The staging rows ingested so far (50 typed columns)."""
-    rows = spark.read.schema(ACCEPTED_SCHEMA).parquet(f"{output.rstrip('/')}/{ACCEPTED}")
-    return rows.select(*STAGING_SCHEMA.fieldNames())
+    return TableStore(spark, output).read(ACCEPTED).select(*STAGING_NAMES)
 
 
 def read_rejected(spark: SparkSession, output: str) -> DataFrame:
     """The rejected records set aside so far, with their reasons."""
-    return spark.read.parquet(f"{output.rstrip('/')}/{REJECTED}").drop("batch")
+    return TableStore(spark, output).read(REJECTED)
 
 
 def read_snapshot(spark: SparkSession, result: str) -> DataFrame:
     """The latest result written by a totals stream."""
-    return spark.read.parquet(result)
+    return TableStore(spark, result).read(RESULT)
+
 
+@dataclass(frozen=True)
+class RunningTotals:
+    """Totals per key that new rows can be merged into: how to total rows, and to merge each column of totals."""
 
-def _snapshot_sink(path: str, finish=None):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        out = finish(batch) if finish else batch
-        out.write.mode("overwrite").parquet(path)
+    total: Callable[[DataFrame], DataFrame]
+    keys: tuple[str, ...]
+    merge: dict[str, Callable[[str], Column]]
+    finish: Callable[[DataFrame], DataFrame]
 
-    return write
+    def merged(self, earlier: DataFrame, fresh: DataFrame) -> DataFrame:
+        types = dict(earlier.dtypes)
+        columns = [merge(name).cast(types[name]).alias(name) for name, merge in self.merge.items()]
+        return earlier.unionByName(fresh).groupBy(*self.keys).agg(*columns)
 
 
 def _start_totals(
-    rows: DataFrame, finish, result: str, checkpoint: str, available_now: bool
+    spark: SparkSession, output: str, totals: RunningTotals, result: str, checkpoint: str, available_now: bool
 ) -> StreamingQuery:
-    writer = (
-        rows.writeStream.outputMode("complete")
-        .foreachBatch(_snapshot_sink(result, finish))
-        .option("checkpointLocation", checkpoint)
+    def update(store: TableStore, run_id: str, commits: DataFrame) -> None:
+        runs = [row.run_id for row in commits.where(F.col("table_name") == ACCEPTED).select("run_id").collect()]
+        now = totals.total(TableStore(store.spark, output).read_runs(ACCEPTED, runs))
+        if store.has(TOTALS):
+            now = totals.merged(store.read(TOTALS), now)
+        store.write(run_id, TOTALS, now)
+        store.write(run_id, RESULT, totals.finish(store.read_runs(TOTALS, [run_id])))
+
+    commits = (
+        spark.readStream.schema(COMMIT_SCHEMA)
+        .option("maxFileAge", ANY_AGE)
+        .option("maxFilesPerTrigger", COMMITS_PER_TRIGGER)
+        .parquet(f"{output.rstrip('/')}/{COMMITS}")
     )
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    return writer.start()
+    return _started(commits, _once(result, update), checkpoint, available_now)
 
 
 def monthly_totals(accepted: DataFrame) -> DataFrame:
@@ -196,19 +198,22 @@ def top_products(totals: DataFrame, n: int = 10) -> DataFrame:
 
 def start_monthly_revenue(spark, output, result, checkpoint, available_now=True) -> StreamingQuery:
     """Keep monthly revenue, units and sale rows of the ingested rows current in ``result``."""
-    return _start_totals(monthly_totals(accepted_stream(spark, output)), _monthly_result, result, checkpoint, available_now)
+    merge = {"revenue": F.sum, "total_qty": F.sum, "order_count": F.sum}
+    totals = RunningTotals(monthly_totals, ("year", "month"), merge, _monthly_result)
+    return _start_totals(spark, output, totals, result, checkpoint, available_now)
 
 
 def start_store_revenue(spark, output, result, checkpoint, available_now=True) -> StreamingQuery:
     """Keep revenue, sale rows and latest arrival per store current in ``result``."""
-    return _start_totals(store_totals(accepted_stream(spark, output)), _store_result, result, checkpoint, available_now)
+    merge = {"revenue": F.sum, "order_count": F.sum, "last_arrival": F.max}
+    totals = RunningTotals(store_totals, ("store_email",), merge, _store_result)
+    return _start_totals(spark, output, totals, result, checkpoint, available_now)
 
 
 def start_top_products(spark, output, result, checkpoint, available_now=True, n: int = 10) -> StreamingQuery:
     """Keep the ``n`` best-selling products by units current in ``result``."""
-    return _start_totals(
-        product_totals(accepted_stream(spark, output)), lambda t: top_products(t, n), result, checkpoint, available_now
-    )
+    totals = RunningTotals(product_totals, PRODUCT_KEY, {"total_qty_sold": F.sum}, lambda found: top_products(found, n))
+    return _start_totals(spark, output, totals, result, checkpoint, available_now)
 
 
 def run_to_end(query: StreamingQuery) -> None:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from csv_reference import load
 from kennel.plans import ingest
+from kennel.plans.warehouse import append_sale_batch
 from kennel.schemas import STAGING_NAMES
 
 HEADER = ",".join(STAGING_NAMES)
@@ -124,11 +125,11 @@ def test_late_sales_by_file_counts_days_before_arrival(spark):
     assert (r.loaded_rows, r.late_rows, r.undated_rows, r.earliest_sale_date) == (4, 1, 1, dt.date(2024, 12, 1))
 
 
-def test_append_keeps_every_row(spark, data_dir):
+def test_append_keeps_every_row(spark, data_dir, scratch):
     source = f"{data_dir}/sf0.001"
     staging = spark.read.parquet(f"{source}/sale_records.parquet")
     records = spark.read.parquet(f"{source}/sale_csv_records.parquet")
-    appended = ingest.append_sale_batch(staging, records)
+    appended = append_sale_batch(staging, records, scratch)
     assert appended.count() == staging.count() + ingest.ingest_sale_files(records).count()
     assert appended.where(F.col("id").isNull()).count() == staging.where(F.col("id").isNull()).count()
 

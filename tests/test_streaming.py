@@ -9,6 +9,7 @@ from collections import Counter
 from pyspark.sql import functions as F
 
 from kennel.plans.ingest import ingest_sale_files
+from kennel.sources.tables import TableStore
 from kennel.streaming import landed
 
 
@@ -42,6 +43,23 @@ def test_restarts_neither_drop_nor_repeat_files(spark, data_dir, scratch):
     assert got == want
 
 
+def test_totals_skip_what_a_stopped_batch_left_and_take_each_batch_once(spark, data_dir, scratch):
+    records = spark.read.parquet(f"{data_dir}/sf0.001/sale_csv_records.parquet")
+    names = _files(records)
+    landing, output, result = f"{scratch}/landing", f"{scratch}/out", f"{scratch}/monthly"
+    _land(spark, records, names[:1], landing)
+    landed.run_to_end(landed.start_ingest(spark, landing, output, f"{scratch}/cp"))
+    # A second batch that stopped after writing its rows, before it was committed.
+    rows = ingest_sale_files(records).withColumn("file_name", F.lit("x")).withColumn("arrived_at", F.lit(None).cast("timestamp"))
+    TableStore(spark, output).write("batch-1-stopped", landed.ACCEPTED, rows, mode="append")
+    landed.run_to_end(landed.start_monthly_revenue(spark, output, result, f"{scratch}/cp-m"))
+    _land(spark, records, names[1:], landing)
+    landed.run_to_end(landed.start_ingest(spark, landing, output, f"{scratch}/cp"))
+    landed.run_to_end(landed.start_monthly_revenue(spark, output, result, f"{scratch}/cp-m"))
+    want = landed._monthly_result(landed.monthly_totals(rows))
+    assert sorted(map(repr, landed.read_snapshot(spark, result).collect())) == sorted(map(repr, want.collect()))
+
+
 def test_totals_streams_match_batch_totals(spark, data_dir, scratch):
     records = spark.read.parquet(f"{data_dir}/sf0.001/sale_csv_records.parquet")
     landing, output = f"{scratch}/landing", f"{scratch}/out"

@@ -41,17 +41,18 @@ def test_failed_check_publishes_nothing(spark, data_dir, scratch):
     assert _snapshot(TableStore(spark, target)) == before
 
 
-def test_a_stopped_run_resumes_to_the_same_tables(spark, data_dir, scratch):
+def test_a_stopped_run_starts_again_from_changed_staging(spark, data_dir, scratch):
     staging = read_staging(spark, f"{data_dir}/sf0.001")
-    warehouse.refresh_warehouse(staging, f"{scratch}/whole")
-    # A run that stopped after writing two tables, and was started again.
-    target, run_id = f"{scratch}/resumed", "run-1"
-    star = warehouse.validated_star(staging)
+    target = f"{scratch}/resumed"
     store = TableStore(spark, target)
     for name in ("dim_customer", "dim_seller"):
-        store.write(run_id, name, star.tables()[name], warehouse.STAR_SORT_KEYS[name])
+        store.write("stopped", name, warehouse.validated_star(staging).tables()[name])
     assert not store.has("dim_customer")
-    warehouse.refresh_warehouse(staging, target, run_id=run_id)
+    # A customer that sorts first moves every other customer's key.
+    changed = staging.unionByName(staging.limit(1).withColumn("customer_email", F.lit("!first@example.com")))
+    changed = changed.checkpoint()
+    warehouse.refresh_warehouse(changed, target)
+    warehouse.refresh_warehouse(changed, f"{scratch}/whole")
     assert _snapshot(TableStore(spark, target)) == _snapshot(TableStore(spark, f"{scratch}/whole"))
 
 
@@ -67,8 +68,31 @@ def test_load_and_refresh_appends_each_file_once(spark, data_dir, scratch):
     again = {r.table_name: r.row_count for r in warehouse.load_and_refresh(staging, records, target).collect()}
     assert again == first
     store = TableStore(spark, target)
-    assert store.read("sale_records").count() == accepted
-    assert store.read("loaded_files").count() == store.read("loaded_files").select("file_name").distinct().count()
+    assert store.read("sale_records").count() == first["sale_records"]
+    files = store.read("landed_files")
+    assert files.count() == records.select("file_name").distinct().count()
+    assert store.read("rejected_records").count() == files.agg(F.sum("bad_records")).first()[0]
+    kept = warehouse.current_staging(staging, target)
+    assert kept.count() == first["sale_records"]
+
+
+def test_incremental_refresh_appends_to_the_published_star(spark, data_dir, scratch):
+    source = f"{data_dir}/sf0.001"
+    staging = read_staging(spark, source)
+    records = spark.read.parquet(f"{source}/sale_csv_records.parquet")
+    warehouse.build_star_schema(staging, scratch)
+    store = TableStore(spark, scratch)
+    before = {row.customer_email: row.customer_id for row in store.read("dim_customer").collect()}
+    report = {row.table_name: row for row in warehouse.incremental_star_refresh(staging, records, scratch).collect()}
+    after = {row.customer_email: row.customer_id for row in store.read("dim_customer").collect()}
+    assert before.items() <= after.items()
+    new = sorted(set(after) - set(before), key=lambda email: email.encode())
+    assert [after[email] for email in new] == list(range(len(before) + 1, len(after) + 1))
+    fact = store.read("fact_sales")
+    assert fact.count() == report["fact_sales"].row_count == staging.count() + ingest_sale_files(records).count()
+    assert fact.select("sale_id").distinct().count() == fact.count()
+    again = {row.table_name: row for row in warehouse.incremental_star_refresh(staging, records, scratch).collect()}
+    assert all(row.added_rows == 0 and row.row_count == report[name].row_count for name, row in again.items())
 
 
 def test_marts_publish_sorted_by_key(spark, data_dir, scratch):
