@@ -14,11 +14,12 @@ from __future__ import annotations
 
 import re
 from collections import defaultdict
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
@@ -27,8 +28,8 @@ WORD = re.compile(f"{SPACE}*[^{SPACE}\n]+|{SPACE}+|\n")
 HASH_BASE = np.uint64(0x9E3779B97F4A7C15)
 LIKELY_MASK = np.uint64((1 << 20) - 1)
 UNKNOWN, NOTHING = -1, -2
-CHARACTERS_TOGETHER = 200_000
-REMEMBERED_PAIRS = 400_000
+CHARACTERS_TOGETHER = 100_000
+PAIR_BITS = 20
 
 
 class PieceModel:
@@ -59,13 +60,14 @@ class PieceModel:
         self.bytes = {int(piece.piece[1:-1], 16): number for number, piece in enumerate(model.pieces) if piece.type == kinds.BYTE}
         if len(self.bytes) < 256:
             raise ValueError("the model has no pieces for bytes, so that unknown characters would be lost")
-        self.texts = [
+        texts = [
             bytes([int(piece.piece[1:-1], 16)]) if piece.type == kinds.BYTE
             else " ⁇ ".encode() if piece.type == kinds.UNKNOWN
             else b"" if piece.type == kinds.CONTROL
             else piece.piece.replace(SPACE, " ").encode()
             for piece in model.pieces
         ]
+        self.texts = pa.array(texts, pa.large_binary())
         self.longest = max(map(len, self.scores), default=1)
         keys = np.array([self._prefix_hashes(_codes([piece]))[-1, 0] for _, piece, _ in normal], np.uint64)
         order = np.argsort(keys)
@@ -77,7 +79,8 @@ class PieceModel:
         if (self.keys[1:] == self.keys[:-1]).any():
             raise ValueError("two pieces have the same hash")
         self._known_edges: dict[int, tuple[list[tuple[str, float]], list[tuple[str, float]]]] = {}
-        self._known_pairs: dict[int, bool] = {}
+        self._pairs = np.full(1 << PAIR_BITS, -1, np.int64)  # pairs of pieces met before, each in the slot of its hash
+        self._pair_stands = np.zeros(1 << PAIR_BITS, bool)
 
     @staticmethod
     def _prefix_hashes(codes: np.ndarray) -> np.ndarray:
@@ -129,16 +132,21 @@ class PieceModel:
 
     def _standing(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """``_stands`` for arrays of pieces."""
-        pairs, places = np.unique(left.astype(np.int64) << 32 | right, return_inverse=True)
-        if len(self._known_pairs) > REMEMBERED_PAIRS:
-            self._known_pairs.clear()
-        known, found = self._known_pairs, []
-        for pair in pairs.tolist():
-            stands = known.get(pair)
-            if stands is None:
-                stands = known[pair] = self._stands(pair >> 32, pair & 0xFFFFFFFF)
-            found.append(stands)
-        return np.array(found, bool)[places]
+        pairs = left.astype(np.int64) << 32 | right
+        slots = self._slots(pairs)
+        stands, new = self._pair_stands[slots], self._pairs[slots] != pairs
+        if new.any():
+            met, places = np.unique(pairs[new], return_inverse=True)
+            answers = np.array([self._stands(pair >> 32, pair & 0xFFFFFFFF) for pair in met.tolist()])
+            stands[new] = answers[places]
+            # Of several pairs with one slot, the first is remembered.
+            slots, first = np.unique(self._slots(met), return_index=True)
+            self._pairs[slots], self._pair_stands[slots] = met[first], answers[first]
+        return stands
+
+    @staticmethod
+    def _slots(pairs: np.ndarray) -> np.ndarray:
+        return (pairs.view(np.uint64) * HASH_BASE >> np.uint64(64 - PAIR_BITS)).view(np.int64)
 
     def _search(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The pieces of words of equal length, one word after another, and how many each has.
@@ -227,10 +235,21 @@ class PieceModel:
         sizes = sizes[place] if len(place) else sizes
         return [None if words is None else flat[_ranges(starts[words], sizes[words])] for words in occurring]
 
-    def decode(self, pieces: Iterable[int]) -> str:
-        """The text of piece numbers; bytes that are no UTF-8 become replacement characters."""
-        text = b"".join(map(self.texts.__getitem__, pieces)).decode(errors="replace")
-        return text[1:] if self.prefix and text.startswith(" ") else text
+    def decode(self, pieces: pa.Array) -> pa.Array:
+        """The texts of lists of piece numbers; bytes that are no UTF-8 become replacement characters."""
+        parts = self.texts.take(pieces.flatten())
+        counts = pc.fill_null(pc.list_value_length(pieces), 0).to_numpy(zero_copy_only=False)
+        # The pieces' bytes already stand one after another; a text ends where its last piece does.
+        ends = np.frombuffer(parts.buffers()[1], np.int64)[np.append(0, np.cumsum(counts, dtype=np.int64))]
+        joined = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(pieces), [None, pa.py_buffer(ends), parts.buffers()[2]])
+        joined = pc.if_else(pieces.is_valid(), joined, None)
+        try:
+            texts = joined.cast(pa.large_string())
+        except pa.ArrowInvalid:
+            texts = pa.array([text if text is None else text.decode(errors="replace") for text in joined.to_pylist()], pa.large_string())
+        if self.prefix:
+            texts = pc.if_else(pc.starts_with(texts, " "), pc.utf8_slice_codeunits(texts, 1), texts)
+        return texts.cast(pa.string())
 
 
 def _codes(words: list[str]) -> np.ndarray:
@@ -250,35 +269,46 @@ def load_piece_model(path: str) -> PieceModel:
         return PieceModel(file.read())
 
 
-def _mapped(frame: DataFrame, source: str, target: str, kind: T.DataType, arrow: pa.DataType, function) -> DataFrame:
-    """The frame with ``target``, replaced if it exists, made from ``source`` a few rows at a time."""
-    schema = T.StructType([*(field for field in frame.schema if field.name != target), T.StructField(target, kind)])
+PIECES = T.ArrayType(T.IntegerType()), pa.list_(pa.int32())
+TEXT = T.StringType(), pa.string()
+
+
+def _mapped(frame: DataFrame, *added: tuple[str, str, tuple[T.DataType, pa.DataType], Callable[[pa.Array], object]]) -> DataFrame:
+    """The frame with further columns, each given as (source, name, type, function), made a few rows at a time.
+
+    A column of the same name is replaced; a source may be a column added before it.
+    """
+    names = [name for _, name, _, _ in added]
+    schema = T.StructType([*(field for field in frame.schema if field.name not in names), *(T.StructField(name, kind) for _, name, (kind, _), _ in added)])
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
             for first in range(0, len(whole), 2000):
                 batch = whole.slice(first, 2000)
-                columns = {name: batch.column(name) for name in schema.names if name != target}
-                yield pa.RecordBatch.from_pydict(columns | {target: pa.array(function(batch.column(source)), arrow)})
+                columns = dict(zip(batch.schema.names, batch.columns))
+                for source, name, (_, arrow), function in added:
+                    columns[name] = pa.array(function(columns[source]), arrow)
+                yield pa.RecordBatch.from_pydict({name: columns[name] for name in schema.names})
 
     return frame.mapInArrow(add, schema)
 
 
-def encode_documents(documents: DataFrame, model: PieceModel, *, text: str = "text", pieces: str = "pieces") -> DataFrame:
+def encode_documents(
+    documents: DataFrame, model: PieceModel, *, text: str = "text", pieces: str = "pieces", decoded: str | None = None
+) -> DataFrame:
     """The documents with the piece numbers of their text in a further column, or in place of one of that name.
 
-    A null text has null pieces, an empty one none.
+    A null text has null pieces, an empty one none.  A column named by ``decoded`` gets the
+    text that the pieces decode to, in the same pass, to check what was encoded.
     """
     shared = documents.sparkSession.sparkContext.broadcast(model)
-    encode = lambda column: shared.value.encode(column.to_pylist())
-    return _mapped(documents, text, pieces, T.ArrayType(T.IntegerType()), pa.list_(pa.int32()), encode)
+    added = [(text, pieces, PIECES, lambda column: shared.value.encode(column.to_pylist()))]
+    if decoded:
+        added.append((pieces, decoded, TEXT, lambda column: shared.value.decode(column)))
+    return _mapped(documents, *added)
 
 
 def decode_documents(documents: DataFrame, model: PieceModel, *, pieces: str = "pieces", text: str = "decoded") -> DataFrame:
     """The documents with the text of their piece numbers in a further column, or in place of one of that name."""
     shared = documents.sparkSession.sparkContext.broadcast(model)
-
-    def decode(column: pa.Array) -> list[str | None]:
-        return [numbers if numbers is None else shared.value.decode(numbers) for numbers in column.to_pylist()]
-
-    return _mapped(documents, pieces, text, T.StringType(), pa.string(), decode)
+    return _mapped(documents, (pieces, text, TEXT, lambda column: shared.value.decode(column)))

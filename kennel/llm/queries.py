@@ -13,7 +13,7 @@ from kennel.llm.language import identify_languages, learn_languages
 from kennel.llm.line_dedup import without_repeated_lines
 from kennel.llm.main_text import extract_main_text
 from kennel.llm.near_duplicates import near_duplicates
-from kennel.llm.piece_encoding import decode_documents, encode_documents, load_piece_model
+from kennel.llm.piece_encoding import encode_documents, load_piece_model
 from kennel.llm.token_counts import count_section_tokens, load_token_ranks, text_lines
 from kennel.llm.toxicity import learn_toxicity, score_toxicity
 from kennel.llm.vector_search import top_products, usable
@@ -60,8 +60,8 @@ def line_tokens(spark: SparkSession, source: str) -> DataFrame:
 def document_pieces(spark: SparkSession, source: str) -> DataFrame:
     """Per document: the pieces of its text, and whether they decode to the same text."""
     model = load_piece_model(tokenizer_file("piece_bpe_32k.model"))
-    encoded = encode_documents(_table(spark, source, "documents").select("doc_id", "text"), model)
-    return decode_documents(encoded, model).select(
+    encoded = encode_documents(_table(spark, source, "documents").select("doc_id", "text"), model, decoded="decoded")
+    return encoded.select(
         "doc_id", "pieces", F.size("pieces").alias("n_pieces"), F.col("decoded").eqNullSafe(F.col("text")).alias("lossless")
     )
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 
+import pyarrow as pa
 import pytest
 import sentencepiece
 from sentencepiece import sentencepiece_model_pb2
@@ -36,7 +37,7 @@ def test_equals_the_library(spark, data_dir, kind):
     else:  # the library adds up in single precision, so ways of nearly equal worth may differ
         worth = lambda pieces: sum(library.get_score(piece) for piece in pieces)
         assert [worth(pieces) for pieces in encoded] == pytest.approx([worth(library.encode(text)) for text in texts], rel=1e-3)
-    assert [model.decode(pieces) for pieces in encoded] == texts
+    assert model.decode(pa.array(encoded, pa.list_(pa.int32()))).to_pylist() == texts
 
 
 def test_columns_nulls_and_empty_tables(spark):
@@ -47,3 +48,5 @@ def test_columns_nulls_and_empty_tables(spark):
     assert {row["id"]: row["pieces"] for row in encoded.collect()} == {1: [264, 287], 2: None, 3: []}
     assert {row["id"]: row["decoded"] for row in decode_documents(encoded, model).collect()} == {1: "a b", 2: None, 3: ""}
     assert decode_documents(encode_documents(rows.limit(0), model), model).count() == 0
+    both = encode_documents(rows, model, decoded="again").collect()
+    assert {row["id"]: row["again"] for row in both} == {1: "a b", 2: None, 3: ""}
