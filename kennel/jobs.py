@@ -10,10 +10,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kennel.plans import checks, customers, estimates, forecast, ingest, lifecycle, marts, reports, warehouse
+from kennel.plans import checks, conform, customers, estimates, forecast, ingest, lifecycle, marts, reports, warehouse
 from kennel.plans.star import Star, build_dimension, build_star, sales_detail as _sales_detail, staged_countries
 from kennel.schemas import DIM_CUSTOMER, DIM_PRODUCT, DIM_SELLER, DIM_STORE, DIM_SUPPLIER, MARTS
-from kennel.session import scratch_path
+from kennel.session import checkpoint_dir, scratch_path
 from kennel.sources import jdbc
 from kennel.sources.staging import read_staging, read_table
 from kennel.sources.tables import TableStore, new_run_id
@@ -92,6 +92,10 @@ def marts_quality(spark: SparkSession, source: str) -> DataFrame:
     return marts.marts_quality(sales_totals(spark, source))
 
 
+def marts_seller(spark: SparkSession, source: str) -> DataFrame:
+    return marts.marts_seller(read_staging(spark, source))
+
+
 # -- reports ----------------------------------------------------------------
 
 def top_products(spark: SparkSession, source: str) -> DataFrame:
@@ -213,6 +217,15 @@ def customer_segments(spark: SparkSession, source: str) -> DataFrame:
     return customers.customer_segments(star(spark, source))
 
 
+def customer_retention(spark: SparkSession, source: str) -> DataFrame:
+    return customers.customer_retention(read_staging(spark, source))
+
+
+def conform_sale_keys(spark: SparkSession, source: str) -> DataFrame:
+    checkpoint_dir(spark)
+    return conform.conform_sale_keys(read_staging(spark, source))
+
+
 def customer_pet_profile(spark: SparkSession, source: str) -> DataFrame:
     return customers.customer_pet_profile(star(spark, source))
 

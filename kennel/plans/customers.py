@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kennel.operators import assign_positions
@@ -143,3 +143,32 @@ def customer_pet_profile(star: Star) -> DataFrame:
         (F.col("total_spend") / F.col("customer_count")).alias("avg_spend_per_customer"),
         F.when(overall != 0, F.col("total_spend") * 100 / overall).alias("spend_share_pct"),
     )
+
+
+def customer_retention(staging: DataFrame) -> DataFrame:
+    """How many customers of each starting month buy again in each later month.
+
+    A customer starts in the month of their earliest sale; sales without an e-mail or a
+    date are left out, and months in which none of a start's customers buy have no row.
+    Sales are summed per customer and month first, so no window holds more than one
+    customer's months.
+    """
+    dated = staging.where("customer_email is not null and sale_date is not null")
+    months = dated.groupBy("customer_email", F.trunc("sale_date", "month").alias("month")).agg(
+        F.sum("sale_total_price").alias("revenue")
+    )
+    started = months.withColumn("cohort_month", F.min("month").over(Window.partitionBy("customer_email")))
+    since = 12 * (F.year("month") - F.year("cohort_month")) + F.month("month") - F.month("cohort_month")
+    active = started.groupBy("cohort_month", since.cast("int").alias("months_since_first")).agg(
+        F.count(F.lit(1)).alias("active_customers"), F.sum("revenue").cast("double").alias("revenue")
+    )
+    # Every customer is active in the month they start in.
+    all_active = F.max("active_customers").over(Window.partitionBy("cohort_month"))
+    return active.withColumn("cohort_customers", all_active).select(
+        "cohort_month",
+        "months_since_first",
+        "cohort_customers",
+        "active_customers",
+        (F.col("active_customers") / F.col("cohort_customers")).alias("retention_rate"),
+        "revenue",
+    )

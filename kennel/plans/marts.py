@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from kennel.functions import as_double, growth_pct, ratio
 from kennel.operators import flag_extremes, flag_top_n, join_group_totals, pearson_columns
 from kennel.plans.star import Star, build_dimension, resolved_fact
-from kennel.schemas import DIM_CUSTOMER, DIM_PRODUCT, DIM_STORE, DIM_SUPPLIER
+from kennel.schemas import DIM_CUSTOMER, DIM_PRODUCT, DIM_SELLER, DIM_STORE, DIM_SUPPLIER
 from kennel.session import checkpoint_dir
 
 _LEVEL_COLUMNS = ("product_id", "customer_id", "store_id", "supplier_id", "year", "month")
@@ -293,6 +293,41 @@ def marts_store(star: Star | SalesTotals, top_n: int = 5) -> DataFrame:
     )
 
 
+def marts_seller(staging: DataFrame, top_n: int = 5) -> DataFrame:
+    """Revenue, units, orders and average check per seller; country totals; top earners.
+
+    Staged rows are summed by e-mail before they meet the sellers' names and keys.
+    """
+    sellers = build_dimension(staging, DIM_SELLER).select(
+        "seller_id", "seller_email", "seller_first_name", "seller_last_name", "seller_country"
+    )
+    rows = staging.groupBy("seller_email").agg(*_measures()).join(sellers, "seller_email")
+    rows = join_group_totals(
+        rows,
+        ["seller_country"],
+        [
+            F.sum("revenue").alias("country_total_revenue"),
+            F.sum("orders").alias("country_total_orders"),
+            F.count(F.lit(1)).alias("country_seller_count"),
+        ],
+    )
+    rows = flag_top_n(rows, "revenue", top_n, "seller_id", "is_top5_revenue")
+    return rows.select(
+        "seller_id",
+        "seller_first_name",
+        "seller_last_name",
+        "seller_country",
+        _money("revenue", "total_revenue"),
+        F.col("quantity").cast("long").alias("total_qty_sold"),
+        F.col("orders").cast("long").alias("order_count"),
+        ratio("revenue", "orders").alias("avg_check"),
+        _money("country_total_revenue"),
+        F.col("country_total_orders").cast("long"),
+        "country_seller_count",
+        "is_top5_revenue",
+    ).orderBy("seller_id")
+
+
 def marts_supplier(star: Star | SalesTotals, top_n: int = 5) -> DataFrame:
     """Revenue, units, orders and average list price per supplier; country totals; top earners.
 

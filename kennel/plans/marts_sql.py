@@ -219,3 +219,31 @@ SELECT p.product_id, p.product_name, p.product_category, p.product_brand,
        CAST(count(*) FILTER (WHERE f.sale_date > p.product_expiry_date) AS BIGINT) AS sales_after_expiry
 FROM fact_sales f JOIN dim_product p USING (product_id)
 GROUP BY ALL"""
+
+MARTS_SELLER = STAR_VIEWS + """,
+per_seller AS (
+  SELECT seller_id, d.seller_first_name, d.seller_last_name, d.seller_country,
+         sum(sale_total_price) AS rev, sum(sale_quantity) AS qty, count(*) AS n
+  FROM sale_records JOIN dim_seller d USING (seller_email) GROUP BY ALL
+)
+SELECT seller_id, seller_first_name, seller_last_name, seller_country,
+       CAST(rev AS DOUBLE) AS total_revenue, CAST(qty AS BIGINT) AS total_qty_sold, n AS order_count,
+       CAST(rev AS DOUBLE) / n AS avg_check,
+       CAST(sum(rev) OVER (PARTITION BY seller_country) AS DOUBLE) AS country_total_revenue,
+       CAST(sum(n) OVER (PARTITION BY seller_country) AS BIGINT) AS country_total_orders,
+       count(*) OVER (PARTITION BY seller_country) AS country_seller_count,
+       CAST(row_number() OVER (ORDER BY rev DESC NULLS LAST, seller_id) <= 5 AS INTEGER) AS is_top5_revenue
+FROM per_seller"""
+
+CUSTOMER_RETENTION = """
+WITH sales AS (
+  SELECT customer_email, CAST(date_trunc('month', sale_date) AS DATE) AS month, sale_total_price
+  FROM sale_records WHERE customer_email IS NOT NULL AND sale_date IS NOT NULL
+),
+starts AS (SELECT customer_email, min(month) AS cohort_month FROM sales GROUP BY ALL),
+sizes AS (SELECT cohort_month, count(*) AS cohort_customers FROM starts GROUP BY ALL)
+SELECT cohort_month, CAST(date_diff('month', cohort_month, month) AS INTEGER) AS months_since_first, cohort_customers,
+       count(DISTINCT customer_email) AS active_customers,
+       count(DISTINCT customer_email) / cohort_customers AS retention_rate,
+       CAST(sum(sale_total_price) AS DOUBLE) AS revenue
+FROM sales JOIN starts USING (customer_email) JOIN sizes USING (cohort_month) GROUP BY cohort_month, month, cohort_customers"""

@@ -23,6 +23,8 @@ CASES = {
     "marts_store": marts_sql.MARTS_STORE,
     "marts_supplier": marts_sql.MARTS_SUPPLIER,
     "marts_quality": marts_sql.MARTS_QUALITY,
+    "marts_seller": marts_sql.MARTS_SELLER,
+    "customer_retention": marts_sql.CUSTOMER_RETENTION,
     "top_products": marts_sql.TOP_PRODUCTS,
     "category_revenue": marts_sql.CATEGORY_REVENUE,
     "product_ratings": marts_sql.PRODUCT_RATINGS,
