@@ -7,8 +7,11 @@ count as the same line if few edits of words turn one into the other.
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator
+from functools import partial
 from itertools import chain
+from os.path import commonprefix
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +27,6 @@ from kennel.session import checkpoint_dir
 # Lower-cases A-Z, turns digits into 0 and all other ASCII marks into spaces.
 LINE_BYTES = bytes(b if b >= 0x80 or chr(b).isalpha() else 0x30 if chr(b).isdigit() else 0x20 for b in range(256)).lower()
 RADIUS = 2
-FEW_EDITS = 16
 
 
 def normalised_lines(text: bytes | None) -> list[list[bytes]]:
@@ -59,15 +61,53 @@ def _sketched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 yield pa.RecordBatch.from_arrays(columns, ["document", "place", "line", "sketch"])
 
 
+def edits(left: str, right: str) -> int:
+    """The Levenshtein distance, with a column of the table in the bits of two numbers.
+
+    ``more`` and ``less`` hold where a value is one above or below the value before it in
+    its column (Myers' bit-parallel algorithm), so a column costs a few operations.
+    """
+    if not left:
+        return len(right)
+    places: dict[str, int] = defaultdict(int)
+    for place, symbol in enumerate(left):
+        places[symbol] |= 1 << place
+    everywhere, last = (1 << len(left)) - 1, 1 << len(left) - 1
+    more, less, distance = everywhere, 0, len(left)
+    for symbol in right:
+        equal = places.get(symbol, 0)
+        level = ((equal & more) + more ^ more) | equal
+        rising, falling = less | everywhere & ~(level | more), more & level
+        distance += bool(rising & last) - bool(falling & last)
+        rising, falling = rising << 1 | 1, falling << 1
+        more, less = everywhere & (falling | ~(equal | less | rising)), everywhere & rising & (equal | less)
+    return distance
+
+
+def similar(left: str, right: str, similarity: float) -> bool:
+    """Whether one minus the edits over the longer length is at least ``similarity``."""
+    allowed = int((1 - similarity) * max(len(left), len(right)) + 1e-9)
+    # Each symbol that the other side lacks takes an edit.
+    if abs(len(left) - len(right)) > allowed or max(len({*left} - {*right}), len({*right} - {*left})) > allowed:
+        return False
+    start = len(commonprefix((left, right)))
+    left, right = left[start:][::-1], right[start:][::-1]
+    end = len(commonprefix((left, right)))
+    return max(len(left), len(right)) - end <= allowed or edits(left[end:], right[end:]) <= allowed
+
+
 def _picked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The words of chosen lines, each as one symbol, from (text, [(place, line)])."""
+    """The words of chosen lines, each as one symbol, from (text, [(place, line, sketch)])."""
     for batch in batches:
         found = []
         for text, chosen in zip(batch.column(0).cast(pa.binary()), batch.column(1).to_pylist()):
             lines = normalised_lines(text.as_py())
-            found += [(one["line"], "".join(chr(0x800 + xxhash.xxh32_intdigest(word) % 0xD000) for word in lines[one["place"]])) for one in chosen]
-        lines, words = zip(*found) if found else ((), ())
-        yield pa.RecordBatch.from_arrays([pa.array(lines, pa.int64()), pa.array(words, pa.string())], ["line", "words"])
+            found += [
+                (one["line"], one["sketch"], "".join(chr(0x800 + xxhash.xxh32_intdigest(word) % 0xD000) for word in lines[one["place"]]))
+                for one in chosen
+            ]
+        columns = zip(*found) if found else ((), (), ())
+        yield pa.RecordBatch.from_arrays([pa.array(column, kind) for column, kind in zip(columns, (pa.int64(), pa.int64(), pa.string()))], ["line", "sketch", "words"])
 
 
 def _without(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -83,18 +123,17 @@ def _without(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _same_lines(documents: DataFrame, distinct: DataFrame, similarity: float) -> DataFrame:
-    """(node, component) of the lines that few edits connect with others."""
-    links = close_links(distinct, "line", "sketch", radius=RADIUS, blocks=4).distinct().checkpoint()
-    ends = links.select(F.explode(F.array("a", "b")).alias("line")).distinct()
-    wanted = distinct.join(ends, "line").groupBy("first.document").agg(F.collect_list(F.struct("first.place", "line")).alias("chosen"))
-    words = documents.join(wanted, "document").select("text", "chosen").mapInArrow(_picked, "line long, words string").checkpoint()
-    pairs = links.join(words.toDF("a", "left"), "a").join(words.toDF("b", "right"), "b")
-    allowed = F.floor((1 - similarity) * F.greatest(F.length("left"), F.length("right"))).cast("int")
-    # Most pairs differ in few places, which a narrow search finds at once however long the lines are.
-    edits = F.expr(f"levenshtein(left, right, {FEW_EDITS})")
-    wide = F.expr("levenshtein(left, right, allowed)")
-    alike = pairs.withColumn("allowed", allowed).where(F.when(edits >= 0, edits <= F.col("allowed")).otherwise(wide >= 0))
-    return connected_components(alike, "a", "b")
+    """(node, component) of the lines that few edits connect with others.
+
+    Only lines with a close sketch elsewhere have their words fetched; among these, every
+    close pair that is not yet connected is compared by edits.
+    """
+    close = close_links(distinct, "line", "sketch", radius=RADIUS, blocks=4)
+    ends = close.select(F.explode(F.array("a", "b")).alias("line")).distinct()
+    wanted = distinct.join(ends, "line").groupBy("first.document").agg(F.collect_list(F.struct("first.place", "line", "sketch")).alias("chosen"))
+    words = documents.join(wanted, "document").select("text", "chosen").mapInArrow(_picked, "line long, sketch long, words string")
+    links = close_links(words, "line", "sketch", radius=RADIUS, blocks=4, content="words", alike=partial(similar, similarity=similarity))
+    return connected_components(links, "a", "b")
 
 
 def repeated_lines(documents: DataFrame, *, key: str = "doc_id", text: str = "text", similarity: float = 0.8) -> DataFrame:

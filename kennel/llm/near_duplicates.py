@@ -50,10 +50,13 @@ def fingerprints(documents: DataFrame, key: str, text: str, shingle: int) -> Dat
     return documents.select(F.col(key).alias("key"), text).mapInArrow(mark, schema)
 
 
-def close_members(marks: list[int], bits: list[int], radius: int) -> Iterator[tuple[int, int]]:
+def close_members(
+    marks: list[int], bits: list[int], radius: int, alike: Callable[[int, int], bool] | None = None
+) -> Iterator[tuple[int, int]]:
     """Pairs of positions within ``radius`` differing bits that connect the marks as all such pairs would.
 
-    ``bits`` are the places where the marks may differ.
+    ``bits`` are the places where the marks may differ.  With ``alike``, only pairs of
+    positions for which it holds count.
     """
     everyone = (1 << len(marks)) - 1
     planes = [sum(1 << i for i, mark in enumerate(marks) if mark >> bit & 1) for bit in bits]
@@ -72,21 +75,23 @@ def close_members(marks: list[int], bits: list[int], radius: int) -> Iterator[tu
                 if at_least[-1] == waiting:
                     break
             near = waiting & ~at_least[-1]
-            waiting ^= near
             while near:
                 other = near.bit_length() - 1
                 near ^= 1 << other
-                reached.append(other)
-                yield member, other
+                if alike is None or alike(member, other):
+                    waiting ^= 1 << other
+                    reached.append(other)
+                    yield member, other
 
 
-def _linking(radius: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _linking(radius: int, alike: Callable[[str, str], bool] | None) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             pairs = []
-            for free, marks, nodes in zip(*(column.to_pylist() for column in batch.columns)):
+            for free, marks, nodes, contents in zip(*(column.to_pylist() for column in batch.columns)):
                 bits = [bit for bit in range(64) if free >> bit & 1]
-                pairs += [(nodes[i], nodes[j]) for i, j in close_members(marks, bits, radius)]
+                check = alike and (lambda i, j: alike(contents[i], contents[j]))
+                pairs += [(nodes[i], nodes[j]) for i, j in close_members(marks, bits, radius, check)]
             a, b = zip(*pairs) if pairs else ((), ())
             kind = batch.schema.field(2).type.value_type
             yield pa.RecordBatch.from_arrays([pa.array(a, kind), pa.array(b, kind)], ["a", "b"])
@@ -98,25 +103,29 @@ def _signed(value: int) -> int:
     return value - (value >> 63 << 64)
 
 
-def close_links(marks: DataFrame, node: str, mark: str, *, radius: int, blocks: int = 8) -> DataFrame:
+def close_links(
+    marks: DataFrame, node: str, mark: str, *, radius: int, blocks: int = 8,
+    content: str | None = None, alike: Callable[[str, str], bool] | None = None,
+) -> DataFrame:
     """Links (a, b) between nodes that connect all nodes whose 64-bit marks differ in at most ``radius`` bits.
 
     The marks must be distinct but for chance.  Of their ``blocks`` equal parts, all but
     ``radius`` must agree for two marks to meet in a group, once for every choice of those
-    parts: more parts give smaller groups but more of them.
+    parts: more parts give smaller groups but more of them.  With ``alike``, nodes link
+    only if it also holds for their values in the column ``content``.
     """
     size = 64 // blocks
     free = [sum(((1 << size) - 1) << size * block for block in chosen) for chosen in combinations(range(blocks), radius)]
     kind = marks.schema[node].dataType
     groups = (
-        marks.select(F.col(node).alias("node"), F.col(mark).alias("mark")).where(F.col("node").isNotNull())
+        marks.select(F.col(node).alias("node"), F.col(mark).alias("mark"), (F.col(content) if content else F.lit(None)).alias("content")).where(F.col("node").isNotNull())
         .withColumn("free", F.explode(F.array(*(F.lit(_signed(mask)).cast("long") for mask in free))))
         .groupBy("free", F.col("mark").bitwiseAND(F.bitwise_not("free")).alias("fixed"))
-        .agg(F.collect_list("mark").alias("marks"), F.collect_list("node").alias("nodes"))
+        .agg(F.collect_list("mark").alias("marks"), F.collect_list("node").alias("nodes"), (F.collect_list("content") if content else F.lit(None)).alias("contents"))
         .where(F.size("marks") > 1)
-        .select("free", "marks", "nodes")
+        .select("free", "marks", "nodes", F.col("contents").cast("array<string>"))
     )
-    return groups.mapInArrow(_linking(radius), T.StructType([T.StructField("a", kind), T.StructField("b", kind)]))
+    return groups.mapInArrow(_linking(radius, alike), T.StructType([T.StructField("a", kind), T.StructField("b", kind)]))
 
 
 def near_duplicates(

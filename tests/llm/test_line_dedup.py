@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import random
 
-from kennel.llm.line_dedup import repeated_lines, without_repeated_lines
+from kennel.llm.line_dedup import edits, repeated_lines, similar, without_repeated_lines
 
 SCHEMA = "doc_id long, text string, places string"
 
@@ -43,3 +43,25 @@ def test_equals_a_plain_search_for_equal_lines(spark):
     frame = spark.createDataFrame(rows, SCHEMA)
     assert {row["doc_id"]: set(row["places"]) for row in repeated_lines(frame).collect() if row["places"]} == want
     assert repeated_lines(frame.limit(0)).count() == 0
+
+
+def plain_edits(left: str, right: str) -> int:
+    row = list(range(len(right) + 1))
+    for i, a in enumerate(left, 1):
+        before, row = row, [i]
+        for j, b in enumerate(right, 1):
+            row.append(min(before[j] + 1, row[-1] + 1, before[j - 1] + (a != b)))
+    return row[-1]
+
+
+def test_edits_equal_those_of_the_full_table():
+    dice = random.Random(5)
+    for _ in range(400):
+        left, right = ("".join(dice.choices("abcd", k=dice.randrange(90))) for _ in range(2))
+        near = list(left)
+        for _ in range(dice.randrange(9)):
+            near.insert(dice.randrange(len(near) + 1), dice.choice("abcd"))
+        for other in (right, "".join(near)):
+            count = plain_edits(left, other)
+            assert edits(left, other) == count
+            assert similar(left, other, 0.8) == (10 * count <= 2 * max(len(left), len(other)))

@@ -58,6 +58,18 @@ def test_bit_planes_connect_what_all_pairs_connect():
         assert plain_components(found, range(len(marks))) == plain_components(near, range(len(marks)))
 
 
+def test_members_connect_by_alike_pairs_only():
+    dice = random.Random(9)
+    for size in (2, 60, 200):
+        marks = list({dice.getrandbits(9) << 5 for _ in range(size)})
+        kinds = [dice.randrange(4) for _ in marks]
+        alike = lambda i, j: abs(kinds[i] - kinds[j]) != 1
+        near = [(i, j) for i in range(len(marks)) for j in range(i) if (marks[i] ^ marks[j]).bit_count() <= 2 and alike(i, j)]
+        found = list(close_members(marks, list(range(5, 14)), 2, alike))
+        assert {(max(pair), min(pair)) for pair in found} <= set(near)
+        assert plain_components(found, range(len(marks))) == plain_components(near, range(len(marks)))
+
+
 def test_components_of_chains_and_stars(spark):
     chain = [(i, i + 1) for i in range(40)]
     star = [(100, i) for i in range(101, 160)] + [(159, 99), (5, 5), (None, 3)]
