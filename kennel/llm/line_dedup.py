@@ -12,6 +12,7 @@ from collections.abc import Iterator
 from functools import partial
 from itertools import chain
 from os.path import commonprefix
+from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +23,7 @@ from pyspark.sql import types as T
 
 from kennel.llm.components import connected_components
 from kennel.llm.near_duplicates import close_links
-from kennel.session import checkpoint_dir
+from kennel.session import checkpoint_dir, scratch_path
 
 # Lower-cases A-Z, turns digits into 0 and all other ASCII marks into spaces.
 LINE_BYTES = bytes(b if b >= 0x80 or chr(b).isalpha() else 0x30 if chr(b).isdigit() else 0x20 for b in range(256)).lower()
@@ -126,11 +127,15 @@ def _same_lines(documents: DataFrame, distinct: DataFrame, similarity: float) ->
     """(node, component) of the lines that few edits connect with others.
 
     Only lines with a close sketch elsewhere have their words fetched; among these, every
-    close pair that is not yet connected is compared by edits.
+    close pair that is not yet connected is compared by edits.  The list of wanted lines
+    is written out first, so that Spark knows its size when it joins the texts to it.
     """
     close = close_links(distinct, "line", "sketch", radius=RADIUS, blocks=4)
     ends = close.select(F.explode(F.array("a", "b")).alias("line")).distinct()
     wanted = distinct.join(ends, "line").groupBy("first.document").agg(F.collect_list(F.struct("first.place", "line", "sketch")).alias("chosen"))
+    path = scratch_path(documents.sparkSession, f"close-lines-{uuid4()}")
+    wanted.write.parquet(path)
+    wanted = documents.sparkSession.read.parquet(path)
     words = documents.join(wanted, "document").select("text", "chosen").mapInArrow(_picked, "line long, sketch long, words string")
     links = close_links(words, "line", "sketch", radius=RADIUS, blocks=4, content="words", alike=partial(similar, similarity=similarity))
     return connected_components(links, "a", "b")
