@@ -123,20 +123,23 @@ def _without(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(texts, pa.string()), *batch.columns[1:-1]], batch.schema.names[:-1])
 
 
+def _stored(rows: DataFrame) -> DataFrame:
+    """The rows, written out first, so that Spark knows their size when it plans a join with the texts."""
+    path = scratch_path(rows.sparkSession, f"lines-{uuid4()}")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.parquet(path)
+
+
 def _same_lines(documents: DataFrame, distinct: DataFrame, similarity: float) -> DataFrame:
     """(node, component) of the lines that few edits connect with others.
 
     Only lines with a close sketch elsewhere have their words fetched; among these, every
-    close pair that is not yet connected is compared by edits.  The list of wanted lines
-    is written out first, so that Spark knows its size when it joins the texts to it.
+    close pair that is not yet connected is compared by edits.
     """
     close = close_links(distinct, "line", "sketch", radius=RADIUS, blocks=4)
     ends = close.select(F.explode(F.array("a", "b")).alias("line")).distinct()
     wanted = distinct.join(ends, "line").groupBy("first.document").agg(F.collect_list(F.struct("first.place", "line", "sketch")).alias("chosen"))
-    path = scratch_path(documents.sparkSession, f"close-lines-{uuid4()}")
-    wanted.write.parquet(path)
-    wanted = documents.sparkSession.read.parquet(path)
-    words = documents.join(wanted, "document").select("text", "chosen").mapInArrow(_picked, "line long, sketch long, words string")
+    words = documents.join(_stored(wanted), "document").select("text", "chosen").mapInArrow(_picked, "line long, sketch long, words string")
     links = close_links(words, "line", "sketch", radius=RADIUS, blocks=4, content="words", alike=partial(similar, similarity=similarity))
     return connected_components(links, "a", "b")
 
@@ -157,9 +160,9 @@ def repeated_lines(documents: DataFrame, *, key: str = "doc_id", text: str = "te
     ])).checkpoint()
     distinct = lines.groupBy("line").agg(F.min(F.struct("document", "place")).alias("first"), F.min("sketch").alias("sketch")).checkpoint()
     same = _same_lines(documents, distinct, similarity)
-    labelled = distinct.join(same, distinct["line"] == same["node"], "left").select("line", "first", F.coalesce("component", "line").alias("component"))
-    kept = labelled.groupBy("component").agg(F.min("first").alias("kept"))
-    known = labelled.join(kept, "component").select("line", "kept")
+    members = distinct.join(same, distinct["line"] == same["node"]).select("line", "first", "component")
+    kept = members.groupBy("component").agg(F.min("first").alias("kept"))
+    known = distinct.join(members.join(kept, "component").select("line", "kept"), "line", "left").select("line", F.coalesce("kept", "first").alias("kept"))
     repeated = F.when(F.struct("document", "place") != F.col("kept"), F.col("place"))
     return lines.join(known, "line").groupBy("document").agg(F.collect_list(repeated).alias("places"), F.count("*").alias("n_lines")).withColumnRenamed("document", key)
 
@@ -172,6 +175,7 @@ def without_repeated_lines(documents: DataFrame, *, key: str = "doc_id", text: s
     repeated = repeated_lines(documents, key=key, text=text, similarity=similarity).where(F.size("places") > 0)
     others = [column for column in documents.columns if column != text]
     marks = repeated.select(F.col(key).alias("__key"), F.when(F.size("places") < F.col("n_lines"), F.col("places")).alias("__places"), F.lit(True).alias("__marked"))
+    marks = _stored(marks)
     joined = documents.join(marks, documents[key] == marks["__key"], "left").where("__marked is null or __places is not null")
     schema = T.StructType([documents.schema[text], *(documents.schema[column] for column in others)])
     return joined.select(text, *others, "__places").mapInArrow(_without, schema).select(documents.columns)
