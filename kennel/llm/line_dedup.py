@@ -1,15 +1,14 @@
 """Removes lines that repeat, word for word or nearly, anywhere in a corpus.
 
 Lines are compared without case, marks and the values of digits.  Equal lines share a
-hash; nearly equal ones have SimHash sketches that agree in most blocks of bits, and
-count as the same line if few edits of words turn one into the other.
+hash; nearly equal ones share some of the runs of words that have the smallest hashes,
+and count as the same line if few edits of letters turn one into the other.
 """
 
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterator
-from functools import partial
+from collections.abc import Callable, Iterator
 from itertools import chain
 from os.path import commonprefix
 from uuid import uuid4
@@ -22,12 +21,15 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from kennel.llm.components import connected_components
-from kennel.llm.near_duplicates import close_links
 from kennel.session import checkpoint_dir, scratch_path
 
 # Lower-cases A-Z, turns digits into 0 and all other ASCII marks into spaces.
 LINE_BYTES = bytes(b if b >= 0x80 or chr(b).isalpha() else 0x30 if chr(b).isdigit() else 0x20 for b in range(256)).lower()
-RADIUS = 2
+KEYS = 8  # shared runs of words by which a line is looked up
+FAR = 24  # bits in which the sketches of similar lines may differ
+COMMON = 0.33  # share of distinct words that similar lines have in common at least
+SHORT = 10  # words up to which a line is looked up by pairs of words
+MIX, SHIFT = np.uint64(0x9E3779B97F4A7C15), np.uint64(29)
 
 
 def normalised_lines(text: bytes | None) -> list[list[bytes]]:
@@ -35,17 +37,45 @@ def normalised_lines(text: bytes | None) -> list[list[bytes]]:
     return [line.split() for line in text.translate(LINE_BYTES[:10] + b"\n" + LINE_BYTES[11:]).split(b"\n")] if text else []
 
 
-def _sketches(lines: list[list[bytes]]) -> np.ndarray:
-    """The 64-bit SimHash of each line's words; no line may be empty."""
-    sizes = np.fromiter(map(len, lines), np.int64, len(lines))
-    hashes = np.fromiter(map(xxhash.xxh64_intdigest, chain.from_iterable(lines)), np.uint64, int(sizes.sum()))
+def _keys(lines: list[list[bytes]], sizes: np.ndarray, hashes: np.ndarray) -> list[list[int]]:
+    """For each line the hashes of parts of it, of which a similar line most likely has one too.
+
+    These are runs of three words; in short lines, where an edit breaks most runs, pairs
+    of words with at most one between them; and halves of lines of one or two words.
+    """
+    padded = np.concatenate([hashes, np.zeros(2, np.uint64)])
+    mixed = padded * MIX
+    runs = ((mixed[:-2] ^ padded[1:-1]) * MIX ^ padded[2:]) * MIX
+    beside, across = (mixed[:-2] ^ padded[1:-1]) * MIX, (mixed[:-2] ^ padded[2:]) * MIX
+    for found in (runs, beside, across):
+        found ^= found >> SHIFT
+    runs, beside, across = (found.view(np.int64) for found in (runs, beside, across))
+    keys = []
+    for words, size, end in zip(lines, sizes.tolist(), np.cumsum(sizes).tolist()):
+        start, chosen = end - size, set()
+        if size < 3:
+            line = b" ".join(words)
+            halves = {len(line) // 2, (len(line) - 1) // 2} - {0}
+            parts = [part for half in halves for part in (b"<" + line[:half], line[-half:] + b">")]
+            chosen.update(np.array([xxhash.xxh64_intdigest(part) for part in parts], np.uint64).view(np.int64).tolist())
+        elif size <= SHORT + 2:
+            chosen.update(sorted(beside[start : end - 1].tolist() + across[start : end - 2].tolist())[: 2 * KEYS])
+        if size > SHORT:
+            own = runs[start : end - 2]
+            chosen.update((np.partition(own, KEYS)[:KEYS] if len(own) > KEYS else own).tolist())
+        keys.append(list(chosen))
+    return keys
+
+
+def _sketches(sizes: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """The 64-bit SimHash of each line, from its number of words and their hashes; no line may be empty."""
     bits = np.unpackbits(hashes.view(np.uint8).reshape(-1, 8), axis=1)
     counts = np.add.reduceat(bits, np.cumsum(sizes) - sizes, axis=0, dtype=np.int32)
     return np.packbits(2 * counts > sizes[:, None], axis=1).view(np.int64).ravel()
 
 
 def _sketched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A row for each line with words: its document and place, a hash of its words and their sketch."""
+    """A row for each line with words: its document and place, a hash of its words, their sketch, letters and keys."""
     for batch in batches:
         for first in range(0, len(batch), 256):
             part = batch.slice(first, 256)
@@ -57,9 +87,15 @@ def _sketched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                         places.append(place)
                         lines.append(words)
             if lines:
-                hashes = np.fromiter((xxhash.xxh64_intdigest(b" ".join(words)) for words in lines), np.uint64, len(lines)).view(np.int64)
-                columns = [part.column(0).take(pa.array(rows)), pa.array(places, pa.int32()), pa.array(hashes), pa.array(_sketches(lines))]
-                yield pa.RecordBatch.from_arrays(columns, ["document", "place", "line", "sketch"])
+                whole = [b" ".join(words) for words in lines]
+                hashes = np.fromiter(map(xxhash.xxh64_intdigest, whole), np.uint64, len(lines)).view(np.int64)
+                sizes = np.fromiter(map(len, lines), np.int64, len(lines))
+                of_words = np.fromiter(map(xxhash.xxh64_intdigest, chain.from_iterable(lines)), np.uint64, int(sizes.sum()))
+                columns = [
+                    part.column(0).take(pa.array(rows)), pa.array(places, pa.int32()), pa.array(hashes), pa.array(_sketches(sizes, of_words)),
+                    pa.array([len(line.decode()) for line in whole], pa.int32()), pa.array(_keys(lines, sizes, of_words), pa.list_(pa.int64())),
+                ]
+                yield pa.RecordBatch.from_arrays(columns, ["document", "place", "line", "sketch", "letters", "keys"])
 
 
 def edits(left: str, right: str) -> int:
@@ -98,17 +134,93 @@ def similar(left: str, right: str, similarity: float) -> bool:
 
 
 def _picked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The words of chosen lines, each as one symbol, from (text, [(place, line, sketch)])."""
+    """The words of chosen lines, from (text, [(place, line)])."""
     for batch in batches:
         found = []
         for text, chosen in zip(batch.column(0).cast(pa.binary()), batch.column(1).to_pylist()):
             lines = normalised_lines(text.as_py())
-            found += [
-                (one["line"], one["sketch"], "".join(chr(0x800 + xxhash.xxh32_intdigest(word) % 0xD000) for word in lines[one["place"]]))
-                for one in chosen
-            ]
-        columns = zip(*found) if found else ((), (), ())
-        yield pa.RecordBatch.from_arrays([pa.array(column, kind) for column, kind in zip(columns, (pa.int64(), pa.int64(), pa.string()))], ["line", "sketch", "words"])
+            found += [(one["line"], b" ".join(lines[one["place"]]).decode()) for one in chosen]
+        names, words = zip(*found) if found else ((), ())
+        yield pa.RecordBatch.from_arrays([pa.array(names, pa.int64()), pa.array(words, pa.string())], ["line", "words"])
+
+
+def links_within(
+    sketches: np.ndarray, letters: np.ndarray, similarity: float, alike: Callable[[int, int], bool] | None = None
+) -> Iterator[tuple[int, int]]:
+    """Pairs of positions of lines with close sketches and lengths that connect the lines as all such pairs would.
+
+    With ``alike``, only pairs of positions for which it holds count.
+    """
+    waiting = np.arange(len(sketches))
+    while len(waiting) > 1:
+        reached, waiting = [int(waiting[0])], waiting[1:]
+        while reached and len(waiting):
+            member = reached.pop()
+            sizes = letters[waiting]
+            near = np.bitwise_count(sketches[waiting] ^ sketches[member]) <= FAR
+            near &= np.minimum(sizes, letters[member]) >= similarity * np.maximum(sizes, letters[member]) - 1e-6
+            found = [other for other in waiting[near].tolist() if alike is None or alike(member, other)]
+            if found:
+                waiting = waiting[~np.isin(waiting, found)]
+                reached += found
+                yield from ((member, other) for other in found)
+
+
+def _close(similarity: float) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """From (key, [(line, sketch, letters)]): the key again with each line that is close to another there."""
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys, lines = [], []
+            for key, members in zip(batch.column(0).to_pylist(), batch.column(1)):
+                line, sketch, letters = (column.to_numpy() for column in members.values.flatten())
+                ends = {end for pair in links_within(sketch.view(np.uint64), letters, similarity) for end in pair}
+                keys += [key] * len(ends)
+                lines += line[list(ends)].tolist()
+            yield pa.RecordBatch.from_arrays([pa.array(keys, pa.int64()), pa.array(lines, pa.int64())], ["key", "line"])
+
+    return find
+
+
+def _alike(similarity: float) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """From (key, [(line, sketch, letters, keys, words)]): links (a, b) between lines that few edits of letters part.
+
+    Two lines are compared only under the smallest key they share, and only if they have
+    enough words in common, as nearly all lines do that edits of letters find similar.
+    """
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            pairs = []
+            for key, members in zip(batch.column(0).to_pylist(), batch.column(1)):
+                line, sketch, letters, keys, words = members.values.flatten()
+                line, words, keys = line.to_pylist(), words.to_pylist(), [{*own} for own in keys.to_pylist()]
+                distinct = [{*own.split()} for own in words]
+
+                def check(i: int, j: int) -> bool:
+                    if min(keys[i] & keys[j]) != key or len(distinct[i] & distinct[j]) < COMMON * max(len(distinct[i]), len(distinct[j])) and len(distinct[i]) > 2 < len(distinct[j]):
+                        return False
+                    return similar(words[i], words[j], similarity)
+
+                pairs += [(line[i], line[j]) for i, j in links_within(sketch.to_numpy().view(np.uint64), letters.to_numpy(), similarity, check)]
+            a, b = zip(*pairs) if pairs else ((), ())
+            yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"])
+
+    return find
+
+
+def _dealt(members: DataFrame) -> DataFrame:
+    """The lines that share a key with others, in groups (key, low, high)."""
+    sizes = members.groupBy("key").agg(F.count("*").alias("n"), F.sum("letters").alias("n_letters")).where("n > 1")
+    slices = F.lit(1)
+    dealt = members.join(sizes.select("key", slices.alias("slices")), "key").withColumn("own", F.pmod(F.xxhash64("line"), "slices").cast("int"))
+    dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)))
+    return dealt.select("key", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), *(c for c in members.columns if c != "key"))
+
+
+def _groups(dealt: DataFrame, *columns: str) -> DataFrame:
+    """(key, members) of each group of more than one line."""
+    return dealt.groupBy("key", "low", "high").agg(F.collect_list(F.struct(*columns)).alias("members")).where(F.size("members") > 1).select("key", "members")
 
 
 def _without(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -126,18 +238,20 @@ def _without(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _same_lines(documents: DataFrame, distinct: DataFrame, similarity: float) -> DataFrame:
     """(node, component) of the lines that few edits connect with others.
 
-    Only lines with a close sketch elsewhere have their words fetched; among these, every
-    close pair that is not yet connected is compared by edits.  The list of wanted lines
-    is written out first, so that Spark knows its size when it joins the texts to it.
+    Only lines with a close sketch under the same key have their words fetched; among
+    these, every close pair that is not yet connected is compared by edits.  The list of
+    wanted lines is written out first, so that Spark knows its size when it joins the
+    texts to it.
     """
-    close = close_links(distinct, "line", "sketch", radius=RADIUS, blocks=4)
-    ends = close.select(F.explode(F.array("a", "b")).alias("line")).distinct()
-    wanted = distinct.join(ends, "line").groupBy("first.document").agg(F.collect_list(F.struct("first.place", "line", "sketch")).alias("chosen"))
-    path = scratch_path(documents.sparkSession, f"close-lines-{uuid4()}")
+    spark = documents.sparkSession
+    members = distinct.select("line", "sketch", "letters", F.explode("keys").alias("key"))
+    close = _groups(_dealt(members), "line", "sketch", "letters").mapInArrow(_close(similarity), "key long, line long").distinct().checkpoint()
+    wanted = distinct.join(close.select("line").distinct(), "line").groupBy("first.document").agg(F.collect_list(F.struct("first.place", "line")).alias("chosen"))
+    path = scratch_path(spark, f"close-lines-{uuid4()}")
     wanted.write.parquet(path)
-    wanted = documents.sparkSession.read.parquet(path)
-    words = documents.join(wanted, "document").select("text", "chosen").mapInArrow(_picked, "line long, sketch long, words string")
-    links = close_links(words, "line", "sketch", radius=RADIUS, blocks=4, content="words", alike=partial(similar, similarity=similarity))
+    words = documents.join(spark.read.parquet(path), "document").select("text", "chosen").mapInArrow(_picked, "line long, words string")
+    dealt = _dealt(close.join(distinct.select("line", "sketch", "letters", "keys"), "line")).join(words, "line")
+    links = _groups(dealt, "line", "sketch", "letters", "keys", "words").mapInArrow(_alike(similarity), "a long, b long")
     return connected_components(links, "a", "b")
 
 
@@ -145,7 +259,7 @@ def repeated_lines(documents: DataFrame, *, key: str = "doc_id", text: str = "te
     """(key, places, n_lines): the places, from 0, of each document's lines that stand elsewhere already.
 
     Of all lines that are equal or connected by edit similarity (one minus the edits of
-    words over the words of the longer line), the one in the document
+    letters over the letters of the longer line), the one in the document
     with the smallest key stays, the first there on a tie.  n_lines counts the lines with
     words; lines without words are never repeated.  Documents without words have no row.
     """
@@ -154,8 +268,9 @@ def repeated_lines(documents: DataFrame, *, key: str = "doc_id", text: str = "te
     kind = documents.schema["document"].dataType
     lines = documents.mapInArrow(_sketched, T.StructType([
         T.StructField("document", kind), T.StructField("place", T.IntegerType()), T.StructField("line", T.LongType()), T.StructField("sketch", T.LongType()),
+        T.StructField("letters", T.IntegerType()), T.StructField("keys", T.ArrayType(T.LongType())),
     ])).checkpoint()
-    distinct = lines.groupBy("line").agg(F.min(F.struct("document", "place")).alias("first"), F.min("sketch").alias("sketch")).checkpoint()
+    distinct = lines.groupBy("line").agg(F.min(F.struct("document", "place")).alias("first"), *(F.first(column).alias(column) for column in ("sketch", "letters", "keys"))).checkpoint()
     same = _same_lines(documents, distinct, similarity)
     labelled = distinct.join(same, distinct["line"] == same["node"], "left").select("line", "first", F.coalesce("component", "line").alias("component"))
     kept = labelled.groupBy("component").agg(F.min("first").alias("kept"))

@@ -24,6 +24,23 @@ def test_keeps_the_first_of_equal_and_similar_lines(spark):
     assert got == {1: rows[0][1], 2: "\n".join(rows[1][1].split("\n")[2:]), 4: None, 5: "", 6: "--\n--", 7: "own\nelse"}
 
 
+def test_finds_similar_lines_of_few_words(spark):
+    """Lines made up for the test, each with a copy that has another word or letters mistyped."""
+    dice = random.Random(11)
+    word = lambda: "".join(dice.choices("abcdefghijklmnopqrstuvwxyz", k=dice.randint(4, 7)))
+    rows = []
+    for key in range(300):
+        words = [word() for _ in range(dice.randint(6, 40))]
+        rows.append((key, " ".join(words), None))
+        if key % 2:
+            words[dice.randrange(len(words))] = word()[:4]
+        else:
+            words = [one[:2] + "q" + one[3:] if place % 5 == 2 else one for place, one in enumerate(words)]
+        rows.append((1000 + key, " ".join(words), None))
+    kept = {row["doc_id"] for row in without_repeated_lines(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert kept >= set(range(300)) and len(kept) <= 303
+
+
 def test_similar_sketches_with_many_edits_stay(spark):
     words = [f"word{chr(97 + i % 26)}{chr(97 + i // 26)}" for i in range(60)]
     rows = [(1, " ".join(words), None), (2, " ".join(reversed(words)), None)]
