@@ -30,6 +30,7 @@ FAR = 24  # bits in which the sketches of similar lines may differ
 COMMON = 0.33  # share of distinct words that similar lines have in common at least
 SHORT = 10  # words up to which a line is looked up by pairs of words
 MIX, SHIFT = np.uint64(0x9E3779B97F4A7C15), np.uint64(29)
+GROUP, GROUP_LETTERS = 1000, 4_000_000  # lines, and their letters, in a slice of a group
 
 
 def normalised_lines(text: bytes | None) -> list[list[bytes]]:
@@ -210,9 +211,13 @@ def _alike(similarity: float) -> Callable[[Iterator[pa.RecordBatch]], Iterator[p
 
 
 def _dealt(members: DataFrame) -> DataFrame:
-    """The lines that share a key with others, in groups (key, low, high)."""
+    """The lines that share a key with others, dealt into groups (key, low, high) of bounded size.
+
+    The lines of a large group are dealt into slices, and each two slices make a group, so
+    that every two lines still meet.
+    """
     sizes = members.groupBy("key").agg(F.count("*").alias("n"), F.sum("letters").alias("n_letters")).where("n > 1")
-    slices = F.lit(1)
+    slices = F.ceil(F.greatest(F.col("n") / GROUP, F.least("n", F.col("n_letters") / GROUP_LETTERS))).cast("int")
     dealt = members.join(sizes.select("key", slices.alias("slices")), "key").withColumn("own", F.pmod(F.xxhash64("line"), "slices").cast("int"))
     dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)))
     return dealt.select("key", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), *(c for c in members.columns if c != "key"))

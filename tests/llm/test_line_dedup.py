@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 
+from kennel.llm import line_dedup
 from kennel.llm.line_dedup import edits, repeated_lines, similar, without_repeated_lines
 
 SCHEMA = "doc_id long, text string, places string"
@@ -41,6 +42,17 @@ def test_finds_similar_lines_of_few_words(spark):
     assert kept >= set(range(300)) and len(kept) <= 303
 
 
+def test_large_groups_are_compared_in_parts(spark, monkeypatch):
+    monkeypatch.setattr(line_dedup, "GROUP", 20)
+    notice = "this notice about the use of the work was written for"
+    rows = [(i, f"{notice} {chr(97 + i % 26) * 3}{chr(97 + i // 26) * 3}", None) for i in range(200)]
+    frame = spark.createDataFrame([(i, 0, 9, 7, text) for i, text, _ in rows], "line long, sketch long, letters int, key long, words string")
+    groups = [{one["line"] for one in row["members"]} for row in line_dedup._groups(line_dedup._dealt(frame), "line").collect()]
+    assert max(map(len, groups)) < 80
+    assert {(a, b) for group in groups for a in group for b in group} == {(a, b) for a in range(200) for b in range(200)}
+    assert [row["doc_id"] for row in without_repeated_lines(spark.createDataFrame(rows, SCHEMA)).collect()] == [0]
+
+
 def test_similar_sketches_with_many_edits_stay(spark):
     words = [f"word{chr(97 + i % 26)}{chr(97 + i // 26)}" for i in range(60)]
     rows = [(1, " ".join(words), None), (2, " ".join(reversed(words)), None)]
