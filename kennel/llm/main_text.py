@@ -30,6 +30,7 @@ ASIDE_NAME = re.compile(
     r"(?:^|[\s_-])(?:ads?|adverts?|advertisement|banner|breadcrumbs?|comments?|consent|cookies?|disclaimer|footer|header|menu|modal|nav|navbar|navigation"
     r"|newsletter|notice|popup|promo|promotion|related|replies|reply|share|sharing|sidebar|signup|social|sponsored|subscribe|widget)(?:$|[\s_-])", re.I)
 ARTICLE = frozenset(("article", "main"))
+HEAD_PARTS = frozenset("html head title base link meta style script noscript template".split())  # all others end the head
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 BODY, INSIDE, BESIDE = 0, 1, 2  # where a block lies: just in the page, in its article, in something beside it
 
@@ -60,6 +61,8 @@ class _BlockReader(HTMLParser):
         self._text, self._linked = [], 0
 
     def handle_starttag(self, tag: str, attributes: list[tuple[str, str | None]]) -> None:
+        if self._unseen == ["head"] and tag not in HEAD_PARTS:
+            self._unseen.clear()
         if tag in UNSEEN:
             self._unseen.append(tag)
         elif tag == "body":

@@ -25,6 +25,10 @@ def test_page_without_marked_article():
     assert main_text(f"<div>{menu}</div><div><p>{LONG}</p><p>{LONG}</p></div>{menu}", TREE) == f"{LONG}\n{LONG}"
 
 
+def test_head_without_end_tag():
+    assert main_text(f"<head><title>T</title><meta charset=utf-8><article><p>{LONG}</article>", TREE) == LONG
+
+
 def test_odd_pages_and_columns(spark):
     rows = [(1, None, "old"), (2, "", "old"), (3, "plain", "old"), (4, "<p", "old"), (5, "<p>" + "word " * 100_000, "old"), (5, "<article>x</article></article>", "")]
     got = extract_main_text(spark.createDataFrame(rows, "page_id int, html string, text string"))
