@@ -49,6 +49,8 @@ class _BlockReader(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.blocks: list[Block] = []
         self._open: list[tuple[str, int]] = []  # elements that say where text lies, with the part inside them
+        self._aside: list[bool] = []  # for each of these, whether an element that is no article by its kind encloses it
+        self._has_main = self._has_article = False
         self._unseen: list[str] = []
         self._text: list[str] = []
         self._linked = self._links = 0
@@ -60,6 +62,13 @@ class _BlockReader(HTMLParser):
             self.blocks.append(Block(" ".join(words), len(words), min(self._linked, len(words)), part))
         self._text, self._linked = [], 0
 
+    def _enter_article(self) -> None:
+        """Undoes what names said of the elements around the article."""
+        around = BODY
+        for place, (tag, part) in enumerate(self._open):
+            around = around if part == BESIDE else part
+            self._open[place] = tag, around
+
     def handle_starttag(self, tag: str, attributes: list[tuple[str, str | None]]) -> None:
         if self._unseen == ["head"] and tag not in HEAD_PARTS:
             self._unseen.clear()
@@ -76,14 +85,22 @@ class _BlockReader(HTMLParser):
             self._text.append(" ")
         if tag in VOID or tag in ("p", "html", "body"):
             return
-        around = self._open[-1][1] if self._open else BODY
+        aside = bool(self._aside and self._aside[-1]) or tag in ASIDE or any(name == "hidden" for name, _ in attributes)
         names = " ".join(value for name, value in attributes if value and name in ("class", "id", "role"))
-        if around == BESIDE or tag in ASIDE or any(name == "hidden" for name, _ in attributes) or names and ASIDE_NAME.search(names):
+        named = tag != "main" and bool(names and ASIDE_NAME.search(names))
+        first = not self._has_article and (not self._has_main or any(name == "main" for name, _ in self._open))
+        if not aside and not named and (tag == "main" or tag == "article" and first):
+            self._enter_article()
+            self._has_main |= tag == "main"
+            self._has_article |= tag == "article"
+        around = self._open[-1][1] if self._open else BODY
+        if around == BESIDE or aside or named:
             part = BESIDE
         else:
             part = INSIDE if tag in ARTICLE else around
         if tag in BLOCKS or part != around:
             self._open.append((tag, part))
+            self._aside.append(aside)
 
     def handle_endtag(self, tag: str) -> None:
         if tag in self._unseen:
@@ -95,7 +112,7 @@ class _BlockReader(HTMLParser):
         for place in range(len(self._open) - 1, -1, -1):
             if self._open[place][0] == tag:
                 self._end_block()
-                del self._open[place:]
+                del self._open[place:], self._aside[place:]
                 break
 
     def handle_data(self, data: str) -> None:

@@ -29,6 +29,15 @@ def test_head_without_end_tag():
     assert main_text(f"<head><title>T</title><meta charset=utf-8><article><p>{LONG}</article>", TREE) == LONG
 
 
+def test_names_of_elements_around_the_article():
+    for name in ("content-sidebar-wrap", "right-sidebar", "has-menu"):
+        for inner in (f"<main><p>{LONG}</p></main>", f"<article><p>{LONG}</p></article>", f'<main><div class="{name}"><article><p>{LONG}</p></article></div></main>'):
+            page = f'<div class="{name}">{inner}<div class="sidebar"><p>{LONG}</p></div></div><div id="comments"><article><p>{LONG}</p></article></div>'
+            assert main_text(page, TREE) == LONG, page
+    assert main_text(f'<div class="has-menu"><main><p>{LONG}</p></main></div>', TREE) == LONG
+    assert main_text(f"<p>{LONG}</p><aside><article><p>no</p></article></aside>", TREE) == LONG
+
+
 def test_odd_pages_and_columns(spark):
     rows = [(1, None, "old"), (2, "", "old"), (3, "plain", "old"), (4, "<p", "old"), (5, "<p>" + "word " * 100_000, "old"), (5, "<article>x</article></article>", "")]
     got = extract_main_text(spark.createDataFrame(rows, "page_id int, html string, text string"))
