@@ -157,6 +157,10 @@ LABELLED_PAGES = (
     ((1, 1, BODY, 0), (3, 3, BODY, 0), (2, 2, BODY, 0), (30, 0, BODY, 1), (15, 0, BODY, 1), (45, 5, BODY, 1), (4, 0, BODY, 0), (2, 2, BODY, 0), (6, 3, BODY, 0)),
     ((150, 0, BESIDE, 0), (200, 4, INSIDE, 1), (3, 0, INSIDE, 1), (30, 30, BESIDE, 0), (18, 0, BESIDE, 0)),
     ((90, 0, BODY, 1), (20, 0, BODY, 1), (110, 1, BODY, 1), (5, 5, BODY, 0), (7, 6, BODY, 0), (3, 0, BODY, 0)),
+    # Articles with links: in paragraphs, in lists of links, and after long menu entries.
+    ((5, 5, BESIDE, 0), (6, 0, INSIDE, 1), (40, 12, INSIDE, 1), (30, 0, INSIDE, 1), (5, 5, INSIDE, 1), (7, 7, INSIDE, 1), (4, 4, INSIDE, 1), (20, 9, INSIDE, 1), (2, 0, INSIDE, 1), (30, 6, INSIDE, 1), (3, 0, INSIDE, 1), (25, 5, INSIDE, 1), (1, 0, INSIDE, 1), (6, 6, BESIDE, 0)),
+    ((5, 5, BODY, 0), (6, 6, BODY, 0), (7, 0, BODY, 1), (40, 8, BODY, 1), (30, 0, BODY, 1), (24, 9, BODY, 1), (18, 0, BODY, 1), (50, 20, BODY, 1), (17, 11, BODY, 1), (40, 0, BODY, 1), (30, 19, BODY, 1), (12, 1, BODY, 1), (5, 5, BODY, 0), (6, 6, BODY, 0)),
+    ((3, 3, BODY, 0), (8, 8, BODY, 0), (5, 0, BODY, 1), (22, 7, BODY, 1), (16, 6, BODY, 1), (28, 3, BODY, 1), (9, 0, BODY, 1), (33, 11, BODY, 1), (4, 4, BODY, 0), (9, 8, BODY, 0)),
     ((25, 0, BODY, 1),), ((4, 0, BODY, 1),), ((4, 4, BODY, 0),), ((10, 0, BODY, 1), (12, 0, BODY, 1)),
 )
 

@@ -38,6 +38,18 @@ def test_names_of_elements_around_the_article():
     assert main_text(f"<p>{LONG}</p><aside><article><p>no</p></article></aside>", TREE) == LONG
 
 
+def test_articles_with_links():
+    title, menu = "A title of six short words", '<div><a href="/">A menu entry of five</a></div>' * 2
+    some = f'{LONG} <a href="/x">With five words in links</a>'
+    most = 'See <a href="/x">the long list of works</a> and <a href="/y">the notes on them</a> for more about the whole matter'
+    listed = '<ul><li><a href="/a">First of the works</a><li><a href="/b">Second</a></ul>'
+    plain = lambda html: re.sub(r"<[^>]+>", "", html)
+    body = f"<h1>{title}</h1><p>{some}</p><p>{LONG}</p><p>{most}</p><p>{LONG}</p>"
+    want = [title, plain(some), LONG, plain(most), LONG]
+    assert main_text(f"{menu}<div>{body}</div>{menu}", TREE).split("\n") == want
+    assert main_text(f"<nav>{menu}</nav><article>{body}{listed}<p>{some}<p>End.</article>{menu}", TREE).split("\n") == [*want, "First of the works", "Second", plain(some), "End."]
+
+
 def test_odd_pages_and_columns(spark):
     rows = [(1, None, "old"), (2, "", "old"), (3, "plain", "old"), (4, "<p", "old"), (5, "<p>" + "word " * 100_000, "old"), (5, "<article>x</article></article>", "")]
     got = extract_main_text(spark.createDataFrame(rows, "page_id int, html string, text string"))
