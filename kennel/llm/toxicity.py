@@ -29,6 +29,7 @@ STANDS_FOR = {
 # What a reading costs, as a negative natural logarithm.
 SUBSTITUTED, MASKED, DROPPED, DRAWN, MARKED, SEPARATED = 1.0, 3.0, 9.0, 0.5, 0.5, 2.0
 SPACED_OUT = re.compile(r"(?<![^\W_])[^\W_](?:[\s._*~-]{1,2}[^\W_]){2,}(?![^\W_])")
+MASK_RUN = re.compile(r"[*#]{9,}")  # a line or a blank, not letters that could be told
 DRAWN_OUT = re.compile(r"([a-z])\1\1+")
 AROUND = "\"'.,;:?%&*#$!()[]{}<>|=-_~/\\+"  # marks beside a word that belong to no letter
 PREFIXES = range(3, 9)
@@ -90,9 +91,9 @@ class Deobfuscator:
 
     def decode(self, disguised: str) -> str:
         """The likeliest reading of a folded string, as words with single spaces between."""
-        best: dict[tuple[int, int], tuple[float, str]] = {(0, 0): (0.0, "")}
-        for character in DRAWN_OUT.sub(lambda run: run[1] + run[1].upper(), disguised):
-            after: dict[tuple[int, int], tuple[float, str]] = {}
+        best: dict[tuple[int, int], tuple[float, tuple | None]] = {(0, 0): (0.0, None)}  # cost, and (letters before, last letter)
+        for character in DRAWN_OUT.sub(lambda run: run[1] + run[1].upper(), MASK_RUN.sub(" ", disguised)):
+            after: dict[tuple[int, int], tuple[float, tuple | None]] = {}
             for letter, cost in self._readings(character):
                 symbol = LETTERS.index(letter) if letter else -1
                 for (first, second), (total, read) in best.items():
@@ -101,17 +102,21 @@ class Deobfuscator:
                     else:
                         state, worth = (second, symbol), total + cost + self.costs[first][second][symbol]
                     if state not in after or worth < after[state][0]:
-                        after[state] = (worth, read + letter)
+                        after[state] = (worth, (read, letter) if letter else read)
             best = after
         ended = ((total + (self.costs[first][second][0] if second else 0), read) for (first, second), (total, read) in best.items())
-        return " ".join(min(ended)[1].split())
+        read, letters = min(ended, key=lambda end: end[0])[1], []
+        while read:
+            read, letter = read
+            letters.append(letter)
+        return " ".join("".join(reversed(letters)).split())
 
     def restore(self, word: str) -> str:
         """The folded word without marks around it, read as a lattice if it looks disguised."""
-        word = fold(word).lstrip(AROUND.replace("$", "")).rstrip(AROUND)
+        word = fold(word).lstrip(AROUND.replace("$", "")).rstrip("".join(mark for mark in AROUND if mark not in STANDS_FOR))
         if word.isalpha():
             return self.decode(word) if DRAWN_OUT.search(word) and word.isascii() else word
-        if any(c.isalpha() for c in word) and len(word) <= 40:
+        if any(c.isalpha() for c in word):
             return self.decode(word)
         return word
 

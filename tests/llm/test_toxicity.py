@@ -27,6 +27,9 @@ def test_restores_and_scores_disguised_words(spark):
     model = learn_toxicity(documents, labels)
     for written in ("bl0ckh3ad", "b l o c k h e a d", "b.l.o.c.k.h.e.a.d", "blooooockhead", "BLOCKHEAD!!!", "bl*ckhead"):
         assert model.score(f"The {written} sits there") > 0.7, written
+    sentence = "you blockhead sit there near the old town on a warm day"
+    for mark in " -.":
+        assert model.score(mark.join(sentence.replace(" ", ""))) > 0.7, mark
     odd = [(1, None, ""), (2, "", ""), (3, "the rose " * 50_000, ""), (4, "12 $$ 😀", ""), (4, "rose", "")]
     assert all(0 <= row["score"] < 0.5 for row in score_toxicity(spark.createDataFrame(odd, SCHEMA), model).collect())
     assert score_toxicity(documents.limit(0), learn_toxicity(documents.limit(0), labels.limit(0))).count() == 0
@@ -36,6 +39,13 @@ def test_digits_beside_words_stay_out():
     assert Deobfuscator(np.ones((27, 27, 27))).restore("(Hello),") == "hello"
 
 
+def test_marks_at_the_end_may_be_letters():
+    triples = np.zeros((27, 27, 27))
+    for triple in (" gl", "gla", "las", "ass", "ss "):
+        triples[tuple(LETTERS.index(letter) for letter in triple)] = 1000
+    assert Deobfuscator(triples).restore("gla$$,") == "glass"
+
+
 def test_held_out_documents(spark, data_dir):
     labels = spark.read.parquet(f"{data_dir}/sf0.1/labels.parquet")
     held = document_toxicity(spark, f"{data_dir}/sf0.1").where("held_out").join(labels, "doc_id").select("toxic", "predicted").collect()
