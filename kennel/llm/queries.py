@@ -13,6 +13,7 @@ from kennel.llm.language import identify_languages, learn_languages
 from kennel.llm.line_dedup import without_repeated_lines
 from kennel.llm.main_text import extract_main_text
 from kennel.llm.near_duplicates import near_duplicates
+from kennel.llm.phrases import mine_phrases
 from kennel.llm.piece_encoding import encode_documents, load_piece_model
 from kennel.llm.token_counts import count_section_tokens, load_token_ranks, text_lines
 from kennel.llm.toxicity import learn_toxicity, score_toxicity
@@ -96,3 +97,8 @@ def document_lines(spark: SparkSession, source: str) -> DataFrame:
     """Per document that keeps a line: its text without the lines that stand elsewhere already."""
     documents = _table(spark, source, "documents").select("doc_id", "text")
     return without_repeated_lines(documents).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def document_phrases(spark: SparkSession, source: str) -> DataFrame:
+    """Per language: the 2,000 phrases of two to four words that hold together most."""
+    return mine_phrases(_table(spark, source, "documents"))
