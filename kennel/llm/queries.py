@@ -15,6 +15,7 @@ from kennel.llm.main_text import extract_main_text
 from kennel.llm.near_duplicates import near_duplicates
 from kennel.llm.phrases import mine_phrases
 from kennel.llm.piece_encoding import encode_documents, load_piece_model
+from kennel.llm.similar_sets import similar_documents
 from kennel.llm.token_counts import count_section_tokens, load_token_ranks, text_lines
 from kennel.llm.toxicity import learn_toxicity, score_toxicity
 from kennel.llm.vector_search import top_products, usable
@@ -102,3 +103,8 @@ def document_lines(spark: SparkSession, source: str) -> DataFrame:
 def document_phrases(spark: SparkSession, source: str) -> DataFrame:
     """Per language: the 2,000 phrases of two to four words that hold together most."""
     return mine_phrases(_table(spark, source, "documents"))
+
+
+def document_copies(spark: SparkSession, source: str) -> DataFrame:
+    """Per document: its group of documents that share four fifths of their runs of four words."""
+    return similar_documents(_table(spark, source, "documents"))
