@@ -5,9 +5,9 @@ only the low bits are kept, packed into a few longs: differing minima are counte
 operations, and the count is corrected for minima whose low bits agree by chance.
 Documents with a band of equal minima are candidates; a link needs the whole sets.
 
-A large group of near copies would have far too many pairs.  So each candidate is first
-compared with one hub of its bands; that usually joins the group.  Only documents that are
-then still apart from the main part of a band are compared with its other members.
+A large group of near copies would have far too many pairs.  So all candidates that bands
+connect form a group and are first compared with one of them, the hub; that usually joins
+most of the group.  Only documents that are then still apart are compared with all others.
 """
 
 from __future__ import annotations
@@ -29,6 +29,7 @@ from kennel.session import checkpoint_dir, scratch_path
 MINIMA = 128
 ROWS = 4  # minima in a band; of documents that are 0.8 similar, one pair in 20 million shares no band
 LOW_BITS = 4
+CELL = 8 << 20  # bytes of text on each side of a cell
 FACTORS = np.random.default_rng(7).integers(0, 1 << 63, MINIMA, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
@@ -120,25 +121,60 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> D
     return sides.select("a", "b", "one", "other").mapInArrow(compare, "a binary, b binary")
 
 
-def _hub_pairs(members: DataFrame, sets: DataFrame, least: float) -> DataFrame:
-    """Each set with the most similar hub of its bands."""
-    planes = lambda side: sets.select(F.col("set").alias(side), F.col("planes").alias(f"{side}_planes"))
-    pairs = members.where(F.col("set") != F.col("hub")).select(F.col("set").alias("a"), F.col("hub").alias("b")).distinct()
-    close = pairs.join(planes("a"), "a").join(planes("b"), "b").withColumn("estimate", estimated_similarity(F.col("a_planes"), F.col("b_planes")))
-    return close.where(F.col("estimate") >= least).groupBy("a").agg(F.max_by("b", F.struct("estimate", "b")).alias("b"))
-
-
-def _remaining_pairs(members: DataFrame, sets: DataFrame, links: DataFrame, least: float) -> DataFrame:
-    """Pairs of sets that share a band and may be similar, but are in different components of the links."""
-    components = connected_components(links, "a", "b").select(F.col("node").alias("set"), "component")
-    placed = members.select("band", "set").join(components, "set", "left").select("band", "set", F.coalesce("component", "set").alias("component"))
-    largest = placed.groupBy("band", "component").count().groupBy("band").agg(F.max_by("component", F.struct("count", "component")).alias("main"), F.count("*").alias("parts"))
-    apart = placed.join(largest.where(F.col("parts") > 1), "band").join(sets.select("set", "planes"), "set").select("band", "main", "component", "set", "planes")
-    a, b = apart.where(F.col("component") != F.col("main")).alias("a"), apart.alias("b")
-    once = (F.col("b.component") == F.col("b.main")) | (F.col("a.set") < F.col("b.set"))
-    close = estimated_similarity(F.col("a.planes"), F.col("b.planes")) >= least
-    met = a.join(b, (F.col("a.band") == F.col("b.band")) & (F.col("a.component") != F.col("b.component")) & once & close)
-    return met.select(F.least("a.set", "b.set").alias("a"), F.greatest("a.set", "b.set").alias("b")).distinct()
+def _hub_links(grouped: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
+    """Links between the sets of each group and the one that gave the group its name."""
+    hubs = grouped.where(F.col("set") == F.col("group")).select("group", F.col("planes").alias("hub_planes"))
+    near = estimated_similarity(F.col("planes"), F.col("hub_planes")) >= _least_estimate(percent / 100)
+    pairs = grouped.where(F.col("set") != F.col("group")).join(hubs, "group").where(near)
+    return _confirmed(pairs.select(F.col("set").alias("a"), F.col("group").alias("b")), texts, size, percent)
+
+
+def _links_of_cell(cell: pa.Table, size: int, percent: int) -> pa.Table:
+    """Links between the seekers and the others of a cell that join components not yet joined."""
+    sets, texts = cell["set"].to_pylist(), cell["text"].combine_chunks().cast(pa.binary())
+    components = np.unique(cell["component"].to_pylist(), return_inverse=True)[1]
+    hashes = [np.fromiter(map(xxhash.xxh64_intdigest, shingles(text.as_py(), size)), np.uint64) for text in texts]
+    sizes = np.array([len(found) for found in hashes])
+    seeking = cell["seeking"].to_numpy()
+    others = np.flatnonzero(~seeking)
+    owners = np.repeat(others, sizes[others])
+    listed = np.concatenate([hashes[i] for i in others]) if len(others) else np.zeros(0, np.uint64)
+    order = np.argsort(listed, kind="stable")
+    listed, owners = listed[order], owners[order]
+    links = []
+    for seeker in np.flatnonzero(seeking):
+        start, end = np.searchsorted(listed, hashes[seeker]), np.searchsorted(listed, hashes[seeker], "right")
+        places = np.repeat(start - np.cumsum(end - start) + (end - start), end - start) + np.arange((end - start).sum())
+        common = np.bincount(owners[places], minlength=len(sizes))
+        alike = (common > 0) & (100 * common >= percent * (sizes + sizes[seeker] - common))
+        for near in np.flatnonzero(alike):
+            if components[near] != components[seeker]:
+                links.append((sets[seeker], sets[near]))
+                components[components == components[near]] = components[seeker]
+    a, b = zip(*links) if links else ((), ())
+    return pa.table({"a": pa.array(a, pa.binary()), "b": pa.array(b, pa.binary())})
+
+
+def _remaining_links(grouped: DataFrame, texts: DataFrame, links: DataFrame, size: int, percent: int) -> DataFrame:
+    """Links between the sets of a group that its hub left apart, from comparing whole texts.
+
+    The largest component of a group needs no comparison within itself: the other sets seek
+    links, with it and with each other.  A group is cut into cells of bounded size, one for
+    each part of the seekers and each part of the group.
+    """
+    linked = links.select(F.col("a").alias("set"), F.col("b").alias("component"))
+    placed = texts.join(grouped.select("set", "group"), "set").join(linked, "set", "left").withColumn("component", F.coalesce("component", "set"))
+    parts = placed.groupBy("group", "component").agg(F.sum(F.octet_length("text")).alias("bytes"))
+    groups = parts.groupBy("group").agg(F.max_by("component", F.struct("bytes", "component")).alias("main"), F.max("bytes").alias("most"), F.sum("bytes").alias("all"), F.count("*").alias("parts"))
+    cells = groups.where(F.col("parts") > 1).select(
+        "group", "main", F.ceil(F.col("all") / CELL).cast("int").alias("columns"), F.ceil((F.col("all") - F.col("most")) / CELL).cast("int").alias("rows")
+    )
+    part = lambda count: F.pmod(F.xxhash64("set"), F.col(count)).cast("int")
+    every = lambda count: F.explode(F.sequence(F.lit(0), F.col(count) - 1))
+    apart = placed.join(cells, "group")
+    seekers = apart.where(F.col("component") != F.col("main")).select("group", part("rows").alias("row"), every("columns").alias("column"), "set", "component", "text", F.lit(True).alias("seeking"))
+    others = apart.select("group", every("rows").alias("row"), part("columns").alias("column"), "set", "component", "text", F.lit(False).alias("seeking"))
+    return seekers.unionByName(others).groupBy("group", "row", "column").applyInArrow(lambda cell: _links_of_cell(cell, size, percent), "a binary, b binary")
 
 
 def similar_documents(documents: DataFrame, *, key: str = "doc_id", text: str = "text", shingle: int = 4, percent: int = 80) -> DataFrame:
@@ -153,7 +189,6 @@ def similar_documents(documents: DataFrame, *, key: str = "doc_id", text: str =
     """
     spark = documents.sparkSession
     checkpoint_dir(spark)
-    least = _least_estimate(percent / 100)
     marked = _sketches(documents, key, text, shingle).checkpoint()
     sets = marked.where(F.col("n") > 0).groupBy("set").agg(
         F.min(F.struct("key", "version")).alias("source"), F.first("bands").alias("bands"), F.first("planes").alias("planes")
@@ -168,10 +203,10 @@ def similar_documents(documents: DataFrame, *, key: str = "doc_id", text: str =
     versions.join(sources, ["key", "version"]).select("set", "text").write.parquet(texts_path)
     texts = spark.read.parquet(texts_path)
 
-    tried = _hub_pairs(members, sets, least).checkpoint()
-    links = _confirmed(tried, texts, shingle, percent).checkpoint()
-    rest = _remaining_pairs(members, sets, links, least).join(tried.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")), ["a", "b"], "left_anti")
-    links = links.unionByName(_confirmed(rest, texts, shingle, percent))
+    groups = connected_components(members, "set", "hub").select(F.col("node").alias("set"), F.col("component").alias("group"))
+    grouped = sets.join(members.select("set").distinct(), "set").join(groups, "set", "left").select("set", "planes", F.coalesce("group", "set").alias("group")).checkpoint()
+    links = _hub_links(grouped, texts, shingle, percent).checkpoint()
+    links = links.unionByName(_remaining_links(grouped, texts, links, shingle, percent))
 
     components = connected_components(links, "a", "b").select(F.col("node").alias("set"), "component")
     reached = sets.join(components, "set", "left").select("set", F.coalesce("component", "set").alias("component"), "source.key")

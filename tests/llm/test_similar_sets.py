@@ -8,6 +8,7 @@ import re
 import numpy as np
 import pytest
 
+from kennel.llm import similar_sets
 from kennel.llm.similar_sets import shingles, similar_documents, sketch
 
 SCHEMA = "doc_id long, text string, n string, component_id string, `set` string"
@@ -50,7 +51,9 @@ def made_up_texts(dice: random.Random) -> list[str | None]:
     return texts + [texts[10], texts[10].upper(), texts[20]]
 
 
-def test_components_equal_those_of_all_pairs(spark):
+@pytest.mark.parametrize("cell", [similar_sets.CELL, 3000])
+def test_components_equal_those_of_all_pairs(spark, monkeypatch, cell):
+    monkeypatch.setattr(similar_sets, "CELL", cell)
     texts = made_up_texts(random.Random(2))
     random.Random(3).shuffle(texts)
     rows = list(enumerate(texts, 5))
