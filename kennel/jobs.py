@@ -8,12 +8,14 @@ result needs.
 
 from __future__ import annotations
 
+from hashlib import sha256
+
 from pyspark.sql import DataFrame, SparkSession
 
 from kennel.plans import checks, conform, customers, estimates, forecast, ingest, lifecycle, marts, reports, warehouse
 from kennel.plans.star import Star, build_dimension, build_star, sales_detail as _sales_detail, staged_countries
 from kennel.schemas import DIM_CUSTOMER, DIM_PRODUCT, DIM_SELLER, DIM_STORE, DIM_SUPPLIER, MARTS
-from kennel.session import checkpoint_dir, scratch_path
+from kennel.session import scratch_path
 from kennel.sources import jdbc
 from kennel.sources.staging import read_staging, read_table
 from kennel.sources.tables import TableStore, new_run_id
@@ -92,8 +94,12 @@ def marts_quality(spark: SparkSession, source: str) -> DataFrame:
     return marts.marts_quality(sales_totals(spark, source))
 
 
-def marts_seller(spark: SparkSession, source: str) -> DataFrame:
-    return marts.marts_seller(read_staging(spark, source))
+def marts_seller(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    """The seller mart, published in ``target`` in the order of its key."""
+    store, run_id = TableStore(spark, target or _target(spark, "sellers")), new_run_id()
+    store.write(run_id, "marts_seller", marts.marts_seller(read_staging(spark, source)), ("seller_id",))
+    store.commit(run_id)
+    return store.read("marts_seller")
 
 
 # -- reports ----------------------------------------------------------------
@@ -221,9 +227,15 @@ def customer_retention(spark: SparkSession, source: str) -> DataFrame:
     return customers.customer_retention(read_staging(spark, source))
 
 
-def conform_sale_keys(spark: SparkSession, source: str) -> DataFrame:
-    checkpoint_dir(spark)
-    return conform.conform_sale_keys(read_staging(spark, source))
+def conform_sale_keys(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    """Writes staging with one spelling per key, and the list of changed spellings; returns the former."""
+    store, run_id = TableStore(spark, target or _target(spark, "conformed")), new_run_id()
+    staging = read_staging(spark, source)
+    store.write(run_id, "changed_spellings", conform.changed_spellings(staging))
+    changes = store.read_runs("changed_spellings", [run_id])
+    store.write(run_id, "sale_records", conform.conform_sale_keys(staging, changes))
+    store.commit(run_id)
+    return store.read("sale_records")
 
 
 def customer_pet_profile(spark: SparkSession, source: str) -> DataFrame:
@@ -267,6 +279,11 @@ def _target(spark: SparkSession, what: str) -> str:
     return scratch_path(spark, "published", f"{what}-{new_run_id()}")
 
 
+def _standing_target(spark: SparkSession, source: str) -> str:
+    """The folder where this session keeps the warehouse of ``source`` when no other is named."""
+    return scratch_path(spark, "published", "warehouse-of-" + sha256(source.rstrip("/").encode()).hexdigest()[:16])
+
+
 def build_star_schema(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     return warehouse.build_star_schema(read_staging(spark, source), target or _target(spark, "star"))
 
@@ -283,7 +300,7 @@ def refresh_warehouse(spark: SparkSession, source: str, target: str | None = Non
 
 def mart_freshness(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """How current each published table is; publishes the warehouse first where there is none yet."""
-    target = target or _target(spark, "warehouse")
+    target = target or _standing_target(spark, source)
     if not TableStore(spark, target).has("fact_sales"):
         refresh_warehouse(spark, source, target)
     return warehouse.mart_freshness(spark, target)
@@ -305,6 +322,21 @@ def incremental_star_refresh(spark: SparkSession, source: str, target: str | Non
     )
 
 
+def load_csv_folder(spark: SparkSession, source: str, folder: str, target: str | None = None) -> DataFrame:
+    """Loads the sale CSV files of ``folder``; their rows behind the name of the file they came from."""
+    return warehouse.load_csv_folder(read_staging(spark, source), folder, target or _target(spark, "staging"))
+
+
+def incremental_mart_refresh(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    return warehouse.incremental_mart_refresh(
+        read_staging(spark, source), _landed(spark, source), target or _target(spark, "marts")
+    )
+
+
+def roll_back_refresh(spark: SparkSession, source: str, target: str, run_id: str | None = None) -> DataFrame:
+    return warehouse.roll_back_refresh(read_staging(spark, source), target, run_id)
+
+
 # -- planning ---------------------------------------------------------------
 
 def monthly_revenue_forecast(spark: SparkSession, source: str) -> DataFrame:

@@ -39,9 +39,9 @@ def _null_count(column: str) -> F.Column:
     return F.count_if(F.col(column).isNull()).cast("long")
 
 
-def check_not_null(staging: DataFrame) -> DataFrame:
-    """NULL counts for the required staging columns and surviving names (ten rules)."""
-    staged = staging.agg(*[_null_count(c).alias(c) for c in REQUIRED_STAGING]).select(
+def staged_nulls(staging: DataFrame) -> DataFrame:
+    """NULL counts for the required staging columns."""
+    return staging.agg(*[_null_count(c).alias(c) for c in REQUIRED_STAGING]).select(
         F.explode(
             F.array(
                 *[F.struct(F.lit("sale_records").alias("table_name"), F.lit(c).alias("column_name"), F.col(c).alias("violations"))
@@ -49,13 +49,22 @@ def check_not_null(staging: DataFrame) -> DataFrame:
             )
         ).alias("rule")
     ).select("rule.*")
-    survived = [
-        survivors(staging, spec).agg(_null_count(column).alias("violations")).select(
+
+
+def surviving_nulls(members: dict[str, DataFrame]) -> DataFrame:
+    """NULL counts for the names that ``members``, rows per dimension table, must carry."""
+    return _union([
+        members[spec.table].agg(_null_count(column).alias("violations")).select(
             F.lit(spec.table).alias("table_name"), F.lit(column).alias("column_name"), "violations"
         )
         for spec, column in REQUIRED_SURVIVORS
-    ]
-    return _union([staged, *survived])
+    ])
+
+
+def check_not_null(staging: DataFrame) -> DataFrame:
+    """NULL counts for the required staging columns and surviving names (ten rules)."""
+    members = {spec.table: survivors(staging, spec) for spec, _ in REQUIRED_SURVIVORS}
+    return staged_nulls(staging).unionByName(surviving_nulls(members))
 
 
 def check_unique(star: Star) -> DataFrame:

@@ -11,29 +11,28 @@ KEY_COLUMNS = tuple(column for spec in DIMENSIONS for column in spec.natural_key
 
 
 def changed_spellings(staging: DataFrame) -> DataFrame:
-    """The trimmed spellings that give way to another: ``column_name``, ``spelling``, ``new_spelling``, ``row_count``.
+    """The spellings that give way to another: ``column_name``, ``spelling``, ``new_spelling``, ``row_count``.
 
-    Of the spellings of a column that are equal in lower case, the one on most rows
-    stays, the smallest on a tie.
+    Outer spaces go first.  Of the spellings of a column that are then equal in lower
+    case, the one on most rows stays, the smallest on a tie.
     """
-    values = F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), F.trim(c).alias("spelling")) for c in KEY_COLUMNS]))
+    values = F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("spelling")) for c in KEY_COLUMNS]))
     counts = staging.select(values.alias("v")).select("v.*").where("spelling is not null")
     counts = counts.groupBy("column_name", "spelling").agg(F.count(F.lit(1)).alias("row_count"))
-    folded = counts.withColumn("folded", F.lower("spelling"))
-    kept = folded.groupBy("column_name", "folded").agg(
-        F.min(F.struct(-F.col("row_count"), "spelling"))["spelling"].alias("new_spelling")
-    )
-    return folded.join(kept, ["column_name", "folded"]).where("spelling <> new_spelling").select(
+    trimmed = counts.withColumn("trimmed", F.trim("spelling")).withColumn("folded", F.lower("trimmed"))
+    kept = trimmed.groupBy("column_name", "folded", "trimmed").agg(F.sum("row_count").alias("n"))
+    kept = kept.groupBy("column_name", "folded").agg(F.min(F.struct(-F.col("n"), "trimmed"))["trimmed"].alias("new_spelling"))
+    return trimmed.join(kept, ["column_name", "folded"]).where("spelling <> new_spelling").select(
         "column_name", "spelling", "new_spelling", "row_count"
     )
 
 
-def conform_sale_keys(staging: DataFrame) -> DataFrame:
-    """Every staged row, with outer spaces and rarer spellings of its natural keys replaced."""
-    changes = changed_spellings(staging).checkpoint()
+def conform_sale_keys(staging: DataFrame, changes: DataFrame | None = None) -> DataFrame:
+    """Every staged row, with its natural keys spelled as ``changes`` says; by default its own ``changed_spellings``."""
+    changes = changes or changed_spellings(staging).checkpoint()
     rows = staging
     for column in KEY_COLUMNS:
         new = changes.where(F.col("column_name") == column).select(F.col("spelling").alias("_old"), F.col("new_spelling").alias("_new"))
-        rows = rows.withColumn(column, F.trim(column)).join(new, F.col(column) == F.col("_old"), "left")
+        rows = rows.join(new, F.col(column) == F.col("_old"), "left")
         rows = rows.withColumn(column, F.coalesce("_new", column)).drop("_old", "_new")
     return rows.select(staging.columns)

@@ -19,19 +19,19 @@ Definitions kept on purpose:
 
 from __future__ import annotations
 
-from functools import cached_property
+from functools import cached_property, reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kennel.functions import as_double, growth_pct, ratio
 from kennel.operators import flag_extremes, flag_top_n, join_group_totals, pearson_columns
 from kennel.plans.star import Star, build_dimension, resolved_fact
-from kennel.schemas import DIM_CUSTOMER, DIM_PRODUCT, DIM_SELLER, DIM_STORE, DIM_SUPPLIER
+from kennel.schemas import DIM_CUSTOMER, DIM_PRODUCT, DIM_SELLER, DIM_STORE, DIM_SUPPLIER, DIMENSIONS
 from kennel.session import checkpoint_dir
 
-_LEVEL_COLUMNS = ("product_id", "customer_id", "store_id", "supplier_id", "year", "month")
-_LEVELS: dict[str, tuple[str, ...]] = {
+LEVEL_COLUMNS = ("product_id", "customer_id", "store_id", "supplier_id", "year", "month")
+LEVELS: dict[str, tuple[str, ...]] = {
     "product": ("product_id",),
     "customer": ("customer_id",),
     "store": ("store_id",),
@@ -42,8 +42,8 @@ _LEVELS: dict[str, tuple[str, ...]] = {
 
 def _grouping_id(level: tuple[str, ...]) -> int:
     # Bit i (from the left) is set when column i is not part of the grouping set.
-    n = len(_LEVEL_COLUMNS)
-    return sum(1 << (n - 1 - i) for i, c in enumerate(_LEVEL_COLUMNS) if c not in level)
+    n = len(LEVEL_COLUMNS)
+    return sum(1 << (n - 1 - i) for i, c in enumerate(LEVEL_COLUMNS) if c not in level)
 
 
 def _measures() -> list:
@@ -70,7 +70,7 @@ class SalesTotals:
     def _fact(self) -> DataFrame:
         fact = resolved_fact(self.star)
         return fact.select(
-            *[c for c in _LEVEL_COLUMNS if c not in ("year", "month")],
+            *[c for c in LEVEL_COLUMNS if c not in ("year", "month")],
             F.year("sale_date").alias("year"),
             F.month("sale_date").alias("month"),
             "sale_quantity",
@@ -80,20 +80,31 @@ class SalesTotals:
     @cached_property
     def _all_levels(self) -> DataFrame:
         checkpoint_dir(self._fact.sparkSession)
-        sets = [list(cols) for cols in _LEVELS.values()]
-        rolled = self._fact.groupingSets(sets, *_LEVEL_COLUMNS).agg(
+        sets = [list(cols) for cols in LEVELS.values()]
+        rolled = self._fact.groupingSets(sets, *LEVEL_COLUMNS).agg(
             *_measures(), F.grouping_id().alias("_kn_level")
         )
         return rolled.checkpoint(eager=True)
 
     def level(self, name: str) -> DataFrame:
-        cols = _LEVELS[name]
+        cols = LEVELS[name]
         if self.shared:
             rows = self._all_levels.where(F.col("_kn_level") == _grouping_id(cols))
             return rows.select(*cols, "revenue", "quantity", "orders")
         return self._fact.groupBy(*cols).agg(*_measures())
 
 
+def keyed_sales(staging: DataFrame) -> DataFrame:
+    """``staging``, or a query failure on a row that no star can hold: one without id or a natural key.
+
+    The check is a filter, so it runs whichever columns a mart goes on to read.
+    """
+    keys = ["id", *[c for spec in DIMENSIONS for c in spec.natural_key]]
+    missing = reduce(Column.__or__, [F.col(c).isNull() for c in keys])
+    failure = F.raise_error(F.lit(f"NULL in one of {', '.join(keys)}: the star cannot be built"))
+    return staging.where(F.when(missing, failure.cast("boolean")).otherwise(F.lit(True)))
+
+
 class StagedDimensions:
     """The dimensions of the star that staged rows give, each built when first asked for."""
 
@@ -121,22 +132,25 @@ class StagedTotals(SalesTotals):
     """The same totals for a single mart, straight from the staged rows.
 
     Rows are summed by natural key, and only the sums meet the dimensions the
-    mart needs; no fact is built.
+    mart needs; no fact is built.  A row whose id or any natural key is NULL fails
+    the query, as it fails the fact, also where the mart doesn't show that key.
+    ``dimensions`` replaces those that the rows themselves give.
     """
 
-    def __init__(self, staging: DataFrame):
-        super().__init__(StagedDimensions(staging))
+    def __init__(self, staging: DataFrame, dimensions=None):
+        super().__init__(dimensions or StagedDimensions(staging))
+        self.staging = staging
 
     def level(self, name: str) -> DataFrame:
-        sales = self.star.staging
+        sales = keyed_sales(self.staging)
         if name == "month":
             return sales.groupBy(F.year("sale_date").alias("year"), F.month("sale_date").alias("month")).agg(*_measures())
-        specs = [spec for spec in (DIM_PRODUCT, DIM_CUSTOMER, DIM_STORE, DIM_SUPPLIER) if spec.key in _LEVELS[name]]
+        specs = [spec for spec in (DIM_PRODUCT, DIM_CUSTOMER, DIM_STORE, DIM_SUPPLIER) if spec.key in LEVELS[name]]
         totals = sales.groupBy(*[c for spec in specs for c in spec.natural_key]).agg(*_measures())
         for spec in specs:
             keys = getattr(self.star, spec.table).select(spec.key, *spec.natural_key)
             totals = totals.join(keys, list(spec.natural_key))
-        return totals.select(*_LEVELS[name], "revenue", "quantity", "orders")
+        return totals.select(*LEVELS[name], "revenue", "quantity", "orders")
 
 
 def _totals(star: Star | SalesTotals) -> SalesTotals:

@@ -129,8 +129,20 @@ def v_country(star: Star) -> DataFrame:
 
 
 def staged_countries(staging: DataFrame) -> DataFrame:
-    """``v_country`` of the star that ``staging`` gives, without numbering any dimension."""
-    return _countries({spec: checked_survivors(staging, spec) for spec in COUNTRY_COLUMNS})
+    """``v_country`` of the star that ``staging`` gives, without numbering any dimension.
+
+    The country itself carries the checks of its dimension: a check in a column that
+    nobody reads would be optimized away.
+    """
+    return _countries({spec: _checked_country(staging, spec) for spec in COUNTRY_COLUMNS})
+
+
+def _checked_country(staging: DataFrame, spec: DimensionSpec) -> DataFrame:
+    country = F.col(COUNTRY_COLUMNS[spec])
+    for column in (*spec.natural_key, *spec.required):
+        message = F.lit(f"NULL {column} in {spec.table}: the star cannot be built")
+        country = F.when(F.col(column).isNull(), F.raise_error(message)).otherwise(country)
+    return survivors(staging, spec).select(country.alias(COUNTRY_COLUMNS[spec]))
 
 
 def _countries(dimensions: dict[DimensionSpec, DataFrame]) -> DataFrame:

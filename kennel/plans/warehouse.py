@@ -14,8 +14,10 @@ from pyspark.sql import functions as F
 from kennel.plans import checks, marts
 from kennel.plans.incremental import star_delta
 from kennel.plans.ingest import accepted_rows, audit_files, parsed_once
+from kennel.plans.mart_state import MEMBER_DIMENSIONS, TOTALS_TABLE, KeptTotals, MartState, extended, members_table, state_of
 from kennel.plans.star import Star, build_star, v_country
 from kennel.schemas import MARTS, STAGING_NAMES, STAR_TABLES
+from kennel.sources.landed import read_csv_folder
 from kennel.sources.tables import TableStore, new_run_id
 
 STAR_SORT_KEYS = {
@@ -26,6 +28,7 @@ STAR_SORT_KEYS = {
     "dim_product": ("product_id",),
     "fact_sales": ("sale_id",),
 }
+PUBLISHED = (*STAR_TABLES, "v_country", *[name for name, _, _ in MARTS])
 STAGING_TABLE = "sale_records"
 LANDED_FILES = "landed_files"
 REJECTED_RECORDS = "rejected_records"
@@ -68,13 +71,21 @@ def _write_star(store: TableStore, run_id: str, star: Star) -> dict[str, int]:
     }
 
 
-def _write_marts(store: TableStore, run_id: str, star: Star) -> dict[str, int]:
-    totals = marts.SalesTotals(star, shared=True)
+def _write_marts(store: TableStore, run_id: str, totals: marts.SalesTotals) -> dict[str, int]:
     return {
         name: store.write(run_id, name, marts.MART_BUILDERS[name](totals), key) for name, key, _ in MARTS
     }
 
 
+def _mart_report(store: TableStore) -> DataFrame:
+    counts = store.row_counts()
+    rows = [
+        (name, counts[name], store.read(name).agg(F.sum(revenue).alias("r")).first().r)
+        for name, _, revenue in MARTS
+    ]
+    return store.spark.createDataFrame(rows, "mart_name string, row_count bigint, revenue_total double")
+
+
 def build_star_schema(staging: DataFrame, target: str) -> DataFrame:
     """Validate, build and publish the five dimensions and the fact as one set.
 
@@ -96,23 +107,18 @@ def build_marts(staging: DataFrame, target: str) -> DataFrame:
     Returns ``mart_name``, ``row_count`` and ``revenue_total``, the sum of the
     mart's revenue column as published.
     """
-    spark = staging.sparkSession
     run_id = new_run_id()
-    store = TableStore(spark, target)
+    store = TableStore(staging.sparkSession, target)
     star = validated_star(staging)
-    counts = _write_marts(store, run_id, star)
+    _write_marts(store, run_id, marts.SalesTotals(star, shared=True))
     store.commit(run_id)
-    totals = []
-    for name, _, revenue in MARTS:
-        value = store.read(name).agg(F.sum(revenue).alias("r")).first().r
-        totals.append((name, counts[name], value))
-    return spark.createDataFrame(totals, "mart_name string, row_count bigint, revenue_total double")
+    return _mart_report(store)
 
 
 def _publish_all(store: TableStore, run_id: str, star: Star) -> dict[str, int]:
     counts = _write_star(store, run_id, star)
     counts["v_country"] = store.write(run_id, "v_country", v_country(star), ("country",))
-    counts.update(_write_marts(store, run_id, star))
+    counts.update(_write_marts(store, run_id, marts.SalesTotals(star, shared=True)))
     store.commit(run_id)
     return counts
 
@@ -145,24 +151,46 @@ class _Load:
         self.current = current_staging(staging, store.root)
         if store.has(LANDED_FILES):
             records = records.join(store.read(LANDED_FILES).select("file_name"), "file_name", "left_anti")
+        self.is_empty = records.isEmpty()
         parsed = parsed_once(records)
         # Materialized so that no check of the star build is evaluated on records
         # of rejected files (filters may be pushed below the acceptance join).
-        self.batch = accepted_rows(parsed).select(*STAGING_NAMES).checkpoint(eager=True)
+        self.rows = accepted_rows(parsed).select("file_name", *STAGING_NAMES).checkpoint(eager=True)
+        self.batch = self.rows.drop("file_name")
         self.files = audit_files(records, parsed)
         self.rejected = parsed.where(F.col("reason").isNotNull()).select("file_name", "record_no", "arrived_at", "reason")
 
+    def unseen(self, commit: int) -> DataFrame:
+        """The rows of this load, and those that earlier loads staged after ``commit``."""
+        parts = self.store.added_since(STAGING_TABLE, commit)
+        if not parts:
+            return self.batch
+        return self.batch.unionByName(self.store.read_runs(STAGING_TABLE, parts).select(*STAGING_NAMES))
+
     def write(self, run_id: str) -> None:
         """Add the accepted rows to staging, and each file's verdict and bad records to their tables.
 
-        The first load copies the staging table it starts from; later ones only append.
+        The first load also copies the staging table it starts from; no later one does.
         """
-        if self.store.has(STAGING_TABLE):
-            self.store.write(run_id, STAGING_TABLE, self.batch, mode="append")
-        else:
-            self.store.write(run_id, STAGING_TABLE, self.current.unionByName(self.batch))
-        self.store.write(run_id, LANDED_FILES, self.files.withColumn("run_id", F.lit(run_id)), ("file_name",), "append")
+        if not self.store.has(STAGING_TABLE):
+            self.store.write(run_id, STAGING_TABLE, self.current, mode="base")
+        self.store.write(run_id, STAGING_TABLE, self.batch, mode="append")
         self.store.write(run_id, REJECTED_RECORDS, self.rejected, ("file_name", "record_no"), "append")
+        self.store.write(run_id, LANDED_FILES, self.files.withColumn("run_id", F.lit(run_id)), ("file_name",), "append")
+
+
+def load_csv_folder(staging: DataFrame, folder: str, target: str) -> DataFrame:
+    """Append the sale CSV files of ``folder`` to the staging table in ``target``.
+
+    Files are judged as ``append_sale_batch`` does: whole or not at all, each name once,
+    with its verdict, row count and bad records kept in ``target``.  Returns the loaded
+    rows behind the ``file_name`` they came from.
+    """
+    store, run_id = TableStore(staging.sparkSession, target), new_run_id()
+    load = _Load(store, staging, read_csv_folder(staging.sparkSession, folder))
+    load.write(run_id)
+    store.commit(run_id)
+    return load.rows
 
 
 def append_sale_batch(staging: DataFrame, records: DataFrame, target: str) -> DataFrame:
@@ -201,20 +229,28 @@ def incremental_star_refresh(staging: DataFrame, records: DataFrame, target: str
     """Add the sales of new landed files to the star published in ``target``.
 
     Known members keep their keys, and no published row is rewritten: new members and
-    sales are appended, together with the staging rows they come from.  Where ``target``
-    holds no star yet, that of the current staging is published first.  Returns per star
-    table ``table_name``, ``existing_rows``, ``added_rows`` and ``row_count``.
+    sales are appended, together with the staging rows they come from, and ``v_country``
+    follows.  Rows that other loads staged since the star was published are added too.
+    Where ``target`` holds no star yet, or staging was replaced since, that of the current
+    staging is published first.  Returns per star table ``table_name``, ``existing_rows``,
+    ``added_rows`` and ``row_count``.
     """
     spark = staging.sparkSession
     store, run_id = TableStore(spark, target), new_run_id()
-    if not store.has("fact_sales"):
+    if not store.has("fact_sales") or store.replaced_since(STAGING_TABLE, store.changed_at("fact_sales")):
         build_star_schema(current_staging(staging, target), target)
+        store = TableStore(spark, target)
     load = _Load(store, staging, records)
-    require_clean("check_not_null", checks.check_not_null(load.batch))
-    existing = {name: store.published_rows(name) for name in STAR_TABLES}
-    added = star_delta(Star(**{name: store.read(name) for name in STAR_TABLES}), load.batch).added
+    rows = load.unseen(store.changed_at("fact_sales"))
+    require_clean("check_not_null", checks.staged_nulls(rows))
+    existing = store.row_counts()
+    star = Star(**{name: store.read(name) for name in STAR_TABLES})
+    added = star_delta(star, rows).added
+    require_clean("check_not_null", checks.surviving_nulls(added))
     load.write(run_id)
     counts = {name: store.write(run_id, name, added[name], STAR_SORT_KEYS[name], "append", True) for name in STAR_TABLES}
+    grown = {name: df.unionByName(store.read_runs(name, [run_id])) for name, df in star.tables().items()}
+    store.write(run_id, "v_country", v_country(Star(**grown)), ("country",))
     store.commit(run_id)
     return spark.createDataFrame(
         [(name, existing[name], counts[name], existing[name] + counts[name]) for name in STAR_TABLES],
@@ -222,7 +258,85 @@ def incremental_star_refresh(staging: DataFrame, records: DataFrame, target: str
     )
 
 
+def _kept_state(store: TableStore) -> MartState | None:
+    """What the published marts were made of, if the run that published them kept it."""
+    if not store.has(TOTALS_TABLE) or store.changed_at(TOTALS_TABLE) != store.changed_at(MARTS[0][0]):
+        return None
+    return MartState({s.table: store.read(members_table(s)) for s in MEMBER_DIMENSIONS}, store.read(TOTALS_TABLE))
+
+
+def incremental_mart_refresh(staging: DataFrame, records: DataFrame, target: str) -> DataFrame:
+    """Bring the six marts in ``target`` up to date with new landed files.
+
+    The marts then equal those of the appended staging, but known customers, products,
+    stores and suppliers keep their keys and new ones get the numbers after the largest.
+    Only rows staged since the marts were published are read, and added to the totals kept
+    from then.  Staging is read whole only where there are no such totals: the first time,
+    after a full rebuild of the marts, or after staging itself was replaced.  A file judged
+    before adds nothing.  When a check fails nothing changes.  Returns what ``build_marts``
+    does.
+    """
+    store, run_id = TableStore(staging.sparkSession, target), new_run_id()
+    load = _Load(store, staging, records)
+    published = store.changed_at(MARTS[0][0])
+    state, rows = _kept_state(store), load.unseen(published)
+    if published and load.is_empty and store.changed_at(STAGING_TABLE) <= published:
+        return _mart_report(store)
+    if store.replaced_since(STAGING_TABLE, published):
+        rows = load.current.unionByName(load.batch)
+        require_clean("check_not_null", checks.staged_nulls(rows))
+        state = state_of(rows, state and state.members)
+    else:
+        if state is None:
+            # Numbering the rows behind the published marts again gives the same keys.
+            behind = store.parts_until(STAGING_TABLE, published)
+            earlier = store.read_runs(STAGING_TABLE, behind).select(*STAGING_NAMES) if behind else load.current
+            require_clean("check_not_null", checks.staged_nulls(earlier))
+            state = state_of(earlier)
+        require_clean("check_not_null", checks.staged_nulls(rows))
+        state = extended(state, rows)
+    require_clean("check_not_null", checks.surviving_nulls(state.members))
+    load.write(run_id)
+    for name, table in state.tables().items():
+        store.write(run_id, name, table)
+    written = {name: store.read_runs(name, [run_id]) for name in state.tables()}
+    members = {s.table: written[members_table(s)] for s in MEMBER_DIMENSIONS}
+    _write_marts(store, run_id, KeptTotals(MartState(members, written[TOTALS_TABLE])))
+    store.commit(run_id)
+    return _mart_report(store)
+
+
+class NothingToRestore(RuntimeError):
+    """There is no earlier publication to go back to; nothing was changed."""
+
+
+def roll_back_refresh(staging: DataFrame, target: str, run_id: str | None = None) -> DataFrame:
+    """Make the previous publication of the warehouse in ``target`` current again.
+
+    Staging, star and marts go back together, and the files loaded since count as never
+    loaded.  ``run_id`` names the publication to go back to (see ``mart_freshness``).
+    Without it the newest one is undone; asked again right after that, the job changes
+    nothing, so a stopped run can simply be started again.  Returns ``table_name`` and
+    ``row_count``, staging first; ``staging`` is the table as it was before any load.
+    """
+    store = TableStore(staging.sparkSession, target)
+    publications = {row.commit: row.run_id for row in store.commits() if row.table_name in PUBLISHED}
+    numbers = sorted(publications)
+    if run_id is not None:
+        earlier = [n for n in numbers if publications[n] == run_id]
+        if not earlier:
+            raise NothingToRestore(f"{target} holds no publication {run_id}")
+    else:
+        earlier = numbers[-1:] if store.just_restored() else numbers[-2:-1]
+        if not earlier:
+            raise NothingToRestore(f"{target} holds no earlier publication")
+    if max(row.commit for row in store.commits()) > earlier[0]:
+        store.restore(new_run_id(), earlier[0])
+    counts = store.row_counts()
+    staged = counts[STAGING_TABLE] if STAGING_TABLE in counts else staging.count()
+    return _counts_frame(store.spark, {STAGING_TABLE: staged, **{name: counts[name] for name in PUBLISHED if name in counts}})
+
+
 def mart_freshness(spark: SparkSession, target: str) -> DataFrame:
     """Which run published each table of the warehouse in ``target``, when, and how many rows it holds."""
-    tables = [*STAR_TABLES, "v_country", *[name for name, _, _ in MARTS]]
-    return TableStore(spark, target).freshness().where(F.col("table_name").isin(tables))
+    return TableStore(spark, target).freshness().where(F.col("table_name").isin(*PUBLISHED))

@@ -20,7 +20,7 @@ Load rules:
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -87,19 +87,76 @@ def type_fields(parsed: DataFrame, keep) -> DataFrame:
     return parsed.select(*keep, *typed, reason.alias("reason"))
 
 
-def read_csv_files(spark, paths) -> DataFrame:
-    """Read sale CSV files (one header line each) by the same load rules.
+# A quoted field where a field may start, up to its closing quote (group 2) or the end of the line.
+_QUOTED_FIELD = r'(^|,)"[^"]*+(?:""[^"]*+)*+("|\z)'
 
-    Quoted fields may span lines, so every file is read by one task.  Returns
-    ``file_name`` (the file's path), ``arrived_at`` (its modification time),
-    the 50 typed staging columns and ``reason``; the CSV reader gives no record
-    positions.
+
+def _ends_open(line: Column) -> Column:
+    """Whether ``line``, begun outside quotes, ends inside a quoted field."""
+    return F.array_contains(F.regexp_extract_all(line, F.lit(_QUOTED_FIELD), F.lit(2)), "").cast("int")
+
+
+def read_csv_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """The records of every file in ``folder``, as landed records.
+
+    Returns ``file_name`` as the file is named, ``arrived_at`` (its modification time),
+    ``record_no`` (0 is the header) and ``record``, its text without the closing line
+    feed.  Blank lines outside quotes are records of their own; a record whose quoted
+    field never closes is NULL, and the rest of its file belongs to it.
+
+    Files are read line by line and large ones in blocks by several tasks.  Whether a line
+    starts inside quotes depends on all lines before it, so every line is summed up as what
+    it does to that state: keep it, flip it, or set it.  These effects add up within each
+    block, then over the blocks of a file, one row each.
     """
-    raw = spark.read.schema(_RAW_SCHEMA).options(header=True, multiLine=True, **_CSV_OPTIONS).csv(paths)
-    fields = [F.col(f.name) for f in _RAW_SCHEMA.fields]
-    parsed = raw.select(
-        F.col("_metadata.file_path").alias("file_name"),
+    where = ["file_path", "block"]
+    lines = spark.read.option("lineSep", "\n").text(folder).select(
+        F.col("_metadata.file_path").alias("file_path"),
+        # The reader gives names in URL form, in which a plus sign stands for itself.
+        F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B"))).alias("file_name"),
         F.col("_metadata.file_modification_time").alias("arrived_at"),
-        F.struct(*fields).alias("_raw"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("line_no"),
+        "value",
+        _ends_open(F.col("value")).alias("from_outside"),
+        _ends_open(F.concat(F.lit('"'), "value")).alias("from_inside"),
+    )
+    so_far = Window.partitionBy(*where).orderBy("line_no")
+    flips = F.sum(F.when(F.col("from_outside") > F.col("from_inside"), 1).otherwise(0)).over(so_far)
+    # The state set by a line, with the flips up to that line taken out again.
+    base = F.when(F.col("from_outside") == F.col("from_inside"), (F.col("from_outside") + F.col("flips")) % 2)
+    lines = lines.withColumn("flips", flips).withColumn("base", F.last(base, ignorenulls=True).over(so_far))
+    after = (F.coalesce("base", "block_open") + F.col("flips")) % 2
+
+    blocks = lines.groupBy(*where).agg(F.max_by(F.struct("flips", "base"), "line_no").alias("end")).select(*where, "end.*")
+    in_file = Window.partitionBy("file_path").orderBy("block")
+    earlier = in_file.rowsBetween(Window.unboundedPreceding, -1)
+    blocks = blocks.withColumn("total", F.sum("flips").over(in_file))
+    set_to = F.when(F.col("base").isNotNull(), (F.col("base") + F.col("flips") + F.col("total")) % 2)
+    state = (F.coalesce(F.last(set_to, ignorenulls=True).over(earlier), F.lit(0)) + F.coalesce(F.sum("flips").over(earlier), F.lit(0))) % 2
+    opened = lines.join(blocks.select(*where, state.alias("block_open")), where).withColumn("after", after)
+    before = F.coalesce(F.lag("after").over(so_far), "block_open")
+    opened = opened.withColumn("starts", 1 - before)
+    counted = opened.withColumn("nth", F.sum("starts").over(so_far))
+    totals = counted.groupBy(*where).agg(F.max("nth").alias("starts"), F.max_by("after", "line_no").alias("open_end"))
+    last_block = Window.partitionBy("file_path").orderBy(F.col("block").desc())
+    whole = Window.partitionBy("file_path")
+    totals = totals.select(
+        *where,
+        F.coalesce(F.sum("starts").over(earlier), F.lit(0)).alias("offset"),
+        F.sum("starts").over(whole).alias("records"),
+        F.first("open_end").over(last_block).alias("unclosed"),
+    )
+    numbered = counted.join(totals, where).withColumn("record_no", F.col("offset") + F.col("nth") - 1)
+    # A field left open would gather the rest of its file in one row; only its first line is kept.
+    endless = (F.col("unclosed") == 1) & (F.col("record_no") == F.col("records") - 1)
+    return (
+        numbered.where(~endless | (F.col("starts") == 1))
+        .withColumn("value", F.when(~endless, F.col("value")))
+        .groupBy("file_path", "file_name", "arrived_at", F.col("record_no").cast("int").alias("record_no"))
+        .agg(F.sort_array(F.collect_list(F.struct("block", "line_no", "value"))).alias("lines"))
+        .select(
+            "file_name", "arrived_at", "record_no",
+            F.when(F.col("lines")[0]["value"].isNotNull(), F.array_join("lines.value", "\n")).alias("record"),
+        )
     )
-    return type_fields(parsed, ("file_name", "arrived_at"))

@@ -2,9 +2,14 @@
 
 from __future__ import annotations
 
-from kennel.plans.checks import check_foreign_key
-from kennel.plans.star import Star
+import pytest
+from pyspark.sql import functions as F
+
+from kennel.plans import marts
+from kennel.plans.checks import check_foreign_key, check_unique
+from kennel.plans.star import Star, build_star, staged_countries
 from kennel.schemas import DIMENSIONS
+from kennel.sources.staging import read_staging
 
 
 def test_foreign_key_counts_orphan_fact_rows(spark):
@@ -27,3 +32,31 @@ def test_foreign_key_counts_orphan_fact_rows(spark):
         "supplier_id": ("dim_supplier", 0),
         "product_id": ("dim_product", 0),
     }
+
+
+def test_unique_counts_repeated_keys(spark):
+    dims = {
+        spec.table: spark.createDataFrame([(1, "a"), (2, "a"), (2, "b")], f"{spec.key} bigint, {spec.natural_key[0]} string")
+        for spec in DIMENSIONS
+    }
+    star = Star(fact_sales=spark.createDataFrame([(1,), (5,), (5,), (5,)], "sale_id bigint"), **dims)
+    assert [r.violations for r in check_unique(star).collect()] == [1] * 10
+
+
+@pytest.mark.parametrize("missing", ["customer_email", "store_name"])
+def test_a_missing_key_or_name_fails_the_countries(spark, data_dir, missing):
+    staging = read_staging(spark, f"{data_dir}/sf0.001")
+    with pytest.raises(Exception, match=f"NULL {missing}"):
+        staged_countries(staging.withColumn(missing, F.lit(None).cast("string"))).collect()
+
+
+@pytest.mark.parametrize("missing", ["customer_email", "seller_email", "id"])
+@pytest.mark.parametrize("mart", ["marts_product", "marts_time"])
+def test_a_missing_key_fails_every_mart_and_the_star(spark, data_dir, mart, missing):
+    staging = read_staging(spark, f"{data_dir}/sf0.001")
+    first = F.col("id") == staging.agg(F.max("id")).scalar()
+    broken = staging.withColumn(missing, F.when(~first, F.col(missing)))
+    with pytest.raises(Exception, match="the star cannot be built"):
+        marts.MART_BUILDERS[mart](marts.StagedTotals(broken)).collect()
+    with pytest.raises(Exception, match="the star cannot be built"):
+        build_star(broken).fact_sales.collect()

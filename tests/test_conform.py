@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from kennel.plans.conform import KEY_COLUMNS, conform_sale_keys
+from kennel.plans.conform import KEY_COLUMNS, changed_spellings, conform_sale_keys
 
 
 def test_rarer_spellings_and_outer_spaces_give_way(spark):
@@ -19,3 +19,7 @@ def test_rarer_spellings_and_outer_spaces_give_way(spark):
     # Of the two spellings with an accent, the smaller in binary order stays.
     assert found == ["Bowl"] * 4 + ["Été"] * 2 + ["Ete", "", None]
     assert sorted(map(repr, conform_sale_keys(once).collect())) == sorted(map(repr, once.collect()))
+    changed = changed_spellings(rows).where("column_name = 'product_name'")
+    assert {(r.spelling, r.new_spelling, r.row_count) for r in changed.collect()} == {
+        ("Bowl ", "Bowl", 1), ("bowl", "Bowl", 1), ("BOWL", "Bowl", 1), ("été", "Été", 1), ("  ", "", 1),
+    }

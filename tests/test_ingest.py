@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 from collections import Counter
 from decimal import Decimal
 
@@ -12,8 +13,10 @@ from pyspark.sql import functions as F
 
 from csv_reference import load
 from kennel.plans import ingest
-from kennel.plans.warehouse import append_sale_batch
-from kennel.schemas import STAGING_NAMES
+from kennel.plans.warehouse import append_sale_batch, load_csv_folder
+from kennel.schemas import STAGING_NAMES, STAGING_SCHEMA
+from kennel.sources.landed import parse_records, read_csv_folder
+from kennel.sources.tables import TableStore
 
 HEADER = ",".join(STAGING_NAMES)
 
@@ -136,9 +139,6 @@ def test_append_keeps_every_row(spark, data_dir, scratch):
 
 def test_csv_files_round_trip(spark, data_dir, scratch):
     import csv
-    import os
-
-    from kennel.sources.landed import read_csv_files
 
     staging = spark.read.parquet(f"{data_dir}/sf0.001/sale_records.parquet").select(*STAGING_NAMES)
     rows = staging.collect()
@@ -151,8 +151,75 @@ def test_csv_files_round_trip(spark, data_dir, scratch):
             writer.writerow(STAGING_NAMES)
             for row in rows[part::3]:
                 writer.writerow([None if v is None else str(v) for v in row])
-    back = read_csv_files(spark, f"{scratch}/csv")
+    back = parse_records(read_csv_folder(spark, f"{scratch}/csv"))
     assert back.where("reason IS NOT NULL").count() == 0
     assert back.select("file_name").distinct().count() == 3
     got = Counter(map(repr, back.select(*STAGING_NAMES).collect()))
     assert got == Counter(map(repr, rows))
+
+
+def _split(text: str) -> list:
+    """Records of a CSV file read character by character; None for one whose quoted field never closes."""
+    records, start, inside, at_field_start, i = [], 0, False, True, 0
+    while i < len(text):
+        c = text[i]
+        if inside:
+            if c == '"' and text[i + 1 : i + 2] == '"':
+                i += 1
+            elif c == '"':
+                inside = False
+        elif c == "\n":
+            records.append(text[start:i])
+            start, at_field_start = i + 1, True
+            i += 1
+            continue
+        elif c == '"' and at_field_start:
+            inside = True
+        at_field_start = not inside and c == ","
+        i += 1
+    return records + ([None if inside else text[start:]] if start < len(text) else [])
+
+
+@pytest.mark.parametrize("block", ["40b", "64m"])
+def test_records_of_csv_files_end_outside_quotes(spark, scratch, block):
+    # Made-up files, each a case of its own; small blocks cut them in many places.
+    files = {
+        "sales (1).csv": 'h1,h2\n1,"two\nlines, one ""word"""\n2,"a\n\nb",c\n' * 9,
+        "blank line.csv": "h\n\n1\n \n2\n",
+        "no%20end.csv": 'h\n1,"open\n' + "2,x\n" * 40,
+        "mark in text.csv": 'h\n5" pipe,1\n6,"x"\n7" pipe, "a" ,\n8\n',
+        "last line.csv": 'h\n1,"é\r\n"\n2',
+        "header+1.csv": "h\n",
+    }
+    folder = f"{scratch}/csv"
+    os.makedirs(folder)
+    for name, text in files.items():
+        with open(f"{folder}/{name}", "w", encoding="utf-8", newline="") as out:
+            out.write(text)
+    spark.conf.set("spark.sql.files.maxPartitionBytes", block)
+    try:
+        found = {(r.file_name, r.record_no): r.record for r in read_csv_folder(spark, folder).collect()}
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert found == {(name, i): record for name, text in files.items() for i, record in enumerate(_split(text))}
+
+
+def test_a_csv_folder_loads_whole_files_once(spark, scratch):
+    good = _record(_good_fields(product_description="two\nlines"), quoted=("product_description",))
+    files = {"a.csv": [good, good], "a (1).csv": [good, good], "blank.csv": [good, ""], "open.csv": [good, good + ',"']}
+    folder = f"{scratch}/csv"
+    os.makedirs(folder)
+    for name, records in files.items():
+        with open(f"{folder}/{name}", "w", newline="") as out:
+            out.write("".join(record + "\n" for record in [HEADER, *records]))
+    staging = spark.createDataFrame([], STAGING_SCHEMA)
+    loaded = load_csv_folder(staging, folder, f"{scratch}/w")
+    assert Counter(r.file_name for r in loaded.collect()) == {"a.csv": 2, "a (1).csv": 2}
+    assert loaded.columns == ["file_name", *STAGING_NAMES]
+    assert load_csv_folder(staging, folder, f"{scratch}/w").isEmpty()
+    store = TableStore(spark, f"{scratch}/w")
+    assert store.read("sale_records").count() == 4
+    assert {(r.file_name, r.record_no) for r in store.read("rejected_records").collect()} == {("blank.csv", 2), ("open.csv", 2)}
+    assert {r.file_name: r.loaded_rows for r in store.read("landed_files").collect()} == {
+        "a.csv": 2, "a (1).csv": 2, "blank.csv": 0, "open.csv": 0,
+    }

@@ -5,11 +5,11 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from kennel.plans import warehouse
+from kennel.plans import mart_state, warehouse
 from kennel.plans.ingest import ingest_sale_files
 from kennel.schemas import MARTS, STAR_TABLES
 from kennel.sources.staging import read_staging
-from kennel.sources.tables import TableStore
+from kennel.sources.tables import CompetingRun, TableStore
 
 PUBLISHED = (*STAR_TABLES, "v_country", *[m for m, _, _ in MARTS])
 
@@ -104,3 +104,82 @@ def test_marts_publish_sorted_by_key(spark, data_dir, scratch):
     for name, key, _ in MARTS:
         rows = [tuple(r) for r in store.read(name).select(*key).collect()]
         assert rows == sorted(rows, key=lambda t: tuple((v is not None, v) for v in t))
+
+
+def _without_keys(store: TableStore, name: str, key: tuple) -> list:
+    # Flags of the top rows may fall on other rows of equal rank when keys differ.
+    df = store.read(name)
+    return sorted(
+        repr([round(v, 6) if isinstance(v, float) else v for v in row])
+        for row in df.drop(*[c for c in df.columns if c.endswith("_id") or c.startswith("is_top")]).collect()
+    )
+
+
+def test_marts_follow_new_files_and_keep_known_keys(spark, data_dir, scratch):
+    source = f"{data_dir}/sf0.001"
+    staging = read_staging(spark, source)
+    records = spark.read.parquet(f"{source}/sale_csv_records.parquet").checkpoint()
+    names = sorted(r.file_name for r in records.select("file_name").distinct().collect())
+    target = f"{scratch}/marts"
+    warehouse.build_marts(staging, target)
+    store = TableStore(spark, target)
+    customers = ["customer_id", "customer_first_name", "customer_last_name"]
+    before = {tuple(r) for r in store.read("marts_customer").select(customers).collect()}
+    # One load that the marts don't follow at once, then one that they do, then all files.
+    warehouse.append_sale_batch(staging, records.where(F.col("file_name") == names[0]), target)
+    warehouse.incremental_mart_refresh(staging, records.where(F.col("file_name").isin(names[:2])), target)
+    report = warehouse.incremental_mart_refresh(staging, records, target)
+    warehouse.build_marts(warehouse.current_staging(staging, target), f"{scratch}/rebuilt")
+    rebuilt = TableStore(spark, f"{scratch}/rebuilt")
+    for name, key, _ in MARTS:
+        assert _without_keys(store, name, key) == _without_keys(rebuilt, name, key), name
+    after = store.read("marts_customer")
+    assert after.select("customer_id").distinct().count() == after.count()
+    known = {tuple(r)[0] for r in after.select("customer_id").collect()}
+    assert {key for key, *_ in before} <= known
+    commit = store.last_commit()
+    assert warehouse.incremental_mart_refresh(staging, records, target).collect() == report.collect()
+    assert store.last_commit() == commit
+
+
+def test_a_new_row_can_replace_a_survivor_but_not_its_key(spark, data_dir, scratch):
+    staging = read_staging(spark, f"{data_dir}/sf0.001").checkpoint()
+    first = staging.orderBy("customer_email").limit(1)
+    state = mart_state.state_of(staging)
+    email = first.first().customer_email
+    # Made up: an earlier id makes this row the survivor, and a new e-mail sorts before all.
+    new = first.withColumn("id", F.lit(-1).cast("long")).withColumn("customer_country", F.lit("Nowhere"))
+    grown = mart_state.extended(state, new.unionByName(new.withColumn("customer_email", F.lit("!new"))))
+    old = {r.customer_email: r.customer_id for r in state.members["dim_customer"].collect()}
+    now = {r.customer_email: (r.customer_id, r.customer_country) for r in grown.members["dim_customer"].collect()}
+    assert now[email] == (old[email], "Nowhere")
+    assert now["!new"] == (len(old) + 1, "Nowhere")
+
+
+def test_going_back_restores_staging_star_and_marts_and_frees_the_files(spark, data_dir, scratch):
+    source = f"{data_dir}/sf0.001"
+    staging = read_staging(spark, source)
+    records = spark.read.parquet(f"{source}/sale_csv_records.parquet")
+    warehouse.refresh_warehouse(staging, scratch)
+    store = TableStore(spark, scratch)
+    before = _snapshot(store)
+    with pytest.raises(warehouse.NothingToRestore):
+        warehouse.roll_back_refresh(staging, scratch)
+    assert _snapshot(store) == before
+    loaded = {tuple(r) for r in warehouse.load_and_refresh(staging, records, scratch).collect()}
+    for _ in range(2):
+        report = {r.table_name: r.row_count for r in warehouse.roll_back_refresh(staging, scratch).collect()}
+        assert report == {"sale_records": staging.count(), **{name: len(rows) for name, rows in before.items()}}
+        assert _snapshot(store) == before
+    assert not store.has("landed_files")
+    assert {tuple(r) for r in warehouse.load_and_refresh(staging, records, scratch).collect()} == loaded
+
+
+def test_a_run_overtaken_by_another_publishes_nothing(spark, scratch):
+    one, other = TableStore(spark, scratch), TableStore(spark, scratch)
+    one.write("one", "t", spark.range(1))
+    other.write("other", "t", spark.range(2))
+    other.commit("other")
+    with pytest.raises(CompetingRun):
+        one.commit("one")
+    assert TableStore(spark, scratch).published_rows("t") == 2
