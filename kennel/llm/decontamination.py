@@ -10,6 +10,7 @@ from __future__ import annotations
 import re
 from collections import defaultdict
 from collections.abc import Callable, Iterator
+from functools import reduce
 
 import pyarrow as pa
 from pyspark import Broadcast
@@ -178,6 +179,18 @@ def contamination(
     )
 
 
+def without_spans(text: bytes, spans: list[Span]) -> bytes:
+    """The text without the given words; a line break beside a passage stays."""
+    places = [match.span() for match in re.finditer(rb"[^ ]+", text.translate(WORD_BYTES))]
+    kept, reached = [], 0
+    for start, end in spans:
+        kept.append(text[reached : places[start][0]])
+        reached = places[end][0] if end < len(places) else len(text)
+        if b"\n" in text[places[end - 1][1] : reached]:
+            kept.append(b"\n")
+    return b"".join([*kept, text[reached:]])
+
+
 def cut_passages(text: bytes, finder: PassageFinder, max_share: float) -> bytes | None:
     """The text without the words that windows cover, or None if they were over ``max_share`` of its words.
 
@@ -190,17 +203,44 @@ def cut_passages(text: bytes, finder: PassageFinder, max_share: float) -> bytes
         removed += sum(end - start for start, end in spans)
         if removed > max_share * total:
             return None
-        places = [match.span() for match in re.finditer(rb"[^ ]+", text.translate(WORD_BYTES))]
-        kept, reached = [], 0
-        for start, end in spans:
-            kept.append(text[reached : places[start][0]])
-            reached = places[end][0] if end < len(places) else len(text)
-            if b"\n" in text[places[end - 1][1] : reached]:
-                kept.append(b"\n")
-        text = b"".join([*kept, text[reached:]])
+        text = without_spans(text, spans)
     return text
 
 
+def _cut_in_groups(documents: DataFrame, finders: list[Broadcast], text: str, max_share: float) -> DataFrame:
+    """``cut_passages`` with more items than one finder holds: all groups search a text before it is cut.
+
+    Texts that were cut are searched once more by all groups, until none has a passage left.
+    """
+    fresh = [F.lit(0).cast("long").alias("n_words"), F.lit(0).cast("long").alias("n_hit"),
+             F.array().cast("array<int>").alias("spans"), F.array().cast("array<string>").alias("items")]
+    rows = documents.select(
+        F.struct(*[F.col(f"`{name}`") for name in documents.columns]).alias("row"), F.col(text).alias("text"),
+        F.lit(0).cast("long").alias("removed"), F.lit(None).cast("long").alias("total"), *fresh)
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = [
+                without_spans(content.as_py(), [*zip(flat[::2], flat[1::2])])
+                for content, flat in zip(batch.column("text").cast(pa.binary()), batch.column("spans").to_pylist())]
+            columns = dict(zip(batch.schema.names, batch.columns)) | {"text": pa.array(texts, pa.binary()).cast(pa.string())}
+            yield pa.RecordBatch.from_pydict(columns)
+
+    clean = []
+    while True:
+        for finder in finders:
+            rows = rows.mapInArrow(_marking(finder), rows.schema).checkpoint()
+        clean.append(rows.where("n_hit = 0").select("row", "text"))
+        total = F.coalesce("total", "n_words")
+        rows = rows.where("n_hit > 0").withColumns({"removed": F.col("removed") + F.col("n_hit"), "total": total})
+        rows = rows.where(F.col("removed") <= max_share * F.col("total"))
+        rows = rows.mapInArrow(cut, rows.schema).select("row", "text", "removed", "total", *fresh).checkpoint()
+        if rows.isEmpty():
+            break
+    whole = reduce(DataFrame.unionByName, clean)
+    return whole.select(*[F.col("text").alias(name) if name == text else F.col("row")[name].alias(name) for name in documents.columns])
+
+
 def decontaminate(
     documents: DataFrame, items: DataFrame, *, text: str = "text", item_id: str = "item_id", item_text: str = "text",
     width: int = 10, max_share: float = 0.5, max_words: int = 200_000,
@@ -208,26 +248,23 @@ def decontaminate(
     """The documents with every window of a test item cut out of their text.
 
     Documents with more than ``max_share`` of their words in such windows are dropped.
-    All columns stay as they are but for the text; null and empty texts are kept.
+    All columns stay as they are but for the text; null and empty texts are kept.  Test
+    sets of more than ``max_words`` words are searched for in groups, with the same result.
     """
     context = documents.sparkSession.sparkContext
+    finders = [context.broadcast(finder) for finder in _finders(items, item_id, item_text, width, max_words)]
+    if len(finders) > 1:
+        checkpoint_dir(documents.sparkSession)
+        return _cut_in_groups(documents, finders, text, max_share)
     place = documents.columns.index(text)
 
-    def cutting(finder: Broadcast) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-        def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                old = [value.as_py() for value in batch.column(place).cast(pa.binary())]
-                new = [value and cut_passages(value, finder.value, max_share) for value in old]
-                columns = batch.columns
-                columns[place] = pa.array(new, pa.binary()).cast(pa.string())
-                whole = pa.RecordBatch.from_arrays(columns, batch.schema.names)
-                yield whole.filter(pa.array([after is not None or before is None for before, after in zip(old, new)], pa.bool_()))
-
-        return cut
-
-    for number, finder in enumerate(_finders(items, item_id, item_text, width, max_words)):
-        if number:
-            checkpoint_dir(documents.sparkSession)
-            documents = documents.checkpoint()
-        documents = documents.mapInArrow(cutting(context.broadcast(finder)), documents.schema)
-    return documents
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            old = [value.as_py() for value in batch.column(place).cast(pa.binary())]
+            new = [value and cut_passages(value, finders[0].value, max_share) for value in old]
+            columns = batch.columns
+            columns[place] = pa.array(new, pa.binary()).cast(pa.string())
+            whole = pa.RecordBatch.from_arrays(columns, batch.schema.names)
+            yield whole.filter(pa.array([after is not None or before is None for before, after in zip(old, new)], pa.bool_()))
+
+    return documents.mapInArrow(cut, documents.schema)

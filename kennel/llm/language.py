@@ -75,14 +75,14 @@ class LanguageParser:
 def learn_languages(
     labelled: DataFrame, *, text: str = "text", language: str = "lang", texts: int = 300, characters: int = 40_000
 ) -> LanguageParser:
-    """Fits a parser on about ``texts`` labelled texts of each language, picked by a hash of the text.
+    """Fits a parser on about ``texts`` different texts of each language, picked by a hash of the text.
 
     From these it keeps each language's commonest words, ``characters`` long together,
     so that no language has more to quote from than another.  Rows without text or
     language are left out.
     """
     labelled = labelled.select(F.col(text).alias("text"), F.col(language).alias("language")).dropna()
-    counts = {row["language"]: row["count"] for row in labelled.groupBy("language").count().collect()}
+    counts = {row["language"]: row["count"] for row in labelled.groupBy("language").agg(F.approx_count_distinct("text").alias("count")).collect()}
     if not counts:
         return LanguageParser({})
     share = F.create_map(*(F.lit(x) for name, count in counts.items() for x in (name, texts / count)))

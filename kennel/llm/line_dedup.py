@@ -1,6 +1,6 @@
 """Removes lines that repeat, word for word or nearly, anywhere in a corpus.
 
-Lines are compared without case, marks and the values of digits.  Equal lines share a
+Lines are compared without case and marks.  Equal lines share a
 hash; nearly equal ones share some of the runs of words that have the smallest hashes,
 and count as the same line if few edits of letters turn one into the other.
 """
@@ -23,8 +23,8 @@ from pyspark.sql import types as T
 from kennel.llm.components import connected_components
 from kennel.session import checkpoint_dir, scratch_path
 
-# Lower-cases A-Z, turns digits into 0 and all other ASCII marks into spaces.
-LINE_BYTES = bytes(b if b >= 0x80 or chr(b).isalpha() else 0x30 if chr(b).isdigit() else 0x20 for b in range(256)).lower()
+# Lower-cases A-Z and turns ASCII marks into spaces.
+LINE_BYTES = bytes(b if b >= 0x80 or chr(b).isalnum() else 0x20 for b in range(256)).lower()
 KEYS = 8  # shared runs of words by which a line is looked up
 FAR = 24  # bits in which the sketches of similar lines may differ
 COMMON = 0.33  # share of distinct words that similar lines have in common at least
@@ -288,10 +288,14 @@ def without_repeated_lines(documents: DataFrame, *, key: str = "doc_id", text: s
     """The documents without their repeated lines; those that consist of such lines only are left out.
 
     All other columns stay as they are, and so do null texts and texts without words.
+    Rows with the same key but other texts are documents of their own; those with the same
+    text are one document, and all stay or go.
     """
-    repeated = repeated_lines(documents, key=key, text=text, similarity=similarity).where(F.size("places") > 0)
+    row = F.when(F.col(key).isNotNull(), F.struct(F.col(key).alias("key"), F.xxhash64(text).alias("text")))
+    rows = documents.select(row.alias("__row"), text)
+    repeated = repeated_lines(rows, key="__row", text=text, similarity=similarity).where(F.size("places") > 0)
     others = [column for column in documents.columns if column != text]
-    marks = repeated.select(F.col(key).alias("__key"), F.when(F.size("places") < F.col("n_lines"), F.col("places")).alias("__places"), F.lit(True).alias("__marked"))
-    joined = documents.join(marks, documents[key] == marks["__key"], "left").where("__marked is null or __places is not null")
+    marks = repeated.select(F.col("__row").alias("__key"), F.when(F.size("places") < F.col("n_lines"), F.col("places")).alias("__places"), F.lit(True).alias("__marked"))
+    joined = documents.join(marks, row == F.col("__key"), "left").where("__marked is null or __places is not null")
     schema = T.StructType([documents.schema[text], *(documents.schema[column] for column in others)])
     return joined.select(text, *others, "__places").mapInArrow(_without, schema).select(documents.columns)

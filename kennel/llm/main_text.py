@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 # Elements whose content is never shown as text.
-UNSEEN = frozenset("script style template noscript head title svg iframe object math".split())
+UNSEEN = frozenset("script style template noscript head title svg iframe object annotation annotation-xml".split())
 # Elements that begin and end a block of text; all others run on within it.
 BLOCKS = frozenset(
     "address article aside blockquote body button caption dd details dialog div dl dt fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6"
@@ -26,9 +26,13 @@ BLOCKS = frozenset(
 )
 # Elements that hold something other than the article, and names of classes and ids that say so.
 ASIDE = frozenset("nav header footer aside form button select textarea menu dialog fieldset".split())
-ASIDE_NAME = re.compile(
-    r"(?:^|[\s_-])(?:ads?|adverts?|advertisement|banner|breadcrumbs?|comments?|consent|cookies?|disclaimer|footer|header|menu|modal|nav|navbar|navigation"
-    r"|newsletter|notice|popup|promo|promotion|related|replies|reply|share|sharing|sidebar|signup|social|sponsored|subscribe|widget)(?:$|[\s_-])", re.I)
+ASIDE_WORDS = (
+    "ads?|adverts?|advertisement|banner|breadcrumbs?|comments?|consent|cookies?|disclaimer|footer|header|menu|modal|nav|navbar|navigation"
+    "|newsletter|notice|popup|promo|promotion|related|replies|reply|share|sharing|sidebar|signup|social|sponsored|subscribe|widget")
+ASIDE_NAME = re.compile(rf"(?:^|[\s_-])(?:{ASIDE_WORDS})(?:$|[\s_-])", re.I)
+# Inside an article an id is mostly its section's title, as in "related-work"; these name a part of the page all the same.
+ASIDE_ID = re.compile(
+    rf"(?:^|[\s_-])(?:{ASIDE_WORDS})(?:[\s_-](?:area|articles?|bar|box|buttons?|container|form|links?|list|posts?|section|stories|wrapper))?$", re.I)
 ARTICLE = frozenset(("article", "main"))
 HEAD_PARTS = frozenset("html head title base link meta style script noscript template".split())  # all others end the head
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -85,9 +89,12 @@ class _BlockReader(HTMLParser):
             self._text.append(" ")
         if tag in VOID or tag in ("p", "html", "body"):
             return
-        aside = bool(self._aside and self._aside[-1]) or tag in ASIDE or any(name == "hidden" for name, _ in attributes)
-        names = " ".join(value for name, value in attributes if value and name in ("class", "id", "role"))
-        named = tag != "main" and bool(names and ASIDE_NAME.search(names))
+        around = self._open[-1][1] if self._open else BODY
+        own_header = tag == "header" and around == INSIDE  # it holds the article's title
+        aside = bool(self._aside and self._aside[-1]) or tag in ASIDE and not own_header or any(name == "hidden" for name, _ in attributes)
+        named = tag != "main" and any(
+            value and (ASIDE_ID if name == "id" and around == INSIDE else ASIDE_NAME).search(value)
+            for name, value in attributes if name in ("class", "id", "role"))
         first = not self._has_article and (not self._has_main or any(name == "main" for name, _ in self._open))
         if not aside and not named and (tag == "main" or tag == "article" and first):
             self._enter_article()
@@ -161,13 +168,17 @@ LABELLED_PAGES = (
     ((5, 5, BESIDE, 0), (6, 0, INSIDE, 1), (40, 12, INSIDE, 1), (30, 0, INSIDE, 1), (5, 5, INSIDE, 1), (7, 7, INSIDE, 1), (4, 4, INSIDE, 1), (20, 9, INSIDE, 1), (2, 0, INSIDE, 1), (30, 6, INSIDE, 1), (3, 0, INSIDE, 1), (25, 5, INSIDE, 1), (1, 0, INSIDE, 1), (6, 6, BESIDE, 0)),
     ((5, 5, BODY, 0), (6, 6, BODY, 0), (7, 0, BODY, 1), (40, 8, BODY, 1), (30, 0, BODY, 1), (24, 9, BODY, 1), (18, 0, BODY, 1), (50, 20, BODY, 1), (17, 11, BODY, 1), (40, 0, BODY, 1), (30, 19, BODY, 1), (12, 1, BODY, 1), (5, 5, BODY, 0), (6, 6, BODY, 0)),
     ((3, 3, BODY, 0), (8, 8, BODY, 0), (5, 0, BODY, 1), (22, 7, BODY, 1), (16, 6, BODY, 1), (28, 3, BODY, 1), (9, 0, BODY, 1), (33, 11, BODY, 1), (4, 4, BODY, 0), (9, 8, BODY, 0)),
-    ((25, 0, BODY, 1),), ((4, 0, BODY, 1),), ((4, 4, BODY, 0),), ((10, 0, BODY, 1), (12, 0, BODY, 1)),
+    # Short paragraphs after one with links, before a short heading, and at the end.
+    ((5, 5, BESIDE, 0), (6, 0, INSIDE, 1), (30, 4, INSIDE, 1), (8, 0, INSIDE, 1), (1, 0, INSIDE, 1), (25, 3, INSIDE, 1), (5, 0, INSIDE, 1), (3, 3, BESIDE, 0)),
+    ((7, 0, INSIDE, 1), (22, 2, INSIDE, 1), (3, 0, INSIDE, 1), (2, 0, INSIDE, 1), (12, 12, INSIDE, 1), (9, 0, INSIDE, 1), (1, 0, INSIDE, 1), (4, 4, INSIDE, 1), (2, 1, INSIDE, 1)),
+    ((2, 2, BODY, 0), (3, 3, BODY, 0), (6, 0, BODY, 1), (40, 6, BODY, 1), (10, 0, BODY, 1), (2, 0, BODY, 1), (35, 5, BODY, 1), (9, 0, BODY, 1), (2, 2, BODY, 0), (3, 3, BODY, 0)),
+    ((25, 0, BODY, 1),), ((4, 0, BODY, 1),), ((1, 0, BODY, 1),), ((4, 4, BODY, 0),), ((10, 0, BODY, 1), (12, 0, BODY, 1)),
 )
 
 Tree = bool | tuple[int, float, "Tree", "Tree"]
 
 
-def fit_tree(rows: list[tuple[float, ...]], labels: list[bool], depth: int = 5) -> Tree:
+def fit_tree(rows: list[tuple[float, ...]], labels: list[bool], depth: int = 6) -> Tree:
     """A decision tree by Gini impurity: a label, or (column, limit, tree up to the limit, tree above it)."""
     share = sum(labels) / len(labels)
     if depth == 0 or share in (0, 1):
@@ -191,9 +202,14 @@ def fit_tree(rows: list[tuple[float, ...]], labels: list[bool], depth: int = 5)
 
 
 def fit_to_pages(pages: tuple = LABELLED_PAGES) -> Tree:
-    """The tree that tells the main blocks of labelled pages from the others."""
+    """The tree that tells the main blocks of labelled pages from the others.
+
+    It also learns each page without a marked article as if all of it lay in one, where
+    everything is main text.
+    """
     rows, labels = [], []
-    for page in pages:
+    inside = [[(words, linked, INSIDE, 1) for words, linked, *_ in page] for page in pages if all(part == BODY for *_, part, _ in page)]
+    for page in [*pages, *inside]:
         rows += describe([Block("", words, linked, part) for words, linked, part, _ in page])
         labels += [bool(main) for *_, main in page]
     return fit_tree(rows, labels)

@@ -12,12 +12,14 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # How byte-level BPE vocabularies of this format split a text before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+LONG_SPACE = regex.compile(r"\s{100000}")
 RULES = ("start", "end", "largest")
 
 
@@ -41,7 +43,11 @@ class TokenRanks:
             import tiktoken
 
             self._encoding = tiktoken.Encoding("ranks", pat_str=self.pattern, mergeable_ranks=self.ranks, special_tokens={})
-        return np.cumsum(self.sizes[self._encoding.encode_ordinary(text)])
+        if not LONG_SPACE.search(text):
+            return np.cumsum(self.sizes[self._encoding.encode_ordinary(text)])
+        # The encoder's own splitter gives up on such runs; another splits the text alike.
+        pieces = regex.findall(self.pattern, text)
+        return np.cumsum(self.sizes[[token for piece in pieces for token in self._encoding._encode_single_piece(piece)]])
 
 
 def load_token_ranks(path: str) -> TokenRanks:
@@ -105,4 +111,4 @@ def count_section_tokens(documents: DataFrame, sections: Column, ranks: TokenRan
 
 def text_lines(text: str) -> Column:
     """The lines of a text column, each with its line end, for ``count_section_tokens``."""
-    return F.split(text, r"(?<=\n)(?=.|\n)")
+    return F.split(text, r"(?<=\n)(?!\z)")

@@ -30,6 +30,7 @@ STANDS_FOR = {
 SUBSTITUTED, MASKED, DROPPED, DRAWN, MARKED, SEPARATED = 1.0, 3.0, 9.0, 0.5, 0.5, 2.0
 SPACED_OUT = re.compile(r"(?<![^\W_])[^\W_](?:[\s._*~-]{1,2}[^\W_]){2,}(?![^\W_])")
 MASK_RUN = re.compile(r"[*#]{9,}")  # a line or a blank, not letters that could be told
+PLAIN_START = re.compile("[a-z]*")  # letters that stand for themselves
 DRAWN_OUT = re.compile(r"([a-z])\1\1+")
 AROUND = "\"'.,;:?%&*#$!()[]{}<>|=-_~/\\+"  # marks beside a word that belong to no letter
 PREFIXES = range(3, 9)
@@ -75,10 +76,18 @@ class Deobfuscator:
         pairs = triples.sum(axis=0) + 0.1
         backed_off = pairs / pairs.sum(axis=1, keepdims=True)
         smoothed = triples + 20 * backed_off
-        self.costs = (-np.log(smoothed / smoothed.sum(axis=2, keepdims=True))).tolist()
+        self.costs = -np.log(smoothed / smoothed.sum(axis=2, keepdims=True))
+        self.ending = self.costs[:, :, 0].copy()
+        self.ending[:, 0] = 0
+        self.costs[:, 0, 0] = np.inf  # a space after a space is no further symbol
+        self._known: dict[str, str] = {}
+        self._readings: dict[str, tuple[np.ndarray, np.ndarray, np.ndarray]] = {}
+
+    def __getstate__(self) -> dict:
+        return self.__dict__ | {"_known": {}, "_readings": {}}
 
     @staticmethod
-    def _readings(character: str) -> list[tuple[str, float]]:
+    def readings(character: str) -> list[tuple[str, float]]:
         """What a character may stand for, and at what cost; the empty string stands for nothing.
 
         A capital is a drawn-out letter, which may be meant twice or once.
@@ -89,36 +98,53 @@ class Deobfuscator:
         cost = MASKED if len(letters) > 2 else SUBSTITUTED
         return [*((letter, cost) for letter in letters), *([("", DROPPED), (" ", DROPPED)] if character.isalnum() else [("", MARKED), (" ", SEPARATED)])]
 
+    def _options(self, character: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The symbols a character may add, the cost of each after every two symbols, and of adding none after each last one."""
+        if character not in self._readings:
+            costs = dict(self.readings(character))
+            unread = np.full(len(LETTERS), costs.pop("", np.inf))
+            unread[0] = min(unread[0], costs.get(" ", np.inf))
+            symbols = np.array([LETTERS.index(c) for c in costs], np.intp)
+            self._readings[character] = symbols, self.costs[:, :, symbols] + np.array([*costs.values()]), unread
+        return self._readings[character]
+
     def decode(self, disguised: str) -> str:
-        """The likeliest reading of a folded string, as words with single spaces between."""
-        best: dict[tuple[int, int], tuple[float, tuple | None]] = {(0, 0): (0.0, None)}  # cost, and (letters before, last letter)
-        for character in DRAWN_OUT.sub(lambda run: run[1] + run[1].upper(), MASK_RUN.sub(" ", disguised)):
-            after: dict[tuple[int, int], tuple[float, tuple | None]] = {}
-            for letter, cost in self._readings(character):
-                symbol = LETTERS.index(letter) if letter else -1
-                for (first, second), (total, read) in best.items():
-                    if symbol < 0 or symbol == second == 0:
-                        state, worth = (first, second), total + cost
-                    else:
-                        state, worth = (second, symbol), total + cost + self.costs[first][second][symbol]
-                    if state not in after or worth < after[state][0]:
-                        after[state] = (worth, (read, letter) if letter else read)
-            best = after
-        ended = ((total + (self.costs[first][second][0] if second else 0), read) for (first, second), (total, read) in best.items())
-        read, letters = min(ended, key=lambda end: end[0])[1], []
-        while read:
-            read, letter = read
-            letters.append(letter)
-        return " ".join("".join(reversed(letters)).split())
+        """The likeliest reading of a folded string, as words with single spaces between.
+
+        ``totals[a, b]`` is the cost of the best reading so far that ends in the symbols a and b.
+        """
+        written = DRAWN_OUT.sub(lambda run: run[1] + run[1].upper(), MASK_RUN.sub(" ", disguised))
+        plain = PLAIN_START.match(written)[0]
+        totals = np.full((len(LETTERS), len(LETTERS)), np.inf)
+        totals[tuple(LETTERS.index(c) for c in f"  {plain}"[-2:])] = 0
+        steps = []
+        for character in written[len(plain) :]:
+            symbols, costs, unread = options = self._options(character)
+            steps.append((totals, options))
+            after = totals + unread
+            if len(symbols):
+                after[:, symbols] = np.minimum(after[:, symbols], (totals[:, :, None] + costs).min(axis=0))
+            totals = after
+        first, second = divmod(int((totals + self.ending).argmin()), len(LETTERS))
+        letters = []
+        for before, (symbols, costs, unread) in reversed(steps):
+            for way in np.flatnonzero(symbols == second):
+                ways = before[:, first] + costs[:, first, way]
+                if ways.min() < before[first, second] + unread[second]:
+                    letters.append(LETTERS[second])
+                    first, second = int(ways.argmin()), first
+        return " ".join((plain + "".join(reversed(letters))).split())
 
     def restore(self, word: str) -> str:
         """The folded word without marks around it, read as a lattice if it looks disguised."""
         word = fold(word).lstrip(AROUND.replace("$", "")).rstrip("".join(mark for mark in AROUND if mark not in STANDS_FOR))
-        if word.isalpha():
-            return self.decode(word) if DRAWN_OUT.search(word) and word.isascii() else word
-        if any(c.isalpha() for c in word):
-            return self.decode(word)
-        return word
+        if word.isalpha() and not (DRAWN_OUT.search(word) and word.isascii()) or not any(c.isalpha() for c in word):
+            return word
+        if word not in self._known:
+            if len(self._known) >= REMEMBERED_WORDS:
+                self._known.clear()
+            self._known[word] = self.decode(word)
+        return self._known[word]
 
 
 class ToxicityModel:

@@ -58,3 +58,14 @@ def test_sides_that_form_a_passage_after_cutting_are_cut_too():
     text = " ".join([*halves[:5], *"k l m n o p q r s t".split(), *halves[5:], *["z"] * 60]).encode()
     finder = PassageFinder([("1", words_of(ITEM.encode())), ("2", b"k l m n o p q r s t".split())], 10)
     assert words_of(cut_passages(text, finder, 0.5)) == [b"z"] * 60
+
+
+def test_one_group_of_items_and_many_give_the_same_documents(spark):
+    dice = random.Random(8)
+    some = lambda n: " ".join(dice.choice(["a", "b", "c"]) for _ in range(n))
+    items = [(i, some(dice.choice([3, 5, 12]))) for i in range(12)]
+    rows = [(i, " ".join([some(dice.randrange(9)), *["x y z"] * dice.randrange(6), some(dice.randrange(9))]), "clash") for i in range(60)] + [(60, None, None), (61, "", None)]
+    documents, tests = spark.createDataFrame(rows, "doc_id long, text string, spans string"), spark.createDataFrame(items, "item_id long, text string")
+    whole = sorted(map(tuple, decontaminate(documents, tests).collect()))
+    assert 0 < len(whole) < len(rows)
+    assert sorted(map(tuple, decontaminate(documents, tests, max_words=4).collect())) == whole

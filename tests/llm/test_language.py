@@ -60,3 +60,8 @@ def test_held_out_documents_are_recognised(spark, data_dir):
     held = document_languages(spark, f"{data_dir}/sf0.01").where("held_out").join(documents, "doc_id")
     right, total = held.where("lang = lang_pred").count(), held.count()
     assert total > 200 and right >= 0.98 * total
+
+
+def test_languages_of_much_copied_texts_are_learned(spark):
+    rows = [(i, f"{chr(97 + n % 26)}{chr(97 + n // 26)}o ban lo", f"l{n:02}", None) for n in range(40) for i in range(400)]
+    assert learn_languages(spark.createDataFrame(rows, SCHEMA)).languages == [f"l{n:02}" for n in range(40)]

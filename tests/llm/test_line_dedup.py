@@ -94,3 +94,10 @@ def test_edits_equal_those_of_the_full_table():
             count = plain_edits(left, other)
             assert edits(left, other) == count
             assert similar(left, other, 0.8) == (10 * count <= 2 * max(len(left), len(other)))
+
+
+def test_numbers_that_differ_and_repeated_keys_keep_their_lines(spark):
+    rows = [(1, "2019 1200 345\nfirst of its own kind here"), (2, "2024 9876 111"), (3, "the very same line of words"),
+            (4, "the very same line of words"), (4, "something that stands nowhere else")]
+    got = without_repeated_lines(spark.createDataFrame(rows, "doc_id int, text string")).collect()
+    assert sorted(map(tuple, got)) == [*rows[:3], rows[4]]

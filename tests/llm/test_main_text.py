@@ -5,7 +5,7 @@ from __future__ import annotations
 import html as entities
 import re
 
-from kennel.llm.main_text import extract_main_text, fit_to_pages, main_text
+from kennel.llm.main_text import INSIDE, extract_main_text, fit_to_pages, is_main, main_text
 
 TREE = fit_to_pages()
 LONG = "Words that make a paragraph long enough to be told from a menu by their mere number of twenty or more."
@@ -65,3 +65,18 @@ def test_sample_pages_give_their_articles(spark, data_dir):
         article = re.search(r"<article>(.*)</article>", row["html"], re.S)[1]
         blocks = (entities.unescape(re.sub(r"<[^>]+>", " ", part)).split() for part in re.split(r"</?(?:p|h1)>", article))
         assert got[row["page_id"]] == "\n".join(" ".join(words) for words in blocks if words)
+
+
+def test_every_block_of_a_marked_article_stays():
+    sizes = [(1, 0), (1, 1), (2, 0), (5, 0), (5, 5), (9, 3), (12, 12), (14, 0), (30, 3), (45, 0), (45, 5), (100, 40)]
+    for around in [(0, 0.0), *((words, linked / words) for words, linked in sizes)]:
+        for after in [(0, 0.0), *((words, linked / words) for words, linked in sizes)]:
+            for words, linked in sizes:
+                assert is_main(TREE, (*around, words, linked / words, *after, INSIDE)), (around, words, linked, after)
+
+
+def test_parts_of_an_article_that_look_like_something_else():
+    # Made-up sections: the first ones belong to the article, the others are beside it.
+    page = f"""<article><header><h1>Title</h1></header><section id="related-work"><h2>Related work</h2><p>{LONG} <a href="/a">See</a></p><p>So it is.</p></section>
+      <p>Let <math><mi>x</mi><annotation>no</annotation></math> be one.</p><section id="comments"><p>{LONG}</p></section><div class="related-posts">{LONG}</div></article>"""
+    assert main_text(page, TREE).split("\n") == ["Title", "Related work", f"{LONG} See", "So it is.", "Let x be one."]

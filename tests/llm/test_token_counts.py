@@ -37,3 +37,19 @@ def test_fields_of_a_record(spark):
     assert [tuple(row) for row in count_section_tokens(rows, F.array("a", "b", "c"), ranks, key="id").orderBy("section").collect()] == [
         (1, 0, 9, 2), (1, 1, 0, 0), (1, 2, 8, 1)]
     assert count_section_tokens(rows.limit(0), F.array("a"), ranks, key="id").count() == 0
+
+
+def test_very_long_white_space(spark):
+    ranks = load_token_ranks(tokenizer_file("byte_bpe_50k.tiktoken"))
+    # Short enough for the encoder's own splitter, long enough for the other one.
+    text = "It's" + " " * 120_000 + "so\n\n" + "\n" * 110_000 + " 12 é"
+    expected = ranks.token_ends("a")  # builds the encoder
+    expected = np.cumsum(ranks.sizes[ranks._encoding.encode_ordinary(text)])
+    assert ranks.token_ends(text).tolist() == expected.tolist()
+    [row] = count_section_tokens(spark.createDataFrame([(1, "a" + " " * 1_000_000 + "b")], "doc_id int, text string"), text_lines("text"), ranks).collect()
+    assert row["n_chars"] == 1_000_002 and row["n_tokens"] > 2
+
+
+def test_lines_end_after_every_line_feed(spark):
+    text = "a\n\rb\n\u2028c\n\n"
+    assert spark.createDataFrame([(text,)], "text string").select(text_lines("text").alias("lines")).first()["lines"] == ["a\n", "\rb\n", "\u2028c\n", "\n"]

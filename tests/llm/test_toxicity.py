@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 import random
 
 import numpy as np
@@ -52,3 +53,22 @@ def test_held_out_documents(spark, data_dir):
     toxic = [row["predicted"] for row in held if row["toxic"]]
     clean = [row["predicted"] for row in held if not row["toxic"]]
     assert len(toxic) > 100 and sum(toxic) >= 0.9 * len(toxic) and sum(clean) <= 0.03 * len(clean)
+
+
+def test_decodes_as_trying_all_readings_would():
+    dice = random.Random(3)
+    decoder = Deobfuscator(np.random.default_rng(3).integers(0, 50, (27, 27, 27)).astype(float) ** 2)
+
+    def cost(letters: str) -> float:
+        symbols = [0, 0, *(LETTERS.index(letter) for letter in letters), *([0] if letters[-1:].strip() else [])]
+        return sum(decoder.costs[triple] for triple in zip(symbols, symbols[1:], symbols[2:]))
+
+    for _ in range(150):
+        written = "".join(dice.choices("abt013*!$.9", k=dice.randrange(1, 5))).replace("aaa", "a").replace("bbb", "b").replace("ttt", "t")
+        best = {}
+        for reading in itertools.product(*map(decoder.readings, written)):
+            letters = ""
+            for letter, _ in reading:
+                letters += letter if letter != " " or letters[-1:].strip() else ""
+            best[letters.strip()] = min(best.get(letters.strip(), np.inf), cost(letters) + sum(worth for _, worth in reading))
+        assert decoder.decode(written) == min(best, key=best.get), written
