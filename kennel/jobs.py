@@ -12,7 +12,7 @@ from hashlib import sha256
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kennel.plans import checks, conform, customers, estimates, forecast, ingest, lifecycle, marts, reports, warehouse
+from kennel.plans import baskets, checks, conform, customers, estimates, forecast, ingest, lifecycle, marts, reports, warehouse
 from kennel.plans.star import Star, build_dimension, build_star, sales_detail as _sales_detail, staged_countries
 from kennel.schemas import DIM_CUSTOMER, DIM_PRODUCT, DIM_SELLER, DIM_STORE, DIM_SUPPLIER, MARTS
 from kennel.session import scratch_path
@@ -223,6 +223,10 @@ def customer_segments(spark: SparkSession, source: str) -> DataFrame:
     return customers.customer_segments(star(spark, source))
 
 
+def bought_together(spark: SparkSession, source: str) -> DataFrame:
+    return baskets.bought_together(read_staging(spark, source))
+
+
 def customer_retention(spark: SparkSession, source: str) -> DataFrame:
     return customers.customer_retention(read_staging(spark, source))
 
@@ -337,6 +341,16 @@ def roll_back_refresh(spark: SparkSession, source: str, target: str, run_id: str
     return warehouse.roll_back_refresh(read_staging(spark, source), target, run_id)
 
 
+def withdraw_redelivered_files(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    return warehouse.withdraw_redelivered_files(
+        read_staging(spark, source), _landed(spark, source), target or _target(spark, "staging")
+    )
+
+
+def export_mart_documents(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    return warehouse.export_mart_documents(read_staging(spark, source), target or _target(spark, "documents"))
+
+
 # -- planning ---------------------------------------------------------------
 
 def monthly_revenue_forecast(spark: SparkSession, source: str) -> DataFrame:

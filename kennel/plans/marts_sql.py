@@ -247,3 +247,27 @@ SELECT cohort_month, CAST(date_diff('month', cohort_month, month) AS INTEGER) AS
        count(DISTINCT customer_email) / cohort_customers AS retention_rate,
        CAST(sum(sale_total_price) AS DOUBLE) AS revenue
 FROM sales JOIN starts USING (customer_email) JOIN sizes USING (cohort_month) GROUP BY cohort_month, month, cohort_customers"""
+
+BOUGHT_TOGETHER = """
+WITH bought AS (
+  SELECT DISTINCT customer_email, product_name, product_category, product_brand FROM sale_records
+  WHERE customer_email IS NOT NULL AND product_name IS NOT NULL AND product_category IS NOT NULL AND product_brand IS NOT NULL
+), sizes AS (
+  SELECT product_name, product_category, product_brand, count(*) AS customers FROM bought GROUP BY ALL
+), pairs AS (
+  SELECT a.product_name, a.product_category, a.product_brand, b.product_name AS companion_name,
+    b.product_category AS companion_category, b.product_brand AS companion_brand, count(*) AS shared_customers
+  FROM bought a JOIN bought b USING (customer_email)
+  WHERE (a.product_name, a.product_category, a.product_brand) <> (b.product_name, b.product_category, b.product_brand)
+  GROUP BY ALL
+), ranked AS (
+  SELECT *, row_number() OVER (
+    PARTITION BY product_name, product_category, product_brand
+    ORDER BY shared_customers DESC, companion_name, companion_category, companion_brand) AS companion_rank
+  FROM pairs
+)
+SELECT product_name, product_category, product_brand, companion_rank, companion_name, companion_category, companion_brand,
+  shared_customers, shared_customers / customers AS customer_share
+FROM ranked JOIN sizes USING (product_name, product_category, product_brand)
+WHERE companion_rank <= 10
+"""

@@ -8,12 +8,14 @@ it builds everything anew from the input as it then is.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kennel.plans import checks, marts
 from kennel.plans.incremental import star_delta
-from kennel.plans.ingest import accepted_rows, audit_files, parsed_once
+from kennel.plans.ingest import accepted_rows, audit_files, parsed_once, redelivered_files
 from kennel.plans.mart_state import MEMBER_DIMENSIONS, TOTALS_TABLE, KeptTotals, MartState, extended, members_table, state_of
 from kennel.plans.star import Star, build_star, v_country
 from kennel.schemas import MARTS, STAGING_NAMES, STAR_TABLES
@@ -32,6 +34,7 @@ PUBLISHED = (*STAR_TABLES, "v_country", *[name for name, _, _ in MARTS])
 STAGING_TABLE = "sale_records"
 LANDED_FILES = "landed_files"
 REJECTED_RECORDS = "rejected_records"
+WITHDRAWN_FILES = "withdrawn_files"
 
 
 class RefreshFailed(RuntimeError):
@@ -205,6 +208,54 @@ def append_sale_batch(staging: DataFrame, records: DataFrame, target: str) -> Da
     return store.read(STAGING_TABLE).select(*STAGING_NAMES)
 
 
+def withdraw_redelivered_files(staging: DataFrame, records: DataFrame, target: str) -> DataFrame:
+    """Take the rows of files that were delivered twice out of the staging table in ``target``; returns that table.
+
+    Files not loaded yet are loaded first.  Each withdrawn record takes one of its equals
+    out, so the first delivery stays, and so do repeats within a file.  ``withdrawn_files``
+    keeps each withdrawn file with its original and its rows, and none is withdrawn again.
+    Only staged rows that have the hash of a withdrawn one are compared whole.
+    """
+    append_sale_batch(staging, records, target)
+    store, run_id = TableStore(staging.sparkSession, target), new_run_id()
+    copies = redelivered_files(records).join(store.read(LANDED_FILES).where("loaded_rows > 0").select("file_name", "loaded_rows"), "file_name")
+    if store.has(WITHDRAWN_FILES):
+        copies = copies.join(store.read(WITHDRAWN_FILES).select("file_name"), "file_name", "left_anti")
+    copies = copies.select("file_name", "original_file_name", "loaded_rows").checkpoint()
+    staged = store.read(STAGING_TABLE).select(*STAGING_NAMES)
+    if copies.isEmpty():
+        return staged
+    gone = parsed_once(records.join(copies.select("file_name"), "file_name", "left_semi")).select(*STAGING_NAMES)
+    row_hash = F.xxhash64(*STAGING_NAMES)
+    hashes = gone.select(row_hash.alias("_hash")).distinct()
+    marked = staged.withColumn("_hash", row_hash)
+    untouched = marked.join(hashes, "_hash", "left_anti").drop("_hash")
+    left = marked.join(hashes, "_hash", "left_semi").drop("_hash").exceptAll(gone)
+    store.write(run_id, STAGING_TABLE, untouched.unionByName(left))
+    store.write(run_id, WITHDRAWN_FILES, copies.withColumn("run_id", F.lit(run_id)), ("file_name",), "append")
+    store.commit(run_id)
+    return store.read(STAGING_TABLE)
+
+
+def export_mart_documents(staging: DataFrame, target: str) -> DataFrame:
+    """Publish the six marts as JSON documents, a collection ``documents_<mart>`` each; returns all of them.
+
+    ``record_key`` is the mart's name and its key values joined by colons.  A document has
+    a member for each column of the mart, also for NULLs, and its numbers read back as the
+    same values.
+    """
+    store, run_id = TableStore(staging.sparkSession, target), new_run_id()
+    totals = marts.SalesTotals(validated_star(staging), shared=True)
+    for name, key, _ in MARTS:
+        parts = [F.coalesce(F.col(c).cast("string"), F.lit("null")) for c in key]
+        mart = marts.MART_BUILDERS[name](totals)
+        document = F.to_json(F.struct(*mart.columns), {"ignoreNullFields": "false"})
+        store.write(run_id, f"documents_{name}", mart.select(
+            F.lit(name).alias("mart_name"), F.concat_ws(":", F.lit(name), *parts).alias("record_key"), document.alias("document")))
+    store.commit(run_id)
+    return reduce(DataFrame.unionByName, [store.read(f"documents_{name}") for name, _, _ in MARTS])
+
+
 def load_and_refresh(staging: DataFrame, records: DataFrame, target: str) -> DataFrame:
     """Load landed files into staging, then refresh everything from the appended staging.
 

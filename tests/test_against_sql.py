@@ -24,6 +24,7 @@ CASES = {
     "marts_supplier": marts_sql.MARTS_SUPPLIER,
     "marts_quality": marts_sql.MARTS_QUALITY,
     "marts_seller": marts_sql.MARTS_SELLER,
+    "bought_together": marts_sql.BOUGHT_TOGETHER,
     "customer_retention": marts_sql.CUSTOMER_RETENTION,
     "top_products": marts_sql.TOP_PRODUCTS,
     "category_revenue": marts_sql.CATEGORY_REVENUE,

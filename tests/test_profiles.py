@@ -12,6 +12,7 @@ from decimal import Decimal
 
 import pytest
 
+from kennel.plans import baskets
 from kennel.plans.customers import customer_pet_profile
 from kennel.plans.lifecycle import product_lifecycle_sales
 from kennel.plans.star import build_star
@@ -68,3 +69,17 @@ def test_product_lifecycle(star):
         ("Food", 2): (1, 1, 5.0, -4, 1),
         ("Toy", None): (3, 6, 50.0, 214, 0),
     }
+
+
+def test_a_customer_of_many_products_is_joined_in_slices(spark, monkeypatch):
+    rows = [(f"c{i % 7}" if i % 3 else "busy", f"p{i % 23:02}", "x", "y") for i in range(400)] + [(None, "p00", "x", "y"), ("c1", "p00", None, "y")]
+    sales = spark.createDataFrame(rows, "customer_email string, product_name string, product_category string, product_brand string")
+    whole = sorted(map(tuple, baskets.bought_together(sales).collect()))
+    buyers = {p: {c for c, q, *rest in rows if q == p and c and None not in rest} for p in {p for _, p, *_ in rows}}
+    want = []
+    for p in buyers:
+        others = sorted((-len(buyers[p] & buyers[q]), q) for q in buyers if q != p and buyers[p] & buyers[q])
+        want += [(p, "x", "y", rank, q, "x", "y", -n, -n / len(buyers[p])) for rank, (n, q) in enumerate(others[:10], 1)]
+    assert whole == sorted(want)
+    monkeypatch.setattr(baskets, "SLICE", 4)
+    assert sorted(map(tuple, baskets.bought_together(sales).collect())) == whole

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import json
+from collections import Counter
+
 import pytest
 from pyspark.sql import functions as F
 
 from kennel.plans import mart_state, warehouse
-from kennel.plans.ingest import ingest_sale_files
+from kennel.plans.ingest import ingest_sale_files, load_audit, redelivered_files
 from kennel.schemas import MARTS, STAR_TABLES
 from kennel.sources.staging import read_staging
 from kennel.sources.tables import CompetingRun, TableStore
@@ -183,3 +186,35 @@ def test_a_run_overtaken_by_another_publishes_nothing(spark, scratch):
     with pytest.raises(CompetingRun):
         one.commit("one")
     assert TableStore(spark, scratch).published_rows("t") == 2
+
+
+def test_redelivered_files_leave_staging_once(spark, data_dir, scratch):
+    source = f"{data_dir}/sf0.001"
+    staging = read_staging(spark, source)
+    records = spark.read.parquet(f"{source}/sale_csv_records.parquet")
+    loaded = load_audit(records).where("loaded_rows > 0").orderBy("file_name").first().file_name
+    # Made up: the first good file lands again, later and under another name.
+    again = records.where(F.col("file_name") == loaded).withColumns(
+        {"file_name": F.lit("copy (1).csv"), "arrived_at": F.col("arrived_at") + F.expr("interval 400 days")}
+    )
+    both = records.unionByName(again).checkpoint()
+    copies = {r.file_name for r in redelivered_files(both).collect()}
+    assert "copy (1).csv" in copies
+    first_only = both.where(~F.col("file_name").isin(*copies))
+    want = Counter(map(repr, warehouse.append_sale_batch(staging, first_only, f"{scratch}/once").collect()))
+    for _ in range(2):
+        assert Counter(map(repr, warehouse.withdraw_redelivered_files(staging, both, f"{scratch}/twice").collect())) == want
+    gone = TableStore(spark, f"{scratch}/twice").read("withdrawn_files").collect()
+    accepted = {r.file_name for r in load_audit(both).where("loaded_rows > 0").collect()}
+    assert sorted(r.file_name for r in gone) == sorted(copies & accepted)
+
+
+def test_documents_read_back_as_the_marts(spark, data_dir, scratch):
+    staging = read_staging(spark, f"{data_dir}/sf0.001")
+    documents = warehouse.export_mart_documents(staging, scratch).collect()
+    warehouse.build_marts(staging, f"{scratch}/marts")
+    store = TableStore(spark, f"{scratch}/marts")
+    assert len({row.record_key for row in documents}) == len(documents)
+    for name, key, _ in MARTS:
+        rows = {":".join([name, *("null" if row[c] is None else str(row[c]) for c in key)]): row.asDict() for row in store.read(name).collect()}
+        assert {row.record_key: json.loads(row.document) for row in documents if row.mart_name == name} == rows
