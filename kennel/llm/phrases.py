@@ -7,18 +7,20 @@ phrases that are open at the moment, meets the counts of all parts and extension
 streams are cut into ranges anywhere, so a very common first word fills many tasks.
 
 Counting would shuffle every rare phrase.  A first pass therefore finds which words and
-pairs of words can be frequent at all, by the sums of their hashes; a hash shared by
-chance only lets some rare phrases through, which their exact counts then remove.
+pairs of words can be frequent at all, by the sums of their hashes, and a second one which
+runs of three words can, among those made of such pairs.  A hash shared by chance only lets
+some rare phrases through, which their exact counts then remove.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import xxhash
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -32,6 +34,11 @@ SLOTS = 26  # the screen has 2 ** SLOTS bits, 8 MB, whatever the size of the cor
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
+def _mixed(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    mixed = (first ^ (first >> np.uint64(29))) * MIX + second
+    return (mixed ^ (mixed >> np.uint64(32))) * MIX
+
+
 class Words:
     """The words of some texts, as numbers into their vocabulary."""
 
@@ -48,9 +55,17 @@ class Words:
     def pairs(self) -> tuple[np.ndarray, np.ndarray]:
         """The places where two words follow each other within a piece, and hashes of these pairs."""
         places = np.flatnonzero(self.is_word[:-1] & self.is_word[1:])
-        first, second = self.hashes[self.ids[places]], self.hashes[self.ids[places + 1]]
-        mixed = (first ^ (first >> np.uint64(29))) * MIX + second
-        return places, (mixed ^ (mixed >> np.uint64(32))) * MIX
+        return places, _mixed(self.hashes[self.ids[places]], self.hashes[self.ids[places + 1]])
+
+    def triples(self, screen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The same for three words of which both pairs pass ``screen``."""
+        places, hashes = self.pairs()
+        passing = _passes(screen, hashes)
+        linked = np.zeros(len(self.ids) + 1, bool)
+        linked[places[passing]] = True
+        passing &= linked[places + 1]
+        places = places[passing]
+        return places, _mixed(hashes[passing], self.hashes[self.ids[places + 2]])
 
 
 def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[Words]:
@@ -76,15 +91,24 @@ def _hash_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(hashes), pa.array(np.concatenate([singles, counts]).astype(np.int64))], ["hash", "n"])
 
 
-def _screen(texts: DataFrame, least: int) -> np.ndarray:
-    """A bit for every slot of hashes, set if a word or pair in it may occur ``least`` times."""
-    counted = texts.mapInArrow(_hash_counts, "hash long, n long").groupBy("hash").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
+def _triple_counts(screen: Broadcast) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for words in _chunks(batches):
+            hashes, counts = np.unique(words.triples(screen.value)[1], return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64)), pa.array(counts.astype(np.int64))], ["hash", "n"])
+
+    return count
+
+
+def _screen(texts: DataFrame, hash_counts: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], least: int) -> Broadcast:
+    """A bit for every slot of hashes, set if something hashed into it may occur ``least`` times."""
+    counted = texts.mapInArrow(hash_counts, "hash long, n long").groupBy("hash").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
     slot = F.shiftrightunsigned("hash", 64 - SLOTS)
     bits = counted.groupBy(F.shiftright(slot, 6).alias("place")).agg(F.bit_or(F.expr(f"shiftleft(1L, int(shiftrightunsigned(hash, {64 - SLOTS}) & 63))")).alias("bits"))
     screen = np.zeros(1 << SLOTS - 6, np.int64)
     found = bits.toArrow()
     screen[found["place"].to_numpy()] = found["bits"].to_numpy()
-    return screen.view(np.uint64)
+    return texts.sparkSession.sparkContext.broadcast(screen.view(np.uint64))
 
 
 def _passes(screen: np.ndarray, hashes: np.ndarray) -> np.ndarray:
@@ -92,20 +116,22 @@ def _passes(screen: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     return (screen[slots >> np.uint64(6)] >> (slots & np.uint64(63)) & np.uint64(1)).astype(bool)
 
 
-def _count_phrases(words: Words, screen: np.ndarray, longest: int) -> Iterator[tuple[list[list[bytes]], np.ndarray]]:
-    """(phrases, counts) for each length from 0, without those that the screen rules out."""
+def _count_phrases(words: Words, screen: np.ndarray, of_triples: np.ndarray, longest: int) -> Iterator[tuple[list[list[bytes]], np.ndarray]]:
+    """(phrases, counts) for each length from 0, without those that the screens rule out."""
     yield [[]], np.array([words.is_word.sum()])
     often = np.bincount(words.ids, minlength=len(words.vocabulary))
     often[[word == BORDER for word in words.vocabulary]] = 0
     known = np.flatnonzero(_passes(screen, words.hashes) & (often > 0))
     yield [[words.vocabulary[i]] for i in known], often[known]
     places, hashes = words.pairs()
+    starts = places[_passes(screen, hashes)]
+    places, hashes = words.triples(screen)
     linked = np.zeros(len(words.ids) + longest, bool)
-    linked[places[_passes(screen, hashes)]] = True
+    linked[places[_passes(of_triples, hashes)]] = True
     begun = words.ids  # the number of the phrase that begins at each place
-    starts = np.flatnonzero(linked)
     for length in range(2, longest + 1):
-        starts = starts[linked[starts + length - 2]]
+        if length > 2:
+            starts = starts[linked[starts + length - 3]]
         _, first, codes, counts = np.unique(
             begun[starts] << 32 | words.ids[starts + length - 1], return_index=True, return_inverse=True, return_counts=True
         )
@@ -120,11 +146,12 @@ def phrase_counts(texts: DataFrame, least: int, longest: int) -> DataFrame:
 
     ``texts`` has the columns group and text.  The phrase without words counts all words.
     """
-    screen = texts.sparkSession.sparkContext.broadcast(_screen(texts, least))
+    screen = _screen(texts, _hash_counts, least)
+    of_triples = _screen(texts, _triple_counts(screen), least)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for words in _chunks(batches):
-            for phrases, counts in _count_phrases(words, screen.value, longest):
+            for phrases, counts in _count_phrases(words, screen.value, of_triples.value, longest):
                 columns = [pa.array([words.group] * len(phrases), pa.string()), pa.array(phrases, pa.list_(pa.binary())), pa.array(counts.astype(np.int64))]
                 yield pa.RecordBatch.from_arrays(columns, ["group", "words", "n"])
 
