@@ -30,7 +30,7 @@ def star(spark: SparkSession, source: str) -> Star:
 
 
 def sales_totals(spark: SparkSession, source: str) -> marts.SalesTotals:
-    """What one mart needs of ``source``'s sales, computed when it asks for it."""
+    """What one mart or report needs of ``source``'s sales, computed when it asks for it."""
     return marts.StagedTotals(read_staging(spark, source))
 
 
@@ -220,7 +220,7 @@ def upsert_customer_dimension(spark: SparkSession, source: str, target: str | No
 
 
 def customer_segments(spark: SparkSession, source: str) -> DataFrame:
-    return customers.customer_segments(star(spark, source))
+    return customers.customer_segments(sales_totals(spark, source))
 
 
 def bought_together(spark: SparkSession, source: str) -> DataFrame:
@@ -243,11 +243,11 @@ def conform_sale_keys(spark: SparkSession, source: str, target: str | None = Non
 
 
 def customer_pet_profile(spark: SparkSession, source: str) -> DataFrame:
-    return customers.customer_pet_profile(star(spark, source))
+    return customers.customer_pet_profile(sales_totals(spark, source))
 
 
 def product_lifecycle_sales(spark: SparkSession, source: str) -> DataFrame:
-    return lifecycle.product_lifecycle_sales(star(spark, source))
+    return lifecycle.product_lifecycle_sales(sales_totals(spark, source))
 
 
 # -- landed files -----------------------------------------------------------

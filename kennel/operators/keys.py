@@ -10,17 +10,18 @@ Rows that are exact copies of each other cannot be split by a range
 partitioner on their own columns, so ``number_rows`` completes the sort key
 with a per-row tie-breaker: a group of copies that holds a third of all rows
 is then spread over many partitions like any other data, and the input is
-shuffled once (by the sort) rather than grouped by every column first.
+shuffled once, by the sort.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kennel.session import checkpoint_dir
+from kennel.session import checkpoint_dir, scratch_path
 
 _PART = "_kn_part"
 _SEQ = "_kn_seq"
@@ -65,13 +66,16 @@ def assign_positions(df: DataFrame, order: Sequence[str], name: str) -> DataFram
     return numbered.select(name, *df.columns)
 
 
-def add_tie_breaker(df: DataFrame, name: str) -> DataFrame:
+def with_fixed_tie_breaker(df: DataFrame, name: str) -> DataFrame:
     """Add ``name``, a long unique per row that a re-run task reproduces.
 
-    The rows of each partition are sorted on every column first, so the values
-    depend only on which rows a partition holds, not on the order they came in.
+    The rows are written out first.  Rows that arrive from a shuffle come in no fixed
+    order, but a task that reads a stretch of a file always finds the same rows in it.
     """
-    return df.sortWithinPartitions(*_ordering(df.columns)).withColumn(name, F.monotonically_increasing_id())
+    spark = df.sparkSession
+    path = scratch_path(spark, f"unnumbered-{uuid4()}")
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path).withColumn(name, F.monotonically_increasing_id())
 
 
 def number_rows(df: DataFrame, order: Sequence[str], name: str) -> DataFrame:
@@ -79,15 +83,11 @@ def number_rows(df: DataFrame, order: Sequence[str], name: str) -> DataFrame:
 
     Rows equal in ``order`` get consecutive numbers (when ``order`` names every
     column, these are exact copies and which copy takes which number does not
-    matter).  ``monotonically_increasing_id`` breaks the ties: it is unique per
-    row, so the range partitioner can cut a huge group of equal rows, and the
-    numbers are fixed once the sorted rows are checkpointed.
-
-    Each input partition is sorted on every column before the tie-breaker is
-    taken.  Rows arriving from a shuffle come in no fixed order, so a map task
-    re-run after a lost executor would otherwise give rows other tie values and
-    send them to other range partitions than its first attempt did, duplicating
-    or losing rows.  After the local sort only identical rows can swap values.
+    matter).  A tie-breaker completes the order, so the range partitioner can cut a
+    huge group of equal rows.  It is fixed before the sort: otherwise a map task re-run
+    after a lost executor could send rows to other range partitions than its first
+    attempt did, duplicating or losing rows.  The sort reads its input twice, once to
+    sample it, so writing the rows out also saves computing them again.
     """
-    numbered = assign_positions(add_tie_breaker(df, _TIE), [*order, _TIE], name)
+    numbered = assign_positions(with_fixed_tie_breaker(df, _TIE), [*order, _TIE], name)
     return numbered.select(name, *df.columns)

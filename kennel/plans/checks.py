@@ -67,24 +67,39 @@ def check_not_null(staging: DataFrame) -> DataFrame:
     return staged_nulls(staging).unionByName(surviving_nulls(members))
 
 
+def _repeated_values(rows: DataFrame, column: str) -> DataFrame:
+    """One row with the number of distinct values of ``column`` that occur in more than one row."""
+    counted = rows.groupBy(column).agg(F.count(F.lit(1)).alias("_n"))
+    return counted.agg(F.count_if(F.col("_n") > 1).cast("long").alias("violations"))
+
+
+def _in_crowded_ranges(rows: DataFrame, column: str) -> DataFrame:
+    """The rows whose range of 32,768 numbers holds more rows than different numbers.
+
+    Each range is a bitmap, so a number costs a bit in the shuffle instead of a row, and
+    where all numbers differ no row is left to compare.
+    """
+    bucket = F.bitmap_bucket_number(column)
+    ranges = rows.groupBy(bucket.alias("_range")).agg(
+        F.count(F.lit(1)).alias("_rows"), F.bitmap_construct_agg(F.bitmap_bit_position(column)).alias("_numbers")
+    )
+    crowded = ranges.where(F.col("_rows") > F.bitmap_count("_numbers")).select("_range")
+    return rows.select(column).join(crowded, bucket.eqNullSafe(F.col("_range")), "left_semi")
+
+
 def check_unique(star: Star) -> DataFrame:
     """For each key and e-mail column: distinct values that occur in more than one row."""
     tables = star.tables()
-    rules: list[tuple[str, str]] = []
+    frames = []
+    for table, key in [*[(spec.table, spec.key) for spec in DIMENSIONS], ("fact_sales", "sale_id")]:
+        frames.append((table, key, _repeated_values(_in_crowded_ranges(tables[table], key), key)))
     for spec in DIMENSIONS:
-        rules.append((spec.table, spec.key))
         if len(spec.natural_key) == 1:
-            rules.append((spec.table, spec.natural_key[0]))
-    rules.append(("fact_sales", "sale_id"))
-    frames = [
-        tables[table]
-        .groupBy(column)
-        .agg(F.count(F.lit(1)).alias("_n"))
-        .agg(F.count_if(F.col("_n") > 1).cast("long").alias("violations"))
-        .select(F.lit(table).alias("table_name"), F.lit(column).alias("column_name"), "violations")
-        for table, column in rules
-    ]
-    return _union(frames)
+            frames.append((spec.table, spec.natural_key[0], _repeated_values(tables[spec.table], spec.natural_key[0])))
+    return _union([
+        found.select(F.lit(table).alias("table_name"), F.lit(column).alias("column_name"), "violations")
+        for table, column, found in frames
+    ])
 
 
 def check_foreign_key(star: Star) -> DataFrame:

@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kennel.operators import assign_positions
-from kennel.plans.star import Star, required, resolved_fact, survivors
+from kennel.plans.marts import SalesTotals, totals_of
+from kennel.plans.star import Star, required, survivors
 from kennel.schemas import DIM_CUSTOMER
+from kennel.session import checkpoint_dir
 
 CUSTOMER_COLUMNS = DIM_CUSTOMER.columns
 
@@ -58,21 +60,23 @@ def _score(column: str, cuts: F.Column, higher_is_better: bool = True) -> F.Colu
     return score if higher_is_better else F.lit(6) - score
 
 
-def customer_segments(star: Star, as_of: str | None = None) -> DataFrame:
+def customer_segments(star: Star | SalesTotals, as_of: str | None = None) -> DataFrame:
     """Score every buying customer on recency, frequency and spend, and name a segment.
 
     Recency is days from the customer's last dated sale to ``as_of`` (default:
-    the latest sale date in the fact).  Quintile cut points come from one
-    approximate-percentile aggregate over all customers, applied as scalar
-    subqueries, so no window sorts every customer in one task.
+    the latest sale date).  Sales are totalled per customer once; quintile cut
+    points come from one approximate-percentile aggregate over these totals, applied
+    as scalar subqueries, so no window sorts every customer in one task.
     """
-    fact = resolved_fact(star)
-    per_customer = fact.groupBy("customer_id").agg(
+    totals = totals_of(star)
+    checkpoint_dir(totals.star.dim_customer.sparkSession)
+    per_customer = totals.per_member(
+        [DIM_CUSTOMER],
         F.max("sale_date").alias("last_sale_date"),
         F.count(F.lit(1)).alias("order_count"),
         F.coalesce(F.sum("sale_total_price"), F.lit(0)).alias("total_spend"),
-    )
-    reference = F.lit(as_of).cast("date") if as_of else fact.agg(F.max("sale_date")).scalar()
+    ).checkpoint()
+    reference = F.lit(as_of).cast("date") if as_of else per_customer.agg(F.max("last_sale_date")).scalar()
     rows = per_customer.withColumn("recency_days", F.datediff(reference, F.col("last_sale_date")))
     quintiles = [0.2, 0.4, 0.6, 0.8]
     cuts = rows.agg(
@@ -93,7 +97,7 @@ def customer_segments(star: Star, as_of: str | None = None) -> DataFrame:
     segment = F.lit(DEFAULT_SEGMENT)
     for name, rule in reversed(SEGMENT_RULES):
         segment = F.when(F.expr(rule), F.lit(name)).otherwise(segment)
-    customers = star.dim_customer.select("customer_id", "customer_email", "customer_country")
+    customers = totals.star.dim_customer.select("customer_id", "customer_email", "customer_country")
     return scored.join(customers, "customer_id").select(
         "customer_id",
         "customer_email",
@@ -109,31 +113,32 @@ def customer_segments(star: Star, as_of: str | None = None) -> DataFrame:
     )
 
 
-def customer_pet_profile(star: Star) -> DataFrame:
+def customer_pet_profile(star: Star | SalesTotals) -> DataFrame:
     """Buying customers and their spend per pet type and breed.
 
-    The fact is totalled per customer first (a partial aggregate, so even a
+    Sales are totalled per customer first (a partial aggregate, so even a
     customer holding a large share of all sales is reduced before the shuffle),
     the much smaller per-customer totals pick up the customer's pet attributes,
     and those are totalled per pet type and breed.  NULL pet attributes form
-    their own group.  ``spend_share_pct`` is the group's share of all fact
-    revenue, from one scalar aggregate.
+    their own group.  ``spend_share_pct`` is the group's share of all
+    revenue, from one scalar aggregate over the groups.
     """
-    fact = resolved_fact(star)
-    per_customer = fact.groupBy("customer_id").agg(
+    totals = totals_of(star)
+    per_customer = totals.per_member(
+        [DIM_CUSTOMER],
         F.count(F.lit(1)).alias("order_count"),
         F.sum("sale_quantity").alias("total_qty"),
         F.sum("sale_total_price").alias("total_spend"),
     )
-    pets = star.dim_customer.select("customer_id", "customer_pet_type", "customer_pet_breed")
+    pets = totals.star.dim_customer.select("customer_id", "customer_pet_type", "customer_pet_breed")
     profile = per_customer.join(pets, "customer_id").groupBy("customer_pet_type", "customer_pet_breed").agg(
         F.count(F.lit(1)).alias("customer_count"),
         F.sum("order_count").alias("order_count"),
         F.sum("total_qty").cast("long").alias("total_qty"),
-        F.sum("total_spend").cast("double").alias("total_spend"),
+        F.sum("total_spend").alias("spend"),
     )
-    overall = fact.agg(F.sum("sale_total_price").cast("double")).scalar()
-    return profile.select(
+    overall = profile.agg(F.sum("spend").cast("double")).scalar()
+    return profile.withColumn("total_spend", F.col("spend").cast("double")).select(
         "customer_pet_type",
         "customer_pet_breed",
         "customer_count",

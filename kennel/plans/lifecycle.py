@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kennel.plans.star import Star, resolved_fact
+from kennel.plans.marts import SalesTotals, totals_of
+from kennel.plans.star import Star
+from kennel.schemas import DIM_PRODUCT
 
 
-def product_lifecycle_sales(star: Star) -> DataFrame:
+def product_lifecycle_sales(star: Star | SalesTotals) -> DataFrame:
     """Sales of each product per calendar month of its life.
 
     ``months_since_release`` counts calendar months from the product's release
@@ -17,16 +19,19 @@ def product_lifecycle_sales(star: Star) -> DataFrame:
     from a sale to the product's expiry date, negative when a sale came after
     it; ``sales_after_expiry`` counts such sales.
 
-    The fact is first totalled per product and sale date, a partial aggregate
+    Sales are first totalled per product and sale date, a partial aggregate
     that reduces a best-selling product to one row per date before anything
     is shuffled; only those totals are joined to the products.
     """
-    daily = resolved_fact(star).groupBy("product_id", "sale_date").agg(
+    totals = totals_of(star)
+    daily = totals.per_member(
+        [DIM_PRODUCT],
         F.count(F.lit(1)).alias("orders"),
         F.sum("sale_quantity").alias("qty"),
         F.sum("sale_total_price").alias("revenue"),
+        also=["sale_date"],
     )
-    products = star.dim_product.select(
+    products = totals.star.dim_product.select(
         "product_id", "product_name", "product_category", "product_brand",
         "product_release_date", "product_expiry_date",
     )

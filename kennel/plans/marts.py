@@ -19,6 +19,7 @@ Definitions kept on purpose:
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import cached_property, reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -27,7 +28,7 @@ from pyspark.sql import functions as F
 from kennel.functions import as_double, growth_pct, ratio
 from kennel.operators import flag_extremes, flag_top_n, join_group_totals, pearson_columns
 from kennel.plans.star import Star, build_dimension, resolved_fact
-from kennel.schemas import DIM_CUSTOMER, DIM_PRODUCT, DIM_SELLER, DIM_STORE, DIM_SUPPLIER, DIMENSIONS
+from kennel.schemas import DIM_CUSTOMER, DIM_PRODUCT, DIM_SELLER, DIM_STORE, DIM_SUPPLIER, DIMENSIONS, DimensionSpec
 from kennel.session import checkpoint_dir
 
 LEVEL_COLUMNS = ("product_id", "customer_id", "store_id", "supplier_id", "year", "month")
@@ -93,6 +94,10 @@ class SalesTotals:
             return rows.select(*cols, "revenue", "quantity", "orders")
         return self._fact.groupBy(*cols).agg(*_measures())
 
+    def per_member(self, specs: Sequence[DimensionSpec], *measures: Column, also: Sequence[str] = ()) -> DataFrame:
+        """``measures`` over the sales of each combination of members of ``specs`` and of the columns ``also``."""
+        return resolved_fact(self.star).groupBy(*[spec.key for spec in specs], *also).agg(*measures)
+
 
 def keyed_sales(staging: DataFrame) -> DataFrame:
     """``staging``, or a query failure on a row that no star can hold: one without id or a natural key.
@@ -142,18 +147,21 @@ class StagedTotals(SalesTotals):
         self.staging = staging
 
     def level(self, name: str) -> DataFrame:
-        sales = keyed_sales(self.staging)
         if name == "month":
-            return sales.groupBy(F.year("sale_date").alias("year"), F.month("sale_date").alias("month")).agg(*_measures())
+            return keyed_sales(self.staging).groupBy(F.year("sale_date").alias("year"), F.month("sale_date").alias("month")).agg(*_measures())
         specs = [spec for spec in (DIM_PRODUCT, DIM_CUSTOMER, DIM_STORE, DIM_SUPPLIER) if spec.key in LEVELS[name]]
-        totals = sales.groupBy(*[c for spec in specs for c in spec.natural_key]).agg(*_measures())
+        return self.per_member(specs, *_measures()).select(*LEVELS[name], "revenue", "quantity", "orders")
+
+    def per_member(self, specs: Sequence[DimensionSpec], *measures: Column, also: Sequence[str] = ()) -> DataFrame:
+        natural = [c for spec in specs for c in spec.natural_key]
+        totals = keyed_sales(self.staging).groupBy(*natural, *also).agg(*measures)
         for spec in specs:
             keys = getattr(self.star, spec.table).select(spec.key, *spec.natural_key)
             totals = totals.join(keys, list(spec.natural_key))
-        return totals.select(*LEVELS[name], "revenue", "quantity", "orders")
+        return totals.drop(*natural)
 
 
-def _totals(star: Star | SalesTotals) -> SalesTotals:
+def totals_of(star: Star | SalesTotals) -> SalesTotals:
     return star if isinstance(star, SalesTotals) else SalesTotals(star)
 
 
@@ -163,7 +171,7 @@ def _money(column: str, alias: str | None = None):
 
 def marts_product(star: Star | SalesTotals, top_n: int = 10) -> DataFrame:
     """Sales, rating and reviews per product; category totals; top sellers by units."""
-    totals = _totals(star)
+    totals = totals_of(star)
     products = totals.star.dim_product.select(
         "product_id", "product_name", "product_category", "product_brand", "product_rating", "product_reviews"
     )
@@ -200,7 +208,7 @@ def marts_product(star: Star | SalesTotals, top_n: int = 10) -> DataFrame:
 
 def marts_customer(star: Star | SalesTotals, top_n: int = 10) -> DataFrame:
     """Spend, orders and average check per buying customer; country totals; top spenders."""
-    totals = _totals(star)
+    totals = totals_of(star)
     customers = totals.star.dim_customer.select(
         "customer_id", "customer_first_name", "customer_last_name", "customer_country"
     )
@@ -238,7 +246,7 @@ def marts_time(star: Star | SalesTotals) -> DataFrame:
     One row per (year, month) present, plus one row for undated sales that
     sorts first.  The windows below run over these month rows only.
     """
-    totals = _totals(star)
+    totals = totals_of(star)
     months = totals.level("month")
     in_order = Window.orderBy(F.col("year").asc_nulls_first(), F.col("month").asc_nulls_first())
     same_month = Window.partitionBy("month").orderBy(F.col("year").asc_nulls_first())
@@ -270,7 +278,7 @@ def marts_time(star: Star | SalesTotals) -> DataFrame:
 
 def marts_store(star: Star | SalesTotals, top_n: int = 5) -> DataFrame:
     """Revenue, orders and average check per store; city and country totals; top earners."""
-    totals = _totals(star)
+    totals = totals_of(star)
     stores = totals.star.dim_store.select("store_id", "store_name", "store_city", "store_country")
     rows = totals.level("store").join(stores, "store_id").select(
         "store_id",
@@ -349,7 +357,7 @@ def marts_supplier(star: Star | SalesTotals, top_n: int = 5) -> DataFrame:
     weighted by the product's list price, and divided once in decimal with
     half-up rounding to six places.
     """
-    totals = _totals(star)
+    totals = totals_of(star)
     prices = totals.star.dim_product.select("product_id", "product_price")
     per_product = totals.level("supplier_product").join(prices, "product_id")
     priced_orders = F.when(F.col("product_price").isNotNull(), F.col("orders"))
@@ -404,7 +412,7 @@ def marts_quality(star: Star | SalesTotals) -> DataFrame:
     up to four places, and NULL when undefined.  All global values come from
     one aggregate used as scalar subqueries, not a window over every row.
     """
-    totals = _totals(star)
+    totals = totals_of(star)
     products = totals.star.dim_product.select(
         "product_id", "product_name", "product_category", "product_brand", "product_rating", "product_reviews"
     )

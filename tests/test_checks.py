@@ -43,6 +43,17 @@ def test_unique_counts_repeated_keys(spark):
     assert [r.violations for r in check_unique(star).collect()] == [1] * 10
 
 
+def test_unique_counts_missing_negative_and_distant_numbers(spark):
+    dims = {
+        spec.table: spark.createDataFrame([(None, "a"), (None, None), (-40_000, None)], f"{spec.key} bigint, {spec.natural_key[0]} string")
+        for spec in DIMENSIONS
+    }
+    numbers = spark.range(-70_000, 200_000).unionByName(spark.createDataFrame([(-70_000,), (0,), (0,), (199_999,), (None,)], "id bigint"))
+    found = {(r.table_name, r.column_name): r.violations for r in check_unique(Star(fact_sales=numbers.withColumnRenamed("id", "sale_id"), **dims)).collect()}
+    assert found.pop(("fact_sales", "sale_id")) == 3
+    assert set(found.values()) == {1} and len(found) == 9
+
+
 @pytest.mark.parametrize("missing", ["customer_email", "store_name"])
 def test_a_missing_key_or_name_fails_the_countries(spark, data_dir, missing):
     staging = read_staging(spark, f"{data_dir}/sf0.001")

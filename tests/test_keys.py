@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from kennel.operators import assign_positions, number_rows, survivor_rows
-from kennel.operators.keys import add_tie_breaker
+from kennel.operators.keys import with_fixed_tie_breaker
 
 
 def test_positions_follow_the_order_for_any_partitioning(spark):
@@ -77,14 +78,15 @@ def test_keys_are_unique_on_a_larger_input(spark):
     assert (stats.d, stats.lo, stats.hi) == (200_000, 1, 200_000)
 
 
-def test_tie_breakers_do_not_depend_on_row_arrival_order(spark):
-    # The same partition contents arriving in two orders, as after a re-run shuffle read.
-    rows = [(1, "a"), (3, None), (1, "a"), (2, "b"), (None, "z"), (1, "a")]
-    forward = spark.createDataFrame(spark.sparkContext.parallelize(rows, 1), "a int, b string")
-    backward = spark.createDataFrame(spark.sparkContext.parallelize(rows[::-1], 1), "a int, b string")
+def test_tie_breakers_stay_when_rows_are_computed_again(spark):
+    # Each evaluation of the input gives other rows, as a re-run shuffle read gives another order.
+    def drawn(batches):
+        for batch in batches:
+            yield batch.assign(drawn=np.random.default_rng().random(len(batch)))
 
-    def ties(df):
-        return sorted((tuple(r) for r in add_tie_breaker(df, "t").collect()), key=repr)
-
-    assert ties(forward) == ties(backward)
-    assert len({r[2] for r in ties(forward)}) == len(rows)
+    rows = spark.range(0, 1000, 1, 4).mapInPandas(drawn, "id long, drawn double")
+    assert rows.collect() != rows.collect()
+    fixed = with_fixed_tie_breaker(rows, "tie")
+    first = fixed.collect()
+    assert first == fixed.collect()
+    assert len({row.tie for row in first}) == 1000
