@@ -341,6 +341,10 @@ def roll_back_refresh(spark: SparkSession, source: str, target: str, run_id: str
     return warehouse.roll_back_refresh(read_staging(spark, source), target, run_id)
 
 
+def compact_warehouse(spark: SparkSession, target: str) -> DataFrame:
+    return warehouse.compact_warehouse(spark, target)
+
+
 def withdraw_redelivered_files(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     return warehouse.withdraw_redelivered_files(
         read_staging(spark, source), _landed(spark, source), target or _target(spark, "staging")

@@ -371,7 +371,7 @@ def roll_back_refresh(staging: DataFrame, target: str, run_id: str | None = None
     ``row_count``, staging first; ``staging`` is the table as it was before any load.
     """
     store = TableStore(staging.sparkSession, target)
-    publications = {row.commit: row.run_id for row in store.commits() if row.table_name in PUBLISHED}
+    publications = {row.commit: row.run_id for row in store.commits() if row.table_name in PUBLISHED and row.restorable}
     numbers = sorted(publications)
     if run_id is not None:
         earlier = [n for n in numbers if publications[n] == run_id]
@@ -388,6 +388,25 @@ def roll_back_refresh(staging: DataFrame, target: str, run_id: str | None = None
     return _counts_frame(store.spark, {STAGING_TABLE: staged, **{name: counts[name] for name in PUBLISHED if name in counts}})
 
 
+def compact_warehouse(spark: SparkSession, target: str) -> DataFrame:
+    """Merge the small files that many loads left in the warehouse in ``target``.
+
+    No table's rows change, files loaded before still count as loaded, and the warehouse
+    can still go back to its previous publication, but to none before that.  Loads may go
+    on meanwhile.  Returns ``table_name``, ``row_count``, ``files_before`` and
+    ``files_after``, staging first.
+    """
+    store = TableStore(spark, target)
+    before = store.file_counts()
+    sort_keys = {**STAR_SORT_KEYS, "v_country": ("country",), **{name: key for name, key, _ in MARTS}}
+    store.merge_small_files(PUBLISHED, sort_keys)
+    rows, after = store.row_counts(), store.file_counts()
+    return spark.createDataFrame(
+        [(name, rows[name], before[name], after[name]) for name in (STAGING_TABLE, *PUBLISHED) if name in before],
+        "table_name string, row_count bigint, files_before bigint, files_after bigint",
+    )
+
+
 def mart_freshness(spark: SparkSession, target: str) -> DataFrame:
     """Which run published each table of the warehouse in ``target``, when, and how many rows it holds."""
     return TableStore(spark, target).freshness().where(F.col("table_name").isin(*PUBLISHED))

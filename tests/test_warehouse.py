@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from kennel.plans import mart_state, warehouse
 from kennel.plans.ingest import ingest_sale_files, load_audit, redelivered_files
 from kennel.schemas import MARTS, STAR_TABLES
+from kennel.sources import tables
 from kennel.sources.staging import read_staging
 from kennel.sources.tables import CompetingRun, TableStore
 
@@ -188,6 +189,73 @@ def test_a_run_overtaken_by_another_publishes_nothing(spark, scratch):
     assert TableStore(spark, scratch).published_rows("t") == 2
 
 
+def _made_up_load(store: TableStore, number: int) -> None:
+    run_id = f"load-{number}-"
+    store.write(run_id, "sale_records", store.spark.range(number, number + 1), mode="append")
+    store.commit(run_id)
+
+
+def test_many_loads_leave_a_short_log_and_few_files(spark, scratch, monkeypatch):
+    monkeypatch.setattr(tables, "SUMMARY_EVERY", 4)
+    store = TableStore(spark, scratch)
+    for run_id, rows in (("first", 3), ("second", 5)):
+        store.write(run_id, "fact_sales", spark.range(rows), ("id",))
+        store.commit(run_id)
+        _made_up_load(store, rows)
+    for number in range(6, 12):
+        _made_up_load(store, number)
+    # Ten commits, and a summary of the first eight.
+    assert store._summary()[0] == 8 and len(store._manifests(8)) == 2
+    staged = sorted(store.read("sale_records").collect())
+    assert store.file_counts()["sale_records"] >= 8
+
+    meanwhile = TableStore(spark, scratch)
+    meanwhile.write("meanwhile", "sale_records", spark.range(50, 51), mode="append")
+    store.merge_small_files(["fact_sales"], {"sale_records": ("id",)})
+    assert sorted(store.read("sale_records").collect()) == staged
+    # One stretch before the second publication, one since.
+    assert store.file_counts()["sale_records"] == 2
+    assert store.changed_at("fact_sales") == 3 and store._manifests(store._summary()[0]) == []
+    assert {row.id for row in store.read_runs("sale_records", store.added_since("sale_records", 3)).collect()} == {5, *range(6, 12)}
+    assert store.has_run("load-11-")
+    merged = store._summary()
+    store.merge_small_files(["fact_sales"], {"sale_records": ("id",)})
+    assert store._summary() == merged
+    # A load that began before the merge ends after it.
+    meanwhile.commit("meanwhile")
+    assert sorted(row.id for row in store.read("sale_records").collect()) == [3, *range(5, 12), 50]
+    store = TableStore(spark, scratch)
+    store.restore("back", 1)
+    assert store.read("fact_sales").count() == 3 and not store.has("sale_records")
+    store.merge_small_files(["fact_sales"], {})
+    assert store.just_restored() and store.last_commit() == 12 and store.read("fact_sales").count() == 3
+
+
+def test_a_merged_warehouse_goes_on_as_before(spark, data_dir, scratch):
+    source = f"{data_dir}/sf0.001"
+    staging, records = read_staging(spark, source), spark.read.parquet(f"{source}/sale_csv_records.parquet")
+    warehouse.refresh_warehouse(staging, scratch)
+    store = TableStore(spark, scratch)
+    before = _snapshot(store)
+    names = [row.file_name for row in load_audit(records).orderBy("file_name").collect()]
+    for name in names[:-1]:
+        warehouse.append_sale_batch(staging, records.where(F.col("file_name") == name), scratch)
+    report = warehouse.compact_warehouse(spark, scratch).collect()
+    assert [row.table_name for row in report] == ["sale_records", *PUBLISHED]
+    assert all(row.files_after <= row.files_before for row in report)
+    assert _snapshot(store) == before
+    again = warehouse.compact_warehouse(spark, scratch).collect()
+    assert [(row.files_before, row.files_after) for row in again] == [(row.files_after, row.files_after) for row in report]
+    # Files loaded before the merge are neither loaded again nor missed by the marts.
+    warehouse.incremental_mart_refresh(staging, records, scratch)
+    whole = staging.unionByName(ingest_sale_files(records).select(*staging.columns))
+    assert store.read("sale_records").count() == whole.count()
+    orders = store.read("marts_time").agg(F.sum("order_count")).first()[0]
+    assert orders == whole.count()
+    warehouse.roll_back_refresh(staging, scratch)
+    assert _snapshot(store) == before
+
+
 def test_redelivered_files_leave_staging_once(spark, data_dir, scratch):
     source = f"{data_dir}/sf0.001"
     staging = read_staging(spark, source)
