@@ -12,7 +12,9 @@ from hashlib import sha256
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kennel.plans import baskets, checks, conform, customers, estimates, forecast, ingest, lifecycle, marts, reports, warehouse
+from kennel.plans import (
+    baskets, checks, conform, cube, customers, estimates, forecast, ingest, lifecycle, marts, prices, profile, reports, warehouse,
+)
 from kennel.plans.star import Star, build_dimension, build_star, sales_detail as _sales_detail, staged_countries
 from kennel.schemas import DIM_CUSTOMER, DIM_PRODUCT, DIM_SELLER, DIM_STORE, DIM_SUPPLIER, MARTS
 from kennel.session import scratch_path
@@ -227,6 +229,18 @@ def bought_together(spark: SparkSession, source: str) -> DataFrame:
     return baskets.bought_together(read_staging(spark, source))
 
 
+def product_price_history(spark: SparkSession, source: str) -> DataFrame:
+    return prices.product_price_history(read_staging(spark, source))
+
+
+def sales_cube(spark: SparkSession, source: str) -> DataFrame:
+    return cube.sales_cube(read_staging(spark, source))
+
+
+def profile_staging(spark: SparkSession, source: str) -> DataFrame:
+    return profile.profile_staging(read_staging(spark, source))
+
+
 def customer_retention(spark: SparkSession, source: str) -> DataFrame:
     return customers.customer_retention(read_staging(spark, source))
 

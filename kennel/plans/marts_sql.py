@@ -271,3 +271,44 @@ SELECT product_name, product_category, product_brand, companion_rank, companion_
 FROM ranked JOIN sizes USING (product_name, product_category, product_brand)
 WHERE companion_rank <= 10
 """
+
+PRODUCT_PRICE_HISTORY = """
+WITH sales AS (
+  SELECT * FROM sale_records
+  WHERE product_name IS NOT NULL AND product_category IS NOT NULL AND product_brand IS NOT NULL
+    AND sale_date IS NOT NULL AND product_price IS NOT NULL
+),
+day_price AS (
+  SELECT product_name, product_category, product_brand, sale_date, product_price AS list_price
+  FROM sales GROUP BY product_name, product_category, product_brand, sale_date, product_price
+  QUALIFY row_number() OVER (PARTITION BY product_name, product_category, product_brand, sale_date
+                             ORDER BY count(*) DESC, product_price) = 1
+),
+starts AS (
+  SELECT *, lag(list_price) OVER (PARTITION BY product_name, product_category, product_brand ORDER BY sale_date) AS earlier
+  FROM day_price
+  QUALIFY earlier IS DISTINCT FROM list_price
+),
+periods AS (
+  SELECT *, lead(sale_date) OVER (PARTITION BY product_name, product_category, product_brand ORDER BY sale_date) AS following
+  FROM starts
+)
+SELECT p.product_name, p.product_category, p.product_brand, p.sale_date AS valid_from,
+       CAST(p.following - INTERVAL 1 DAY AS DATE) AS valid_to, p.list_price,
+       CAST(count(*) AS BIGINT) AS order_count, CAST(sum(s.sale_quantity) AS BIGINT) AS total_qty,
+       CAST(sum(s.sale_total_price) AS DOUBLE) AS total_revenue
+FROM periods p JOIN sales s
+  ON s.product_name = p.product_name AND s.product_category = p.product_category AND s.product_brand = p.product_brand
+ AND s.sale_date >= p.sale_date AND (p.following IS NULL OR s.sale_date < p.following)
+GROUP BY ALL"""
+
+SALES_CUBE = STAR_VIEWS + """
+SELECT concat_ws(',', CASE WHEN grouping(year) = 0 THEN 'year' END,
+                 CASE WHEN grouping(product_category) = 0 THEN 'product_category' END,
+                 CASE WHEN grouping(customer_country) = 0 THEN 'customer_country' END,
+                 CASE WHEN grouping(store_country) = 0 THEN 'store_country' END) AS grouped_by,
+       CAST(year AS INTEGER) AS year, product_category, customer_country, store_country,
+       CAST(count(*) AS BIGINT) AS order_count, CAST(count(DISTINCT customer_id) AS BIGINT) AS customer_count,
+       CAST(sum(sale_quantity) AS BIGINT) AS total_qty, CAST(sum(sale_total_price) AS DOUBLE) AS total_revenue
+FROM (SELECT *, year(sale_date) AS year FROM sales_detail)
+GROUP BY CUBE (year, product_category, customer_country, store_country)"""

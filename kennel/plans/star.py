@@ -134,15 +134,16 @@ def staged_countries(staging: DataFrame) -> DataFrame:
     The country itself carries the checks of its dimension: a check in a column that
     nobody reads would be optimized away.
     """
-    return _countries({spec: _checked_country(staging, spec) for spec in COUNTRY_COLUMNS})
+    return _countries({spec: checked_countries(staging, spec) for spec in COUNTRY_COLUMNS})
 
 
-def _checked_country(staging: DataFrame, spec: DimensionSpec) -> DataFrame:
+def checked_countries(staging: DataFrame, spec: DimensionSpec) -> DataFrame:
+    """The natural key and country of each member of ``spec``; fails as the dimension would."""
     country = F.col(COUNTRY_COLUMNS[spec])
     for column in (*spec.natural_key, *spec.required):
         message = F.lit(f"NULL {column} in {spec.table}: the star cannot be built")
         country = F.when(F.col(column).isNull(), F.raise_error(message)).otherwise(country)
-    return survivors(staging, spec).select(country.alias(COUNTRY_COLUMNS[spec]))
+    return survivors(staging, spec).select(*spec.natural_key, country.alias(COUNTRY_COLUMNS[spec]))
 
 
 def _countries(dimensions: dict[DimensionSpec, DataFrame]) -> DataFrame:

@@ -25,6 +25,8 @@ CASES = {
     "marts_quality": marts_sql.MARTS_QUALITY,
     "marts_seller": marts_sql.MARTS_SELLER,
     "bought_together": marts_sql.BOUGHT_TOGETHER,
+    "product_price_history": marts_sql.PRODUCT_PRICE_HISTORY,
+    "sales_cube": marts_sql.SALES_CUBE,
     "customer_retention": marts_sql.CUSTOMER_RETENTION,
     "top_products": marts_sql.TOP_PRODUCTS,
     "category_revenue": marts_sql.CATEGORY_REVENUE,
@@ -63,8 +65,8 @@ def test_query_matches_sql(spark, data_dir, name):
     assert not problems, "\n".join(problems)
 
 
-@pytest.mark.parametrize("name", ["check_not_null", "check_domains", "repeated_sale_rows"])
-def test_staging_checks_on_odd_rows(spark, data_dir, name):
+@pytest.mark.parametrize("name", ["check_not_null", "check_domains", "repeated_sale_rows", "product_price_history"])
+def test_staging_queries_on_odd_rows(spark, data_dir, name):
     source = f"{data_dir}/odd"
     columns, rows = duck_rows(source, CASES[name])
     problems = diff_rows(getattr(jobs, name)(spark, source), columns, rows)
