@@ -31,6 +31,7 @@ BORDERS = re.compile(rb"[.,;:!?\n-\r]+")
 BORDER = b"."  # stands for a border between pieces; no word contains it
 CHUNK = 8 << 20  # bytes of text that are counted together
 SLOTS = 26  # the screen has 2 ** SLOTS bits, 8 MB, whatever the size of the corpus
+COUNTED = 40  # leading bits of a hash that are shuffled to sum its counts: few enough to pack well, and rare pairs of words that share them seldom add up to a frequent one
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -83,19 +84,23 @@ def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[Words]:
         yield Words(group, texts)
 
 
+def _leading(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The leading bits of hashes, in order, and how often each occurs.  Ordered rows take less room in a shuffle."""
+    found, counts = np.unique(hashes >> np.uint64(64 - COUNTED), return_counts=True)
+    return found.view(np.int64), counts.astype(np.int64)
+
+
 def _hash_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for words in _chunks(batches):
-        pairs, counts = np.unique(words.pairs()[1], return_counts=True)
         singles = np.bincount(words.ids, minlength=len(words.vocabulary))
-        hashes = np.concatenate([words.hashes, pairs]).view(np.int64)
-        yield pa.RecordBatch.from_arrays([pa.array(hashes), pa.array(np.concatenate([singles, counts]).astype(np.int64))], ["hash", "n"])
+        for hashes, counts in ((words.hashes >> np.uint64(64 - COUNTED)).view(np.int64), singles), _leading(words.pairs()[1]):
+            yield pa.RecordBatch.from_arrays([pa.array(hashes), pa.array(counts)], ["hash", "n"])
 
 
 def _triple_counts(screen: Broadcast) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for words in _chunks(batches):
-            hashes, counts = np.unique(words.triples(screen.value)[1], return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64)), pa.array(counts.astype(np.int64))], ["hash", "n"])
+            yield pa.RecordBatch.from_arrays([*map(pa.array, _leading(words.triples(screen.value)[1]))], ["hash", "n"])
 
     return count
 
@@ -103,8 +108,8 @@ def _triple_counts(screen: Broadcast) -> Callable[[Iterator[pa.RecordBatch]], It
 def _screen(texts: DataFrame, hash_counts: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], least: int) -> Broadcast:
     """A bit for every slot of hashes, set if something hashed into it may occur ``least`` times."""
     counted = texts.mapInArrow(hash_counts, "hash long, n long").groupBy("hash").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
-    slot = F.shiftrightunsigned("hash", 64 - SLOTS)
-    bits = counted.groupBy(F.shiftright(slot, 6).alias("place")).agg(F.bit_or(F.expr(f"shiftleft(1L, int(shiftrightunsigned(hash, {64 - SLOTS}) & 63))")).alias("bits"))
+    slot = f"shiftright(hash, {COUNTED - SLOTS})"
+    bits = counted.groupBy(F.expr(f"shiftright({slot}, 6)").alias("place")).agg(F.bit_or(F.expr(f"shiftleft(1L, int({slot} & 63))")).alias("bits"))
     screen = np.zeros(1 << SLOTS - 6, np.int64)
     found = bits.toArrow()
     screen[found["place"].to_numpy()] = found["bits"].to_numpy()
