@@ -31,7 +31,8 @@ BORDERS = re.compile(rb"[.,;:!?\n-\r]+")
 BORDER = b"."  # stands for a border between pieces; no word contains it
 CHUNK = 8 << 20  # bytes of text that are counted together
 SLOTS = 26  # the screen has 2 ** SLOTS bits, 8 MB, whatever the size of the corpus
-COUNTED = 40  # leading bits of a hash that are shuffled to sum its counts: few enough to pack well, and rare pairs of words that share them seldom add up to a frequent one
+COUNTED = 40  # leading bits of a hash that are shuffled: few enough to pack well, and rare pairs of words that share them seldom add up to a frequent one
+MOST = (1 << 63 - COUNTED) - 1  # a count that is shuffled with them in one number
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -84,30 +85,34 @@ def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[Words]:
         yield Words(group, texts)
 
 
-def _leading(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The leading bits of hashes, in order, and how often each occurs.  Ordered rows take less room in a shuffle."""
-    found, counts = np.unique(hashes >> np.uint64(64 - COUNTED), return_counts=True)
-    return found.view(np.int64), counts.astype(np.int64)
+def _packed(hashes: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
+    """The leading bits of each hash with its count above them.  Hashes in order take less room in a shuffle."""
+    leading = (hashes >> np.uint64(64 - COUNTED)).view(np.int64)
+    return pa.RecordBatch.from_arrays([pa.array(np.minimum(counts, MOST) << COUNTED | leading)], ["counted"])
 
 
 def _hash_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for words in _chunks(batches):
-        singles = np.bincount(words.ids, minlength=len(words.vocabulary))
-        for hashes, counts in ((words.hashes >> np.uint64(64 - COUNTED)).view(np.int64), singles), _leading(words.pairs()[1]):
-            yield pa.RecordBatch.from_arrays([pa.array(hashes), pa.array(counts)], ["hash", "n"])
+        yield _packed(words.hashes, np.bincount(words.ids, minlength=len(words.vocabulary)))
+        yield _packed(*np.unique(words.pairs()[1], return_counts=True))
 
 
 def _triple_counts(screen: Broadcast) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for words in _chunks(batches):
-            yield pa.RecordBatch.from_arrays([*map(pa.array, _leading(words.triples(screen.value)[1]))], ["hash", "n"])
+            yield _packed(*np.unique(words.triples(screen.value)[1], return_counts=True))
 
     return count
 
 
 def _screen(texts: DataFrame, hash_counts: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], least: int) -> Broadcast:
-    """A bit for every slot of hashes, set if something hashed into it may occur ``least`` times."""
-    counted = texts.mapInArrow(hash_counts, "hash long, n long").groupBy("hash").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
+    """A bit for every slot of hashes, set if something hashed into it may occur ``least`` times.
+
+    Each chunk of text has summed its own counts, so nothing is summed again before the shuffle.
+    """
+    leading = F.col("counted").bitwiseAND(F.lit((1 << COUNTED) - 1))
+    spread = texts.mapInArrow(hash_counts, "counted long").repartition(leading)
+    counted = spread.select(leading.alias("hash"), F.shiftright("counted", COUNTED).alias("n")).groupBy("hash").agg(F.sum("n").alias("n")).where(F.col("n") >= min(least, MOST))
     slot = f"shiftright(hash, {COUNTED - SLOTS})"
     bits = counted.groupBy(F.expr(f"shiftright({slot}, 6)").alias("place")).agg(F.bit_or(F.expr(f"shiftleft(1L, int({slot} & 63))")).alias("bits"))
     screen = np.zeros(1 << SLOTS - 6, np.int64)
