@@ -369,6 +369,10 @@ def export_mart_documents(spark: SparkSession, source: str, target: str | None =
     return warehouse.export_mart_documents(read_staging(spark, source), target or _target(spark, "documents"))
 
 
+def export_sales_graph(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    return warehouse.export_sales_graph(read_staging(spark, source), target or _target(spark, "graph"))
+
+
 # -- planning ---------------------------------------------------------------
 
 def monthly_revenue_forecast(spark: SparkSession, source: str) -> DataFrame:

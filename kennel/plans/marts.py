@@ -41,7 +41,7 @@ LEVELS: dict[str, tuple[str, ...]] = {
 }
 
 
-def _grouping_id(level: tuple[str, ...]) -> int:
+def grouping_number(level: tuple[str, ...]) -> int:
     # Bit i (from the left) is set when column i is not part of the grouping set.
     n = len(LEVEL_COLUMNS)
     return sum(1 << (n - 1 - i) for i, c in enumerate(LEVEL_COLUMNS) if c not in level)
@@ -68,7 +68,8 @@ class SalesTotals:
         self.shared = shared
 
     @cached_property
-    def _fact(self) -> DataFrame:
+    def sales(self) -> DataFrame:
+        """A row per sale with the keys of its entities and month."""
         fact = resolved_fact(self.star)
         return fact.select(
             *[c for c in LEVEL_COLUMNS if c not in ("year", "month")],
@@ -80,9 +81,9 @@ class SalesTotals:
 
     @cached_property
     def _all_levels(self) -> DataFrame:
-        checkpoint_dir(self._fact.sparkSession)
+        checkpoint_dir(self.sales.sparkSession)
         sets = [list(cols) for cols in LEVELS.values()]
-        rolled = self._fact.groupingSets(sets, *LEVEL_COLUMNS).agg(
+        rolled = self.sales.groupingSets(sets, *LEVEL_COLUMNS).agg(
             *_measures(), F.grouping_id().alias("_kn_level")
         )
         return rolled.checkpoint(eager=True)
@@ -90,9 +91,9 @@ class SalesTotals:
     def level(self, name: str) -> DataFrame:
         cols = LEVELS[name]
         if self.shared:
-            rows = self._all_levels.where(F.col("_kn_level") == _grouping_id(cols))
+            rows = self._all_levels.where(F.col("_kn_level") == grouping_number(cols))
             return rows.select(*cols, "revenue", "quantity", "orders")
-        return self._fact.groupBy(*cols).agg(*_measures())
+        return self.sales.groupBy(*cols).agg(*_measures())
 
     def per_member(self, specs: Sequence[DimensionSpec], *measures: Column, also: Sequence[str] = ()) -> DataFrame:
         """``measures`` over the sales of each combination of members of ``specs`` and of the columns ``also``."""

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kennel.plans import checks, marts
+from kennel.plans.graph import record_key, relationships
 from kennel.plans.incremental import star_delta
 from kennel.plans.ingest import accepted_rows, audit_files, parsed_once, redelivered_files
 from kennel.plans.mart_state import MEMBER_DIMENSIONS, TOTALS_TABLE, KeptTotals, MartState, extended, members_table, state_of
@@ -246,16 +247,31 @@ def export_mart_documents(staging: DataFrame, target: str) -> DataFrame:
     """
     store, run_id = TableStore(staging.sparkSession, target), new_run_id()
     totals = marts.SalesTotals(validated_star(staging), shared=True)
-    for name, key, _ in MARTS:
-        parts = [F.coalesce(F.col(c).cast("string"), F.lit("null")) for c in key]
+    for name, _, _ in MARTS:
         mart = marts.MART_BUILDERS[name](totals)
         document = F.to_json(F.struct(*mart.columns), {"ignoreNullFields": "false"})
         store.write(run_id, f"documents_{name}", mart.select(
-            F.lit(name).alias("mart_name"), F.concat_ws(":", F.lit(name), *parts).alias("record_key"), document.alias("document")))
+            F.lit(name).alias("mart_name"), record_key(name).alias("record_key"), document.alias("document")))
     store.commit(run_id)
     return reduce(DataFrame.unionByName, [store.read(f"documents_{name}") for name, _, _ in MARTS])
 
 
+def export_sales_graph(staging: DataFrame, target: str) -> DataFrame:
+    """Publish the six marts as the nodes of a graph and the sales they share as its relationships.
+
+    ``graph_nodes_<mart>`` holds the rows of a mart with their ``record_key``, and
+    ``graph_relationships``, which is returned, the pairs of nodes with sales in common.
+    All tables of an earlier graph are replaced at once.
+    """
+    store, run_id = TableStore(staging.sparkSession, target), new_run_id()
+    totals = marts.SalesTotals(validated_star(staging), shared=True)
+    for name, key, _ in MARTS:
+        store.write(run_id, f"graph_nodes_{name}", marts.MART_BUILDERS[name](totals).select(record_key(name).alias("record_key"), "*"), key)
+    store.write(run_id, "graph_relationships", relationships(totals.sales))
+    store.commit(run_id)
+    return store.read("graph_relationships")
+
+
 def load_and_refresh(staging: DataFrame, records: DataFrame, target: str) -> DataFrame:
     """Load landed files into staging, then refresh everything from the appended staging.
 
