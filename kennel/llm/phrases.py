@@ -29,7 +29,7 @@ from kennel.session import checkpoint_dir
 
 BORDERS = re.compile(rb"[.,;:!?\n-\r]+")
 BORDER = b"."  # stands for a border between pieces; no word contains it
-CHUNK = 16 << 20  # bytes of text that are counted together
+CHUNK = 24 << 20  # bytes of text that are counted together
 SLOTS = 26  # the screen has 2 ** SLOTS bits, 8 MB, whatever the size of the corpus
 COUNTED = 40  # leading bits of a hash that are shuffled: few enough to pack well, and rare pairs of words that share them seldom add up to a frequent one
 MOST = (1 << 63 - COUNTED) - 1  # a count that is shuffled with them in one number
