@@ -39,15 +39,22 @@ TOTALS = "totals"
 RESULT = "result"
 # Files may be copied in with old modification times; none is too old to load.
 ANY_AGE = "36500d"
+# Size of the landed files that one micro-batch takes in, unless their number is given.
+BYTES_PER_TRIGGER = 1 << 30
 # Ingested batches that one update of the totals takes in; the next update takes the next ones.
 COMMITS_PER_TRIGGER = 1000
 
 
-def landed_stream(spark: SparkSession, landing: str, files_per_trigger: int = 1) -> DataFrame:
-    """The landing folder as a stream of whole files, oldest first."""
+def landed_stream(spark: SparkSession, landing: str, files_per_trigger: int | None = None) -> DataFrame:
+    """The landing folder as a stream of whole files, oldest first.
+
+    A micro-batch takes the files that have landed since the one before, up to a size: a
+    file that lands alone is loaded at once, and thousands that wait take few batches.
+    """
+    limit = ("maxBytesPerTrigger", BYTES_PER_TRIGGER) if files_per_trigger is None else ("maxFilesPerTrigger", files_per_trigger)
     return (
         spark.readStream.schema(LANDED_SCHEMA)
-        .option("maxFilesPerTrigger", files_per_trigger)
+        .option(*limit)
         .option("latestFirst", "false")
         .option("maxFileAge", ANY_AGE)
         .parquet(landing)
@@ -86,7 +93,7 @@ def _started(rows: DataFrame, write, checkpoint: str, available_now: bool) -> St
 
 def start_ingest(
     spark: SparkSession, landing: str, output: str, checkpoint: str, available_now: bool = True,
-    files_per_trigger: int = 1,
+    files_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """Start loading landed files into ``output`` (accepted rows and rejected records)."""
     return _started(landed_stream(spark, landing, files_per_trigger), _once(output, _write_batch), checkpoint, available_now)

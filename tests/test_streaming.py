@@ -28,7 +28,7 @@ def test_restarts_neither_drop_nor_repeat_files(spark, data_dir, scratch):
     names = _files(records)
     landing, output, checkpoint = f"{scratch}/landing", f"{scratch}/out", f"{scratch}/cp"
     _land(spark, records, names[:3], landing)
-    landed.run_to_end(landed.start_ingest(spark, landing, output, checkpoint))
+    landed.run_to_end(landed.start_ingest(spark, landing, output, checkpoint, files_per_trigger=1))
     # Forget the last committed batch, as if the job had stopped before committing it.
     commits = sorted(glob.glob(f"{checkpoint}/commits/[0-9]*"), key=lambda p: int(os.path.basename(p)))
     last = commits[-1]
@@ -37,7 +37,7 @@ def test_restarts_neither_drop_nor_repeat_files(spark, data_dir, scratch):
     if os.path.exists(crc):
         os.remove(crc)
     _land(spark, records, names[3:], landing)
-    landed.run_to_end(landed.start_ingest(spark, landing, output, checkpoint))
+    landed.run_to_end(landed.start_ingest(spark, landing, output, checkpoint, files_per_trigger=1))
     got = Counter(tuple(r) for r in landed.read_ingested(spark, output).collect())
     want = Counter(tuple(r) for r in ingest_sale_files(records).collect())
     assert got == want
@@ -48,13 +48,13 @@ def test_totals_skip_what_a_stopped_batch_left_and_take_each_batch_once(spark, d
     names = _files(records)
     landing, output, result = f"{scratch}/landing", f"{scratch}/out", f"{scratch}/monthly"
     _land(spark, records, names[:1], landing)
-    landed.run_to_end(landed.start_ingest(spark, landing, output, f"{scratch}/cp"))
+    landed.run_to_end(landed.start_ingest(spark, landing, output, f"{scratch}/cp", files_per_trigger=1))
     # A second batch that stopped after writing its rows, before it was committed.
     rows = ingest_sale_files(records).withColumn("file_name", F.lit("x")).withColumn("arrived_at", F.lit(None).cast("timestamp"))
     TableStore(spark, output).write("batch-1-stopped", landed.ACCEPTED, rows, mode="append")
     landed.run_to_end(landed.start_monthly_revenue(spark, output, result, f"{scratch}/cp-m"))
     _land(spark, records, names[1:], landing)
-    landed.run_to_end(landed.start_ingest(spark, landing, output, f"{scratch}/cp"))
+    landed.run_to_end(landed.start_ingest(spark, landing, output, f"{scratch}/cp", files_per_trigger=1))
     landed.run_to_end(landed.start_monthly_revenue(spark, output, result, f"{scratch}/cp-m"))
     want = landed._monthly_result(landed.monthly_totals(rows))
     assert sorted(map(repr, landed.read_snapshot(spark, result).collect())) == sorted(map(repr, want.collect()))
@@ -80,3 +80,14 @@ def test_totals_streams_match_batch_totals(spark, data_dir, scratch):
     stores = {r.store_email: (r.total_revenue, r.order_count) for r in landed.read_snapshot(spark, f"{scratch}/stores").collect()}
     batch = {r.store_email: (r.total_revenue, r.order_count) for r in landed._store_result(landed.store_totals(rows)).collect()}
     assert stores == batch
+
+
+def test_files_that_wait_together_take_one_batch(spark, data_dir, scratch):
+    records = spark.read.parquet(f"{data_dir}/sf0.001/sale_csv_records.parquet")
+    landing, output = f"{scratch}/landing", f"{scratch}/out"
+    names = _files(records)
+    _land(spark, records, names, landing)
+    landed.run_to_end(landed.start_ingest(spark, landing, output, f"{scratch}/cp"))
+    assert len(names) > 1 and TableStore(spark, output).last_commit() == 1
+    got = Counter(tuple(r) for r in landed.read_ingested(spark, output).collect())
+    assert got == Counter(tuple(r) for r in ingest_sale_files(records).collect())
