@@ -2,6 +2,7 @@
 
 from kennel.operators.dedupe import survivor_rows
 from kennel.operators.keys import assign_positions, number_rows
+from kennel.operators.membership import likely_among
 from kennel.operators.ranking import flag_extremes, flag_top_n, join_group_totals
 from kennel.operators.stats import pearson, pearson_columns
 
@@ -10,6 +11,7 @@ __all__ = [
     "flag_extremes",
     "flag_top_n",
     "join_group_totals",
+    "likely_among",
     "number_rows",
     "pearson",
     "pearson_columns",

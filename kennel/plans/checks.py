@@ -12,6 +12,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kennel.operators import likely_among
 from kennel.plans.star import Star, survivors
 from kennel.schemas import DIM_STORE, DIM_SUPPLIER, DIMENSIONS, STAGING_NAMES, TEXT_LIMITS
 
@@ -141,8 +142,13 @@ def check_domains(staging: DataFrame) -> DataFrame:
 
 
 def repeated_sale_rows(staging: DataFrame) -> DataFrame:
-    """Staging rows equal in all 50 columns (NULL equal to NULL) that occur twice or more."""
-    counted = staging.groupBy(*STAGING_NAMES).agg(F.count(F.lit(1)).alias("occurrences"))
+    """Staging rows equal in all 50 columns (NULL equal to NULL) that occur twice or more.
+
+    Only hashes are counted for all rows; those with a repeated hash are compared whole.
+    """
+    row_hash = F.xxhash64(*STAGING_NAMES)
+    hashes = staging.groupBy(row_hash.alias("row_hash")).agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("row_hash")
+    counted = likely_among(staging, row_hash, hashes).groupBy(*STAGING_NAMES).agg(F.count(F.lit(1)).alias("occurrences"))
     return counted.where("occurrences > 1").select(*STAGING_NAMES, "occurrences")
 
 
