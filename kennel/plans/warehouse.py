@@ -13,6 +13,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kennel.operators import likely_among
 from kennel.plans import checks, marts
 from kennel.plans.graph import record_key, relationships
 from kennel.plans.incremental import star_delta
@@ -228,10 +229,9 @@ def withdraw_redelivered_files(staging: DataFrame, records: DataFrame, target: s
         return staged
     gone = parsed_once(records.join(copies.select("file_name"), "file_name", "left_semi")).select(*STAGING_NAMES)
     row_hash = F.xxhash64(*STAGING_NAMES)
-    hashes = gone.select(row_hash.alias("_hash")).distinct()
-    marked = staged.withColumn("_hash", row_hash)
-    untouched = marked.join(hashes, "_hash", "left_anti").drop("_hash")
-    left = marked.join(hashes, "_hash", "left_semi").drop("_hash").exceptAll(gone)
+    hashes = gone.select(row_hash.alias("row_hash"))
+    untouched = likely_among(staged, row_hash, hashes, keep=False)
+    left = likely_among(staged, row_hash, hashes).exceptAll(gone)
     store.write(run_id, STAGING_TABLE, untouched.unionByName(left))
     store.write(run_id, WITHDRAWN_FILES, copies.withColumn("run_id", F.lit(run_id)), ("file_name",), "append")
     store.commit(run_id)
