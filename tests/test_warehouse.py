@@ -286,3 +286,20 @@ def test_documents_read_back_as_the_marts(spark, data_dir, scratch):
     for name, key, _ in MARTS:
         rows = {":".join([name, *("null" if row[c] is None else str(row[c]) for c in key)]): row.asDict() for row in store.read(name).collect()}
         assert {row.record_key: json.loads(row.document) for row in documents if row.mart_name == name} == rows
+
+
+def test_files_appended_together_are_loads_of_their_own(spark, data_dir, scratch):
+    source = f"{data_dir}/sf0.001"
+    staging, records = read_staging(spark, source), spark.read.parquet(f"{source}/sale_csv_records.parquet")
+    names = sorted(row.file_name for row in load_audit(records).collect())
+    for name in names:
+        warehouse.append_sale_batch(staging, records.where(F.col("file_name") == name), f"{scratch}/one")
+    warehouse.append_files_separately(staging, records, f"{scratch}/all")
+    one, every = TableStore(spark, f"{scratch}/one"), TableStore(spark, f"{scratch}/all")
+    for table in ("sale_records", "landed_files", "rejected_records"):
+        rows = [Counter(map(repr, store.read(table).drop("run_id").collect())) for store in (one, every)]
+        assert rows[0] == rows[1]
+    assert every.last_commit() == len(names) + 1
+    assert len({row.run_id for row in every.read("landed_files").collect()}) == len(names)
+    warehouse.append_files_separately(staging, records, f"{scratch}/all")
+    assert every.last_commit() == len(names) + 1
