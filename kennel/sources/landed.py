@@ -27,6 +27,7 @@ from pyspark.sql import types as T
 from kennel.schemas import STAGING_COLUMNS, STAGING_NAMES
 
 _CORRUPT = "_kn_corrupt"
+_BLANK = "_kn_blank"
 _RAW_SCHEMA = T.StructType(
     [T.StructField(name, T.StringType(), True) for name in STAGING_NAMES]
     + [T.StructField(_CORRUPT, T.StringType(), True)]
@@ -62,28 +63,29 @@ def parse_records(records: DataFrame) -> DataFrame:
     columns and ``reason``: NULL for a good record, else a short description.
     """
     data = records.where(F.col("record_no") > 0)
-    parsed = data.select(*LANDED_COLUMNS, "record", F.from_csv(F.col("record"), _RAW_SCHEMA.simpleString(), _CSV_OPTIONS).alias("_raw"))
     blank = F.col("record").isNull() | (F.trim("record") == "")
-    return type_fields(parsed.withColumn("_raw", F.when(~blank, F.col("_raw"))), LANDED_COLUMNS)
+    raw = F.when(~blank, F.from_csv(F.col("record"), _RAW_SCHEMA.simpleString(), _CSV_OPTIONS))
+    # A filter on plain fields of a struct would be moved below this step and parse the record anew for each field.
+    return type_fields(data.select(*LANDED_COLUMNS, blank.alias(_BLANK), F.inline(F.array(raw))), LANDED_COLUMNS)
 
 
 def type_fields(parsed: DataFrame, keep) -> DataFrame:
-    """Type the 50 text fields of the struct column ``_raw`` and explain bad records.
+    """Type the 50 text fields and explain bad records.
 
-    ``_raw`` holds the staging columns as text plus the reader's corrupt-record
-    column, and is NULL for a blank record; ``keep`` columns are passed through in front.
+    ``parsed`` holds the staging columns as text, the reader's corrupt-record column and
+    whether the record is blank; ``keep`` columns are passed through in front.
     """
     typed = []
     problems = []
     for name, dtype in STAGING_COLUMNS:
-        raw = F.col(f"_raw.{name}")
+        raw = F.col(name)
         value = _typed(raw, dtype)
         typed.append(value.alias(name))
         if not isinstance(dtype, T.StringType):
             problems.append(F.when((raw != "") & value.isNull(), F.lit(f"{name} is not a valid {dtype.simpleString()}")))
-    shape = F.when(F.col("_raw").isNull() | F.col(f"_raw.{_CORRUPT}").isNotNull(), F.lit("the record does not hold 50 well-quoted fields"))
-    reasons = F.filter(F.array(shape, *problems), lambda r: r.isNotNull())
-    reason = F.when(F.size(reasons) > 0, F.array_join(reasons, "; "))
+    shape = F.when(F.col(_BLANK) | F.col(_CORRUPT).isNotNull(), F.lit("the record does not hold 50 well-quoted fields"))
+    # Skips NULLs; unlike a filter over an array it is compiled, and so uses the values typed above.
+    reason = F.nullif(F.concat_ws("; ", shape, *problems), F.lit(""))
     return parsed.select(*keep, *typed, reason.alias("reason"))
 
 

@@ -223,3 +223,13 @@ def test_a_csv_folder_loads_whole_files_once(spark, scratch):
     assert {r.file_name: r.loaded_rows for r in store.read("landed_files").collect()} == {
         "a.csv": 2, "a (1).csv": 2, "blank.csv": 0, "open.csv": 0,
     }
+
+
+def test_looking_for_bad_records_parses_each_record_once(spark):
+    rows = [("f", 0, HEADER), ("f", 1, _record(_good_fields())), ("f", 2, _record(_good_fields(id="x", sale_date="soon"))), ("f", 3, " ")]
+    records = spark.createDataFrame(rows, "file_name string, record_no int, record string").withColumn("arrived_at", F.lit(None).cast("timestamp"))
+    bad = parse_records(records).where("reason is not null").select("record_no", "reason")
+    assert bad._jdf.queryExecution().optimizedPlan().toString().count("from_csv(") == 1
+    assert dict(map(tuple, bad.collect())) == {
+        2: "id is not a valid bigint; sale_date is not a valid date", 3: "the record does not hold 50 well-quoted fields",
+    }
