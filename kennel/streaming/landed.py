@@ -1,9 +1,10 @@
 """Structured Streaming over landed sale files.
 
-The landing folder receives one Parquet file per landed CSV file, holding that
-file's records (``file_name``, ``arrived_at``, ``record_no``, ``record``).
-Spark's file source hands out whole files, oldest first, so every file is
-judged whole inside one micro-batch.
+The landing folder receives Parquet files with the records of landed CSV files
+(``file_name``, ``arrived_at``, ``record_no``, ``record``).  All records of a CSV file
+are in one Parquet file, which may hold several that landed together.  Spark's file
+source hands out whole files, oldest first, so every CSV file is judged whole inside
+one micro-batch.
 
 Two kinds of query run over it:
 
