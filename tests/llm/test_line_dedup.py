@@ -3,6 +3,11 @@
 from __future__ import annotations
 
 import random
+from pathlib import Path
+from urllib.parse import urlparse
+
+import numpy as np
+import pyarrow as pa
 
 from kennel.llm import line_dedup
 from kennel.llm.line_dedup import edits, repeated_lines, similar, without_repeated_lines
@@ -53,6 +58,34 @@ def test_large_groups_are_compared_in_parts(spark, monkeypatch):
     assert [row["doc_id"] for row in without_repeated_lines(spark.createDataFrame(rows, SCHEMA)).collect()] == [0]
 
 
+def test_keys_with_too_many_lines_are_passed_on_whole(monkeypatch):
+    monkeypatch.setattr(line_dedup, "GROUP", 20)
+    rows = [(1, line) for line in (1, 1, 2)] + [(2, line) for line in range(100)] + [(3, line) for line in (1, 2)] + [(4, 9)]
+    batches = []
+    for first in range(0, len(rows), 15):
+        keys, lines = np.array(rows[first : first + 15]).T
+        batches.append(pa.RecordBatch.from_arrays([pa.array(keys << line_dedup.LETTERS | 50), pa.array(lines), pa.array(lines * 0)], ["keyed", "line", "sketch"]))
+    found = [row for batch in line_dedup._near(0.8)(iter(batches)) for row in batch.to_pylist()]
+    assert sorted((row["key"], row["line"], row["letters"]) for row in found if row["large"]) == [(2, line, 50) for line in range(100)]
+    sets = [(row["key"], row["line"]) for row in found if not row["large"]]
+    assert len(sets) == 4 and len({*sets}) == 2  # the same lines under two keys are one set
+
+
+def test_little_is_written_between_the_steps(spark):
+    """Lines made up for the test, half of them with a similar one."""
+    dice = random.Random(13)
+    word = lambda: "".join(dice.choices("abcdefghijklmnopqrstuvwxyz", k=6))
+    lines = [" ".join(word() for _ in range(30)) for _ in range(2000)]
+    rows = [(i, "\n".join([*lines[i * 10 : i * 10 + 10], *(f"{line} {word()}" for line in lines[i * 10 : i * 10 + 5])]), None) for i in range(200)]
+    frame = spark.createDataFrame(rows, SCHEMA)
+    line_dedup.checkpoint_dir(spark)
+    folder = Path(urlparse(spark.sparkContext.getCheckpointDir()).path)
+    size = lambda: sum(file.stat().st_size for file in folder.rglob("*") if file.is_file())
+    before = size()
+    assert {row["text"] for row in without_repeated_lines(frame).collect()} == {"\n".join(lines[i * 10 : i * 10 + 10]) for i in range(200)}
+    assert size() - before < sum(len(text) for _, text, _ in rows) / 2
+
+
 def test_similar_sketches_with_many_edits_stay(spark):
     words = [f"word{chr(97 + i % 26)}{chr(97 + i // 26)}" for i in range(60)]
     rows = [(1, " ".join(words), None), (2, " ".join(reversed(words)), None)]
@@ -93,6 +126,7 @@ def test_edits_equal_those_of_the_full_table():
         for other in (right, "".join(near)):
             count = plain_edits(left, other)
             assert edits(left, other) == count
+            assert all((edits(left, other, most) <= most) == (count <= most) for most in (0, count - 1, count, count + 5))
             assert similar(left, other, 0.8) == (10 * count <= 2 * max(len(left), len(other)))
 
 
