@@ -5,10 +5,10 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from kennel.plans import marts
+from kennel.plans import marts, star as star_plan
 from kennel.plans.checks import check_foreign_key, check_unique
 from kennel.plans.star import Star, build_star, staged_countries
-from kennel.schemas import DIMENSIONS
+from kennel.schemas import DIMENSIONS, STAGING_NAMES, STAGING_SCHEMA
 from kennel.sources.staging import read_staging
 
 
@@ -71,3 +71,13 @@ def test_a_missing_key_fails_every_mart_and_the_star(spark, data_dir, mart, miss
         marts.MART_BUILDERS[mart](marts.StagedTotals(broken)).collect()
     with pytest.raises(Exception, match="the star cannot be built"):
         build_star(broken).fact_sales.collect()
+
+
+def test_small_dimensions_are_looked_up_without_shuffling_the_sales(spark, monkeypatch):
+    columns = dict.fromkeys(STAGING_NAMES) | {column: "a" for spec in DIMENSIONS for column in spec.natural_key} | {"id": 1}
+    sales = spark.createDataFrame([tuple(columns.values())] * 3, STAGING_SCHEMA)
+    monkeypatch.setattr(star_plan, "number_rows", lambda rows, order, name: rows.withColumn(name, F.lit(1)))
+    fact = star_plan.build_fact(sales, {spec.table: star_plan.build_dimension(sales.fillna("a"), spec) for spec in DIMENSIONS})
+    plan = fact._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("BroadcastHashJoin") == 5 and "SortMergeJoin" not in plan
+    assert [tuple(row[spec.key] for spec in DIMENSIONS) for row in fact.collect()] == [(1, 1, 1, 1, 1)] * 3
