@@ -10,7 +10,7 @@ import numpy as np
 import pyarrow as pa
 
 from kennel.llm import line_dedup
-from kennel.llm.line_dedup import edits, repeated_lines, similar, without_repeated_lines
+from kennel.llm.line_dedup import edits, links_within, repeated_lines, similar, similar_pairs, without_repeated_lines
 
 SCHEMA = "doc_id long, text string, places string"
 
@@ -130,6 +130,31 @@ def test_edits_equal_those_of_the_full_table():
             assert similar(left, other, 0.8) == (10 * count <= 2 * max(len(left), len(other)))
 
 
+def test_pairs_compared_together_equal_those_compared_alone():
+    dice = random.Random(17)
+    words = []
+    for size in [*(dice.randrange(1, 150) for _ in range(400)), 900, 6000, 6000]:
+        left = dice.choices("abcdé ", k=size)
+        right = list(left)
+        for _ in range(dice.randrange(size // 3 + 2)):
+            right[dice.randrange(len(right))] = dice.choice(["", "a", "bc", "𝒳"])
+        words += ["".join(left), "".join(right) or "a"]
+    a, b = np.arange(0, len(words), 2), np.arange(1, len(words), 2)
+    for similarity in (0.6, 0.8, 0.95):
+        want = [similar(words[i], words[j], similarity) for i, j in zip(a, b)]
+        assert 0 < sum(want) < len(want)
+        assert similar_pairs(words, a, b, similarity).tolist() == want
+
+
+def test_copies_of_a_line_are_not_compared_with_each_other(monkeypatch):
+    """Each of many similar lines is compared once, not with all the others."""
+    compared, few_edits = [], line_dedup.similar_pairs
+    monkeypatch.setattr(line_dedup, "similar_pairs", lambda words, a, b, similarity: compared.extend(a) or few_edits(words, a, b, similarity))
+    words = [f"the same notice stands under each of these texts {place}" for place in range(300)]
+    a, b = links_within(np.full(300, 300), np.zeros(300, np.uint64), words, 0.8)
+    assert {*a, *b} == {*range(300)} and len(compared) == 299
+
+
 def test_numbers_that_differ_and_repeated_keys_keep_their_lines(spark):
     rows = [(1, "2019 1200 345\nfirst of its own kind here"), (2, "2024 9876 111"), (3, "the very same line of words"),
             (4, "the very same line of words"), (4, "something that stands nowhere else")]
