@@ -10,6 +10,19 @@ from kennel.schemas import DIM_PRODUCT
 
 PRODUCT = list(DIM_PRODUCT.natural_key)
 SLICE = 1000  # products of one customer that one side of a join group holds
+PAIRS = 1 << 21  # pairs of products that one task counts, about
+
+
+def _sides(baskets: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Both sides of the join of products with others of the same customer, from (customer_email, product, n_products, slices).
+
+    Small baskets make many pairs, so the number of pairs decides how many tasks join them, not the size of the baskets.
+    """
+    pairs = (baskets.agg(F.sum(F.col("n_products") - 1)).first()[0] or 0) // 2
+    tasks = max(pairs // PAIRS + 1, int(baskets.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    some = baskets.select("customer_email", F.pmod(F.xxhash64("product"), "slices").cast("int").alias("slice"), F.col("product").alias("a"))
+    every = baskets.select("customer_email", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)).alias("slice"), F.col("product").alias("b"))
+    return some.repartition(tasks, "customer_email", "slice"), every.repartition(tasks, "customer_email", "slice")
 
 
 def bought_together(staging: DataFrame, companions: int = 10) -> DataFrame:
@@ -25,10 +38,8 @@ def bought_together(staging: DataFrame, companions: int = 10) -> DataFrame:
     # Numbers follow the order of the names, so they can stand for them in ties too.
     products = assign_positions(bought.groupBy(*PRODUCT).agg(F.count(F.lit(1)).alias("customers")), PRODUCT, "product")
     baskets = bought.join(products.select("product", *PRODUCT), PRODUCT).select("customer_email", "product")
-    sizes = baskets.groupBy("customer_email").agg(F.ceil(F.count(F.lit(1)) / SLICE).cast("int").alias("slices"))
-    baskets = baskets.join(sizes, "customer_email").checkpoint()
-    some = baskets.select("customer_email", F.pmod(F.xxhash64("product"), "slices").cast("int").alias("slice"), F.col("product").alias("a"))
-    every = baskets.select("customer_email", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)).alias("slice"), F.col("product").alias("b"))
+    sizes = baskets.groupBy("customer_email").agg(F.count(F.lit(1)).alias("n_products")).withColumn("slices", F.ceil(F.col("n_products") / SLICE).cast("int"))
+    some, every = _sides(baskets.join(sizes, "customer_email").checkpoint())
     shared = some.join(every, ["customer_email", "slice"]).where("a < b").groupBy("a", "b").agg(F.count(F.lit(1)).alias("shared_customers"))
     both_ways = F.explode(F.array(F.struct(F.col("a").alias("product"), F.col("b").alias("other")), F.struct(F.col("b").alias("product"), F.col("a").alias("other"))))
     first = Window.partitionBy("product").orderBy(F.desc("shared_customers"), "other")

@@ -83,3 +83,9 @@ def test_a_customer_of_many_products_is_joined_in_slices(spark, monkeypatch):
     assert whole == sorted(want)
     monkeypatch.setattr(baskets, "SLICE", 4)
     assert sorted(map(tuple, baskets.bought_together(sales).collect())) == whole
+
+
+def test_more_pairs_of_products_take_more_tasks(spark, monkeypatch):
+    rows = spark.range(60).selectExpr("'busy' as customer_email", "id as product", "60L as n_products", "1 as slices")
+    monkeypatch.setattr(baskets, "PAIRS", 5)
+    assert [side.rdd.getNumPartitions() for side in baskets._sides(rows)] == [60 * 59 // 2 // 5 + 1] * 2
